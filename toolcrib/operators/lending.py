@@ -20,6 +20,7 @@ from pyspark.sql import Window
 from toolcrib.operators.custody import CHECK_IN, CHECK_OUT, current_holders, replay_order
 from toolcrib.operators.sequence import number_rows
 from toolcrib.schemas import OUTCOMES
+from toolcrib.session import ship_package
 
 REQUEST_COLS = ["id", "tool_id", "user_name", "action", "is_admin", "ts"]
 OUTCOME_COLS = REQUEST_COLS + ["outcome", "out_after", "holder_after"]
@@ -156,6 +157,7 @@ def apply_requests(tools: DataFrame, ledger: DataFrame, requests: DataFrame, gua
     current item's (out, holder) in memory, so an item with a huge history costs time
     in one task but never memory.
     """
+    ship_package(requests.sparkSession)
     reqs = distinct_requests(requests.select(*REQUEST_COLS))
     s = _stock(tools)
     j = reqs.join(s, reqs.tool_id == s._tid, "left")

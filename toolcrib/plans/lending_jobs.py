@@ -162,9 +162,12 @@ _FOLD_SQL = """
 WITH RECURSIVE
 req AS (SELECT DISTINCT id, tool_id, user_name, action, is_admin, ts FROM requests),
 h AS ({holder}),
+lt AS (SELECT tool_id, max(ts) AS last_ts FROM ledger WHERE tool_id IS NOT NULL AND ts IS NOT NULL GROUP BY tool_id),
 k AS (SELECT r.*, coalesce(t.quantity, 0) AS q, coalesce(t.current_out, 0) AS out0, h.holder AS holder0,
+             {late} AS late,
              row_number() OVER (PARTITION BY r.tool_id ORDER BY r.ts, r.id) AS rn
-      FROM req r JOIN tools t ON t.id = r.tool_id LEFT JOIN h ON h.tool_id = r.tool_id),
+      FROM req r JOIN tools t ON t.id = r.tool_id LEFT JOIN h ON h.tool_id = r.tool_id
+      LEFT JOIN lt ON lt.tool_id = r.tool_id),
 f(tool_id, rn, id, outcome, out_after, holder_after) AS (
   SELECT tool_id, 0, CAST(NULL AS BIGINT), CAST(NULL AS VARCHAR), out0, holder0 FROM k WHERE rn = 1
   UNION ALL
@@ -176,7 +179,8 @@ f(tool_id, rn, id, outcome, out_after, holder_after) AS (
               WHEN outcome = 'ok' AND action = 'check_in' THEN NULL
               ELSE prev_holder END
   FROM (SELECT k.*, f.out_after AS prev_out, f.holder_after AS prev_holder,
-               CASE WHEN NOT coalesce(k.action IN ('check_out', 'check_in'), false) THEN 'invalid_action'
+               CASE WHEN k.late THEN 'late'
+                    WHEN NOT coalesce(k.action IN ('check_out', 'check_in'), false) THEN 'invalid_action'
                     WHEN k.action = 'check_out' THEN CASE WHEN f.out_after >= k.q THEN 'no_stock' ELSE 'ok' END
                     {check_in}
                END AS outcome
@@ -186,19 +190,29 @@ SELECT k.id, k.tool_id, k.user_name, k.action, k.is_admin, k.ts, f.outcome,
 FROM f JOIN k ON k.tool_id = f.tool_id AND k.rn = f.rn
 UNION ALL
 SELECT r.id, r.tool_id, r.user_name, r.action, r.is_admin, r.ts,
-       CASE WHEN NOT coalesce(r.action IN ('check_out', 'check_in'), false) THEN 'invalid_action'
+       CASE WHEN {late} THEN 'late'
+            WHEN NOT coalesce(r.action IN ('check_out', 'check_in'), false) THEN 'invalid_action'
             WHEN r.action = 'check_out' THEN 'unknown_item' ELSE '{unknown_check_in}' END,
        CAST(NULL AS INTEGER), CAST(NULL AS VARCHAR)
-FROM req r WHERE r.tool_id IS NULL OR r.tool_id NOT IN (SELECT id FROM tools WHERE id IS NOT NULL)"""
+FROM req r LEFT JOIN lt ON lt.tool_id = r.tool_id WHERE r.tool_id IS NULL OR r.tool_id NOT IN (SELECT id FROM tools WHERE id IS NOT NULL)"""
+
+_GUARDED_CHECK_IN = """WHEN f.out_after <= 0 THEN 'nothing_out'
+                    WHEN coalesce(k.is_admin, false) OR coalesce(k.user_name = f.holder_after, false) THEN 'ok'
+                    ELSE 'not_holder'"""
+#: Requests at or before their item's newest dated ledger row, which a stream refuses.
+_LATE = "coalesce(r.ts <= lt.last_ts, false)"
 
 APPLY_LENDING_BATCH_SQL = _FOLD_SQL.format(
-    holder=_HOLDER_SQL, unknown_check_in="unknown_item",
+    holder=_HOLDER_SQL, unknown_check_in="unknown_item", late="false",
     check_in="""WHEN f.out_after <= 0 THEN 'nothing_out'
                     WHEN coalesce(k.is_admin, false) OR coalesce(k.user_name = f.holder_after, false) THEN 'ok'
                     ELSE 'not_holder'""")
 
 APPLY_REQUESTS_UNGUARDED_SQL = _FOLD_SQL.format(
-    holder=_HOLDER_SQL, unknown_check_in="ok", check_in="ELSE 'ok'")
+    holder=_HOLDER_SQL, unknown_check_in="ok", check_in="ELSE 'ok'", late="false")
+
+LENDING_REQUEST_STREAM_SQL = _FOLD_SQL.format(
+    holder=_HOLDER_SQL, unknown_check_in="unknown_item", check_in=_GUARDED_CHECK_IN, late=_LATE)
 
 OUTSTANDING_FROM_LEDGER_SQL = """
 WITH RECURSIVE

@@ -66,3 +66,30 @@ def run_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``toolcrib`` importable in Python workers (once per application).
+
+    Operators that run pandas code in tasks pickle functions by reference to this
+    package, so executors must be able to import it. On a cluster the package is
+    normally passed with ``--py-files``; if workers cannot import it yet, this zips
+    the installed package into the shared work folder and adds it with
+    ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import shutil
+    import toolcrib
+
+    pkg_dir = os.path.dirname(os.path.abspath(toolcrib.__file__))
+    target = run_dir(spark, "pyfiles")
+    archive = shutil.make_archive(f"{target}/toolcrib", "zip", root_dir=os.path.dirname(pkg_dir),
+                                  base_dir=os.path.basename(pkg_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
