@@ -299,3 +299,13 @@ def merge_by_key(spark: SparkSession, table_path: str, increment: DataFrame, key
     (staged.select(*current.columns).write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(table_path))
     return True
+
+
+def clean_text(rows: DataFrame, column: str, cleaned: str = "entry_clean") -> DataFrame:
+    """Add the stripped text and ``kept`` (non-NULL, non-empty after stripping).
+
+    Only outer whitespace goes; inner whitespace and case stay, so cleaning twice
+    equals cleaning once.
+    """
+    c = strip_ws(column)
+    return rows.withColumn(cleaned, c).withColumn("kept", F.coalesce(F.length(cleaned) > 0, F.lit(False)))
