@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from toolcrib.operators.sequence import neighbour_rows
+
 CHECK_OUT, CHECK_IN = "check_out", "check_in"
 GUEST = "Guest"
 
@@ -91,17 +93,18 @@ def custody_as_of(ledger: DataFrame, at: dt.datetime) -> DataFrame:
 
 
 def custody_intervals(ledger: DataFrame) -> DataFrame:
-    """One custody period per check-out, closed by the item's next dated row (any action)."""
-    dated = ledger.where(F.col("tool_id").isNotNull() & F.col("ts").isNotNull())
-    w = Window.partitionBy("tool_id").orderBy("ts", "id")
-    return (dated.select("id", "tool_id", "user_name", "action", "ts",
-                         F.lead("ts").over(w).alias("end_ts"),
-                         F.lead("action").over(w).alias("closed_by"),
-                         F.lead("id").over(w).alias("_next_id"))
-                 .where(F.col("action") == CHECK_OUT)
-                 .select(F.col("id").alias("out_id"), "tool_id", F.col("user_name").alias("holder"),
-                         F.col("ts").alias("start_ts"), "end_ts",
-                         F.when(F.col("_next_id").isNotNull(), F.col("closed_by")).alias("closed_by")))
+    """One custody period per check-out, closed by the item's next dated row (any action).
+
+    The next row is found with a skew-safe neighbour join rather than a window, so
+    an item with a third of the ledger still spreads over every task.
+    """
+    dated = (ledger.where(F.col("tool_id").isNotNull() & F.col("ts").isNotNull())
+                   .select("id", "tool_id", "user_name", "action", "ts"))
+    paired = neighbour_rows(dated, "tool_id", ["ts", "id"], ["ts", "action"], direction="next")
+    return (paired.where(F.col("action") == CHECK_OUT)
+                  .select(F.col("id").alias("out_id"), "tool_id", F.col("user_name").alias("holder"),
+                          F.col("ts").alias("start_ts"), F.col("next_ts").alias("end_ts"),
+                          F.col("next_action").alias("closed_by")))
 
 
 def loans(ledger: DataFrame) -> DataFrame:
@@ -153,11 +156,8 @@ def longest_open_loans(tools: DataFrame, ledger: DataFrame, n: int = 100) -> Dat
 
 def non_holder_checkins(ledger: DataFrame) -> DataFrame:
     """Check-ins whose preceding row is a check-out by someone else (NULLs count as different)."""
-    w = Window.partitionBy("tool_id").orderBy(*replay_order())
-    rows = ledger.where(F.col("tool_id").isNotNull()).select(
-        "id", "tool_id", "user_name", "action",
-        F.lag("action").over(w).alias("_prev_action"),
-        F.lag("user_name").over(w).alias("holder_before"))
-    same = F.coalesce(F.col("holder_before") == F.col("user_name"), F.lit(False))
-    return (rows.where((F.col("action") == CHECK_IN) & (F.col("_prev_action") == CHECK_OUT) & ~same)
-                .select("id", "tool_id", "user_name", "holder_before"))
+    rows = ledger.where(F.col("tool_id").isNotNull()).select("id", "tool_id", "user_name", "action", "ts")
+    paired = neighbour_rows(rows, "tool_id", replay_order(), ["action", "user_name"], direction="prev")
+    same = F.coalesce(F.col("prev_user_name") == F.col("user_name"), F.lit(False))
+    return (paired.where((F.col("action") == CHECK_IN) & (F.col("prev_action") == CHECK_OUT) & ~same)
+                  .select("id", "tool_id", "user_name", F.col("prev_user_name").alias("holder_before")))

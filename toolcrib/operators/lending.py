@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from toolcrib.operators.custody import CHECK_IN, CHECK_OUT, current_holders, replay_order
-from toolcrib.operators.sequence import number_rows
+from toolcrib.operators.sequence import floored_final_count, floored_running_count, number_rows
 from toolcrib.schemas import OUTCOMES
 from toolcrib.session import ship_package
 
@@ -209,25 +209,23 @@ def step_of(col: Column | str = "action") -> Column:
 
 
 def outstanding_from_ledger(ledger: DataFrame) -> DataFrame:
-    """(id, tool_id, out_after): the units-out counter after every ledger row."""
-    w = Window.partitionBy("tool_id").orderBy(*replay_order()).rowsBetween(Window.unboundedPreceding, 0)
+    """(id, tool_id, out_after): the units-out counter after every ledger row.
+
+    Replay order is ts ascending with NULL ts last, then id; the counter is the
+    skew-safe floored running count, so a hot item is split across tasks.
+    """
     steps = ledger.where(F.col("tool_id").isNotNull()).select("id", "tool_id", "ts", step_of().alias("_d"))
-    run = steps.withColumn("_s", F.sum("_d").over(w).cast("long"))
-    run = run.withColumn("_m", F.min("_s").over(w))
-    return run.select("id", "tool_id", (F.col("_s") - F.least(F.lit(0), F.col("_m"))).alias("out_after"))
+    return floored_running_count(steps, "tool_id", replay_order(), "_d").select("id", "tool_id", "out_after")
 
 
 def replayed_counters(ledger: DataFrame) -> DataFrame:
     """(tool_id, ledger_out): each item's counter after its whole history.
 
-    The final value needs only the total step sum and the lowest running sum, so
-    after one ordered pass the rest is a plain (map-side combined) aggregate.
+    Only per-chunk totals and lowest running sums leave the tasks, so the final
+    value of an item costs a small aggregate however long its history is.
     """
-    w = Window.partitionBy("tool_id").orderBy(*replay_order()).rowsBetween(Window.unboundedPreceding, 0)
     steps = ledger.where(F.col("tool_id").isNotNull()).select("id", "tool_id", "ts", step_of().alias("_d"))
-    run = steps.withColumn("_s", F.sum("_d").over(w).cast("long"))
-    agg = run.groupBy("tool_id").agg(F.sum("_d").cast("long").alias("_total"), F.min("_s").alias("_low"))
-    return agg.select("tool_id", (F.col("_total") - F.least(F.lit(0), F.col("_low"))).alias("ledger_out"))
+    return floored_final_count(steps, "tool_id", replay_order(), "_d", name="ledger_out")
 
 
 def counter_drift(tools: DataFrame, ledger: DataFrame) -> DataFrame:

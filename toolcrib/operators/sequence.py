@@ -1,18 +1,20 @@
-"""Dense row numbering that survives skew and never funnels rows through one task.
+"""Ordered work that survives skew and never funnels rows through one task.
 
 ``Window.orderBy`` without ``partitionBy`` moves every row into one partition, and
 ``partitionBy(key)`` puts a hot key's rows into one task. Instead we range-partition
 on (keys, order): Spark samples the data and splits even a single hot key across
-many partitions. Each row's position inside its partition comes from
-``monotonically_increasing_id`` (partition index in the upper bits, position in the
-lower 33), materialised once with ``checkpoint()`` so recomputation cannot move it.
-A small per-(partition, key) count table then yields each run's starting offset.
+many partitions ("chunks"). Each row's place inside its chunk comes from
+``monotonically_increasing_id`` (chunk index in the upper bits, position in the
+lower 33), materialised once with ``checkpoint()`` so a recomputation cannot move
+it. Small per-(chunk, key) summaries then stitch the chunks together.
+
+* ``number_rows``: dense 1, 2, ... per key (new ids, ranks, request order).
+* ``neighbour_rows``: the previous or next row of the same key (lag / lead).
+* ``floored_running_count``: a +1/-1 counter that never goes below zero.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -24,39 +26,101 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _null_safe_join_cond(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
-
-
-def number_rows(df: DataFrame, order: list[Column | str], keys: list[str] | None = None,
-                name: str = "rank", start: Column | int = 0) -> DataFrame:
-    """Add ``name`` = start + 1, 2, ... in ``order`` (ascending), restarting per ``keys``.
+def chunked(df: DataFrame, order: list[Column | str], keys: list[str]) -> DataFrame:
+    """``df`` range-partitioned and sorted by (keys, order), tagged with _pid and _pos.
 
-    ``order`` must make the order total (end it with a unique column) so the
-    numbering is reproducible. ``start`` may be a literal or a one-row scalar column
-    such as a broadcast ``max(id)``.
+    The result is checkpointed to the shared checkpoint folder, which fixes the
+    tags and cuts the lineage.
     """
-    keys = list(keys or [])
     sort_cols = [F.col(k).asc_nulls_first() for k in keys] + [_col(c) for c in order]
     tagged = (df.repartitionByRange(*sort_cols)
                 .sortWithinPartitions(*sort_cols)
                 .withColumn("_mono", F.monotonically_increasing_id())
                 .checkpoint())
-    tagged = (tagged.withColumn("_pid", F.shiftright("_mono", _POS_BITS))
-                    .withColumn("_pos", F.col("_mono").bitwiseAND(F.lit((1 << _POS_BITS) - 1))))
-    counts = tagged.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_n"),
-                                               F.min("_pos").alias("_first"))
-    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    return (tagged.withColumn("_pid", F.shiftright("_mono", _POS_BITS))
+                  .withColumn("_pos", F.col("_mono").bitwiseAND(F.lit((1 << _POS_BITS) - 1)))
+                  .drop("_mono"))
+
+
+def _join_on_chunk(tagged: DataFrame, summary: DataFrame, keys: list[str]) -> DataFrame:
+    """Attach per-(chunk, key) columns; one row per partition is safe to broadcast."""
+    renamed = summary.select("_pid", *[F.col(k).alias(f"_k_{k}") for k in keys],
+                             *[c for c in summary.columns if c != "_pid" and c not in keys])
     if not keys:
-        # One row per partition: a bound set by the partition count, safe to broadcast.
-        offsets = F.broadcast(offsets)
-    offsets = offsets.select("_pid", *[F.col(k).alias(f"_k_{k}") for k in keys], "_off", "_first")
-    cond = tagged["_pid"] == offsets["_pid"]
+        renamed = F.broadcast(renamed)
+    cond = tagged["_pid"] == renamed["_pid"]
     for k in keys:
-        cond = cond & tagged[k].eqNullSafe(offsets[f"_k_{k}"])
-    out = tagged.join(offsets, cond, "inner")
-    rank = F.col("_off") + F.col("_pos") - F.col("_first") + 1
-    start_col = start if isinstance(start, Column) else F.lit(start)
-    return out.select(*[tagged[c] for c in df.columns],
-                      (rank + start_col).cast("long").alias(name))
+        cond = cond & tagged[k].eqNullSafe(renamed[f"_k_{k}"])
+    return tagged.join(renamed, cond, "inner").drop(renamed["_pid"]).drop(*[f"_k_{k}" for k in keys])
+
+
+def number_rows(df: DataFrame, order: list[Column | str], keys: list[str] | None = None,
+                name: str = "rank", start: int = 0) -> DataFrame:
+    """Add ``name`` = start + 1, 2, ... in ``order`` (ascending), restarting per ``keys``.
+
+    ``order`` must make the order total (end it with a unique column) so the
+    numbering is reproducible.
+    """
+    keys = list(keys or [])
+    tagged = chunked(df, order, keys)
+    counts = tagged.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    out = _join_on_chunk(tagged, offsets, keys)
+    rank = F.col("_off") + F.col("_pos") - F.col("_first") + 1 + F.lit(start)
+    return out.select(*[F.col(c) for c in df.columns], rank.cast("long").alias(name))
+
+
+def neighbour_rows(df: DataFrame, key: str, order: list[Column | str], cols: list[str],
+                   direction: str = "next", prefix: str | None = None) -> DataFrame:
+    """Add the ``cols`` of the next (or previous) row of the same ``key`` in ``order``.
+
+    Rows are numbered per key, then joined to themselves on (key, number +/- 1):
+    an equi-join that hash-partitions on both columns, so a hot key's rows spread
+    over all tasks instead of sitting in one window partition. Rows with no
+    neighbour get NULLs; ``_has_<prefix>`` tells a missing row from NULL values.
+    """
+    prefix = prefix if prefix is not None else f"{direction}_"
+    numbered = number_rows(df, order, keys=[key], name="_k")
+    shift = -1 if direction == "next" else 1
+    other = numbered.select(F.col(key).alias("_nkey"), (F.col("_k") + shift).alias("_nk"),
+                            F.lit(True).alias(f"_has_{prefix}"),
+                            *[F.col(c).alias(prefix + c) for c in cols])
+    joined = numbered.join(other, (numbered[key] == other["_nkey"]) & (numbered["_k"] == other["_nk"]), "left")
+    return joined.drop("_nkey", "_nk").withColumn(f"_has_{prefix}", F.coalesce(F.col(f"_has_{prefix}"), F.lit(False)))
+
+
+def floored_running_count(df: DataFrame, key: str, order: list[Column | str], step: str,
+                          name: str = "out_after") -> DataFrame:
+    """Add ``name``: per key, start at 0, add each row's step, never below zero.
+
+    With s the running sum of steps, the floored value is s - least(0, min prefix s)
+    (Lindley's recursion). Each chunk computes local running sums; a small table of
+    chunk totals and minima supplies each chunk's offset and the lowest prefix sum
+    before it, so no task ever holds more than one chunk of a key.
+    """
+    tagged = chunked(df, order, [key])
+    local = Window.partitionBy("_pid", key).orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
+    scanned = (tagged.withColumn("_ls", F.sum(step).over(local).cast("long"))
+                     .withColumn("_lm", F.min("_ls").over(local)))
+    chunks = scanned.groupBy("_pid", key).agg(F.sum(step).cast("long").alias("_tot"), F.min("_ls").alias("_cmin"))
+    before = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunks.withColumn("_off", F.coalesce(F.sum("_tot").over(before), F.lit(0)).cast("long"))
+    chunks = chunks.withColumn("_pmin", F.min(F.col("_off") + F.col("_cmin")).over(before))
+    out = _join_on_chunk(scanned, chunks.select("_pid", key, "_off", "_pmin"), [key])
+    s = F.col("_off") + F.col("_ls")
+    low = F.least(F.coalesce(F.col("_pmin"), F.lit(0)), F.col("_off") + F.col("_lm"), F.lit(0))
+    return out.select(*[F.col(c) for c in df.columns], (s - low).alias(name))
+
+
+def floored_final_count(df: DataFrame, key: str, order: list[Column | str], step: str,
+                        name: str = "final") -> DataFrame:
+    """(key, name): the floored counter after each key's last row, from chunk summaries only."""
+    tagged = chunked(df, order, [key])
+    local = Window.partitionBy("_pid", key).orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
+    chunks = (tagged.withColumn("_ls", F.sum(step).over(local).cast("long"))
+                    .groupBy("_pid", key).agg(F.sum(step).cast("long").alias("_tot"), F.min("_ls").alias("_cmin")))
+    before = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunks.withColumn("_off", F.coalesce(F.sum("_tot").over(before), F.lit(0)).cast("long"))
+    agg = chunks.groupBy(key).agg(F.sum("_tot").alias("_total"), F.min(F.col("_off") + F.col("_cmin")).alias("_low"))
+    return agg.select(key, (F.col("_total") - F.least(F.lit(0), F.col("_low"))).cast("long").alias(name))
