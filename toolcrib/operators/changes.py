@@ -281,11 +281,14 @@ def merge_by_key(spark: SparkSession, table_path: str, increment: DataFrame, key
     dynamic partition overwrite. New contents are staged first, because a job must
     never overwrite files it is still reading. Returns False (and writes nothing)
     when every incoming row is already present exactly, so a rerun is a no-op.
+    Writes are range-partitioned on (partition, key) so each partition gets a few
+    well-filled files rather than one file per task.
     """
     current = spark.read.parquet(table_path)
     inc = increment.dropDuplicates([key]).select(*current.columns)
-    same = reduce(lambda a, b: a & b, [inc[c].eqNullSafe(current[c]) for c in current.columns])
-    changed = inc.join(current, same, "left_anti")
+    hit = current.join(inc.select(key), key, "left_semi")
+    same = reduce(lambda a, b: a & b, [inc[c].eqNullSafe(hit[c]) for c in current.columns])
+    changed = inc.join(hit, same, "left_anti")
     if changed.isEmpty():
         return False
     touched_keys = changed.select(key)
@@ -294,13 +297,19 @@ def merge_by_key(spark: SparkSession, table_path: str, increment: DataFrame, key
     kept = (current.join(touched, current[partition_col].eqNullSafe(touched[partition_col]), "left_semi")
                    .join(touched_keys, key, "left_anti"))
     rows = kept.unionByName(changed)
-    rows.write.mode("overwrite").partitionBy(partition_col).parquet(staging_path)
-    staged = spark.read.parquet(staging_path)
-    (staged.select(*current.columns).write.mode("overwrite")
-           .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(table_path))
+    write_partitioned(rows, staging_path, partition_col, key, mode="overwrite")
+    staged = spark.read.parquet(staging_path).select(*current.columns)
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+           .partitionBy(partition_col).parquet(table_path))
     return True
 
 
+def write_partitioned(df: DataFrame, path: str, partition_col: str, key: str, mode: str = "errorifexists") -> None:
+    """Write ``df`` partitioned by ``partition_col`` with few, well-filled files per partition."""
+    (df.repartitionByRange(F.col(partition_col).asc_nulls_first(), F.col(key))
+       .write.mode(mode).partitionBy(partition_col).parquet(path))
+
+
 def clean_text(rows: DataFrame, column: str, cleaned: str = "entry_clean") -> DataFrame:
     """Add the stripped text and ``kept`` (non-NULL, non-empty after stripping).
 

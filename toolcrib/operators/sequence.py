@@ -15,6 +15,7 @@ it. Small per-(chunk, key) summaries then stitch the chunks together.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -33,10 +34,14 @@ def chunked(df: DataFrame, order: list[Column | str], keys: list[str]) -> DataFr
     tags and cuts the lineage.
     """
     sort_cols = [F.col(k).asc_nulls_first() for k in keys] + [_col(c) for c in order]
-    tagged = (df.repartitionByRange(*sort_cols)
+    staged = (df.repartitionByRange(*sort_cols)
                 .sortWithinPartitions(*sort_cols)
                 .withColumn("_mono", F.monotonically_increasing_id())
-                .checkpoint())
+                .persist(StorageLevel.MEMORY_AND_DISK))
+    # The eager checkpoint runs one job to compute and a second to write; the
+    # short-lived cache lets the write reuse the first pass instead of recomputing.
+    tagged = staged.checkpoint()
+    staged.unpersist()
     return (tagged.withColumn("_pid", F.shiftright("_mono", _POS_BITS))
                   .withColumn("_pos", F.col("_mono").bitwiseAND(F.lit((1 << _POS_BITS) - 1)))
                   .drop("_mono"))

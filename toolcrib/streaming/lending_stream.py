@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,39 +52,54 @@ def item_seeds(tools: DataFrame, ledger: DataFrame) -> DataFrame:
     return stock.join(holders, "tool_id", "left").join(last, "tool_id", "full")
 
 
-def _micros(s: pd.Series) -> np.ndarray:
-    return s.values.astype("datetime64[us]").astype("int64")
+_OUT_COLS = [f.name for f in OUTCOMES.fields]
+
+
+def _micros(s: pd.Series) -> list:
+    return s.values.astype("datetime64[us]").astype("int64").tolist()
 
 
 def _step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = pdf.drop_duplicates(subset=["id"]).assign(micros=lambda d: _micros(d["ts"]))
-    pdf = pdf.sort_values(["micros", "id"], kind="stable").reset_index(drop=True)
-    first = pdf.iloc[0]
-    known = bool(first["_known"]) if pd.notna(first["_known"]) else False
+    """Fold one item's clicks of this micro-batch onto its stored state.
+
+    Columns are pulled out once as Python lists; per-click work is plain Python, so
+    the cost per item stays small when a batch touches many items.
+    """
+    parts = list(batches)
+    pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    ids, tools, users = pdf["id"].tolist(), pdf["tool_id"].tolist(), pdf["user_name"].tolist()
+    actions, admins, stamps = pdf["action"].tolist(), pdf["is_admin"].tolist(), pdf["ts"].tolist()
+    micros = _micros(pdf["ts"])
+    known = bool(pdf["_known"].iat[0]) if pd.notna(pdf["_known"].iat[0]) else False
+    q = int(pdf["_q"].iat[0]) if known else 0
+    last_us = None if pd.isna(pdf["_last"].iat[0]) else _micros(pdf["_last"].iloc[:1])[0]
     if state.exists:
-        out, holder, hw_us, hw_ids = state.get
+        out, holder, hw_us, hw_text = state.get
         out = int(out) if out is not None else 0
-        hw_ids = set(int(x) for x in hw_ids.split(",") if x) if hw_ids else set()
+        hw_ids = {int(x) for x in hw_text.split(",") if x} if hw_text else set()
     else:
-        out = int(first["_out0"]) if known else 0
-        holder = first["_holder0"] if known and pd.notna(first["_holder0"]) else None
+        out = int(pdf["_out0"].iat[0]) if known else 0
+        h0 = pdf["_holder0"].iat[0]
+        holder = h0 if known and isinstance(h0, str) else None
         hw_us, hw_ids = None, set()
-    last_us = None if pd.isna(first["_last"]) else int(_micros(pdf["_last"].iloc[:1])[0])
-    q = int(first["_q"]) if known else 0
 
-    rows = []
-    for r in pdf.itertuples(index=False):
-        us, rid = int(r.micros), int(r.id)
+    seen, order = set(), []
+    for i in sorted(range(len(ids)), key=lambda j: (micros[j], ids[j])):
+        if ids[i] not in seen:
+            seen.add(ids[i])
+            order.append(i)
+    cols = {c: [] for c in _OUT_COLS}
+    for i in order:
+        us, rid = micros[i], ids[i]
         if hw_us is not None and (us < hw_us or (us == hw_us and rid in hw_ids)):
             continue  # a re-delivered click: applied in an earlier batch
         if hw_us is None or us > hw_us:
             hw_us, hw_ids = us, set()
         hw_ids.add(rid)
-        a = r.action
+        a, user, admin = actions[i], users[i], admins[i]
         if last_us is not None and us <= last_us:
             res = "late"
-        elif a not in (CHECK_OUT, CHECK_IN):
+        elif a != CHECK_OUT and a != CHECK_IN:
             res = "invalid_action"
         elif not known:
             res = "unknown_item"
@@ -93,18 +107,20 @@ def _step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[p
             if out >= q:
                 res = "no_stock"
             else:
-                res, out, holder = "ok", out + 1, r.user_name
+                res, out, holder = "ok", out + 1, user
         elif out <= 0:
             res = "nothing_out"
-        elif r.is_admin is True or (r.user_name is not None and r.user_name == holder):
+        elif admin is True or (user is not None and user == holder):
             res, out, holder = "ok", out - 1, None
         else:
             res = "not_holder"
-        rows.append((r.id, r.tool_id, r.user_name, r.action, r.is_admin, r.ts, res,
-                     out if known else None, holder if known else None))
-    state.update((out, holder, hw_us, ",".join(str(i) for i in sorted(hw_ids))))
-    if rows:
-        res_df = pd.DataFrame(rows, columns=[f.name for f in OUTCOMES.fields])
+        for c, v in (("id", rid), ("tool_id", tools[i]), ("user_name", user), ("action", a), ("is_admin", admin),
+                     ("ts", stamps[i]), ("outcome", res), ("out_after", out if known else None),
+                     ("holder_after", holder if known else None)):
+            cols[c].append(v)
+    state.update((out, holder, hw_us, ",".join(map(str, sorted(hw_ids)))))
+    if cols["id"]:
+        res_df = pd.DataFrame(cols)
         res_df["out_after"] = res_df["out_after"].astype("Int32")
         yield res_df
 
