@@ -146,12 +146,14 @@ def longest_open_loans(tools: DataFrame, ledger: DataFrame, n: int = 100) -> Dat
     latest = latest_event(ledger.select("id", "tool_id", "user_name", "action", "ts"))
     open_ = latest.where((F.col("action") == CHECK_OUT) & F.col("ts").isNotNull())
     top = open_.orderBy("ts", "tool_id").limit(n)
-    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy("ts", "tool_id")).cast("int"))
-    names = tools.select("id", "name")
-    # The ranked side has at most n rows: broadcast it and stream the catalog past it.
-    return (names.join(F.broadcast(ranked), names.id == ranked.tool_id, "right")
-                 .select("rank", "tool_id", "name", F.col("user_name").alias("holder"),
-                         F.col("ts").alias("since_ts")))
+    # At most n rows, persisted so the name lookup and the result share one pass.
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy("ts", "tool_id")).cast("int")).persist()
+    # Reduce the catalog to those ids first, then join the two small sides.
+    ids = F.broadcast(ranked.select(F.col("tool_id").alias("_want")).distinct())
+    names = tools.select(F.col("id").alias("_tid"), F.col("name")).join(ids, F.col("_tid") == ids._want, "left_semi")
+    return (ranked.join(names, ranked.tool_id == names._tid, "left")
+                  .select("rank", "tool_id", "name", F.col("user_name").alias("holder"),
+                          F.col("ts").alias("since_ts")))
 
 
 def non_holder_checkins(ledger: DataFrame) -> DataFrame:

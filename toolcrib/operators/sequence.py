@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from toolcrib.session import ensure_checkpoint_dir
+
 _POS_BITS = 33
 
 
@@ -33,6 +35,7 @@ def chunked(df: DataFrame, order: list[Column | str], keys: list[str]) -> DataFr
     The result is checkpointed to the shared checkpoint folder, which fixes the
     tags and cuts the lineage.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     sort_cols = [F.col(k).asc_nulls_first() for k in keys] + [_col(c) for c in order]
     staged = (df.repartitionByRange(*sort_cols)
                 .sortWithinPartitions(*sort_cols)

@@ -73,7 +73,7 @@ def feed_refresher(table_path: str, limit: int = 100):
         spark = batch.sparkSession
         cols = ["id", "tool_id", "user_name", "action", "ts"]
         candidates = batch.select(*cols).orderBy(*latest_first()).limit(limit)
-        previous = sinks.committed(spark, table_path, before=batch_id)
+        previous = sinks.committed(spark, table_path, before=batch_id) if batch_id > 0 else None
         if previous is not None:
             last = previous.agg(F.max(sinks.BATCH_COL)).first()[0]
             candidates = candidates.unionByName(

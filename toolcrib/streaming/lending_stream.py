@@ -143,7 +143,7 @@ def outcome_writer(outcomes_path: str, ledger_path: str, base_max_id: int):
         spark = batch.sparkSession
         sinks.write_batch(batch, outcomes_path, batch_id)
         done = spark.read.schema(OUTCOMES).parquet(f"{outcomes_path}/{sinks.BATCH_COL}={batch_id}")
-        earlier = sinks.committed(spark, ledger_path, before=batch_id)
+        earlier = sinks.committed(spark, ledger_path, before=batch_id) if batch_id > 0 else None
         start = base_max_id
         if earlier is not None:
             start = max(start, earlier.agg(F.max("id")).first()[0] or 0)
