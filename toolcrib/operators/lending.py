@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from toolcrib.operators.custody import CHECK_IN, CHECK_OUT, current_holders, replay_order
-from toolcrib.operators.sequence import floored_final_count, floored_running_count, number_rows
+from toolcrib.operators import fold_chunks
+from toolcrib.operators.sequence import chunked, floored_final_count, floored_running_count, number_rows
 from toolcrib.schemas import OUTCOMES
 from toolcrib.session import ship_package
 
@@ -103,7 +104,11 @@ def check_in_batch(tools: DataFrame, requests: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ the ordered fold
 
 def _fold(guarded: bool):
-    """Step function over rows sorted by (tool_id, ts, id), state carried across batches."""
+    """Step function over rows sorted by (tool_id, ts, id), state carried across batches.
+
+    A new run starts at each change of (chunk, item); its start state is the chunk
+    start computed for hot items (``_sout``, ``_sholder``) or else the item's seed.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cur = object()
@@ -111,16 +116,23 @@ def _fold(guarded: bool):
         for pdf in batches:
             n = len(pdf)
             tool = pdf["tool_id"].tolist()
+            chunk = pdf["_pid"].tolist() if "_pid" in pdf else [0] * n
             action = pdf["action"].tolist()
             user = pdf["user_name"].tolist()
             admin = pdf["is_admin"].tolist()
             q = pdf["_q"].tolist()
             out0 = pdf["_out0"].tolist()
             holder0 = pdf["_holder0"].tolist()
+            sout = pdf["_sout"].tolist() if "_sout" in pdf else [None] * n
+            sholder = pdf["_sholder"].tolist() if "_sholder" in pdf else [None] * n
             outcome, out_after, holder_after = [None] * n, [0] * n, [None] * n
             for i in range(n):
-                if tool[i] != cur:
-                    cur, out, holder = tool[i], int(out0[i]), holder0[i]
+                if (tool[i], chunk[i]) != cur:
+                    cur = (tool[i], chunk[i])
+                    if sout[i] is not None and sout[i] == sout[i]:
+                        out, holder = int(sout[i]), sholder[i] if isinstance(sholder[i], str) else None
+                    else:
+                        out, holder = int(out0[i]), holder0[i] if isinstance(holder0[i], str) else None
                 a = action[i]
                 if a == CHECK_OUT:
                     if out >= q[i]:
@@ -152,12 +164,15 @@ def apply_requests(tools: DataFrame, ledger: DataFrame, requests: DataFrame, gua
     """Apply interleaved check-outs and check-ins in (ts, id) order; one outcome per request.
 
     Requests for unknown items never touch state and are decided by expressions.
-    Known items are hash-partitioned by ``tool_id``, sorted within partitions, and
-    folded by a pandas step function that streams Arrow batches and keeps only the
-    current item's (out, holder) in memory, so an item with a huge history costs time
-    in one task but never memory.
+    Known items are range-partitioned on (tool_id, ts, id), so a hot item's clicks
+    are split into chunks over many tasks; the chunks' start states come from
+    ``fold_chunks`` (exact), and each chunk is folded by a pandas step function that
+    streams Arrow batches. Items whose counter range is wider than
+    ``fold_chunks.MAX_SPAN`` are folded whole in one task each (exact; memory stays
+    bounded because batches stream through).
     """
-    ship_package(requests.sparkSession)
+    spark = requests.sparkSession
+    ship_package(spark)
     reqs = distinct_requests(requests.select(*REQUEST_COLS))
     s = _stock(tools)
     j = reqs.join(s, reqs.tool_id == s._tid, "left")
@@ -172,10 +187,22 @@ def apply_requests(tools: DataFrame, ledger: DataFrame, requests: DataFrame, gua
     known = (j.where(F.col("_tid").isNotNull())
               .join(h, F.col("tool_id") == F.col("_htid"), "left")
               .select(*REQUEST_COLS, "_q", "_out0", "_holder0"))
-    folded = (known.repartition("tool_id")
-                   .sortWithinPartitions("tool_id", "ts", "id")
-                   .mapInPandas(_fold(guarded), OUTCOMES))
-    return folded.unionByName(unknown)
+    span = F.greatest(F.col("_q"), F.col("_out0")) - F.least(F.lit(0), F.col("_out0")) + 1
+
+    wide = (known.where(span > fold_chunks.MAX_SPAN).repartition("tool_id")
+                 .sortWithinPartitions("tool_id", "ts", "id").mapInPandas(_fold(guarded), OUTCOMES))
+
+    tagged = chunked(known.where(span <= fold_chunks.MAX_SPAN), ["ts", "id"], ["tool_id"])
+    # Items spanning several chunks: at most one per chunk boundary, so bounded by the
+    # partition count and safe to broadcast; so is one start row per (chunk, item).
+    hot = (tagged.groupBy("tool_id").agg(F.countDistinct("_pid").alias("_n"))
+                 .where(F.col("_n") > 1).select("tool_id"))
+    summaries = (tagged.join(F.broadcast(hot), "tool_id", "left_semi")
+                       .mapInPandas(fold_chunks.chunk_summaries(guarded), fold_chunks.SUMMARY))
+    starts = summaries.groupBy("tool_id").applyInPandas(fold_chunks.compose_starts, fold_chunks.STARTS)
+    rows = tagged.join(F.broadcast(starts), ["tool_id", "_pid"], "left")
+    folded = rows.mapInPandas(_fold(guarded), OUTCOMES)
+    return folded.unionByName(wide).unionByName(unknown)
 
 
 def final_counters(outcomes: DataFrame) -> DataFrame:
