@@ -55,3 +55,15 @@ def test_evolve_schema_is_idempotent(spark, sf001):
     assert once.schema == changes.evolve_schema(once, TOOLS).schema
     assert once.columns == TOOLS.fieldNames()
     assert once.where(F.col("image_full").isNotNull()).count() == 0
+
+
+def test_first_write_of_a_name_wins_and_rerun_adds_nothing(spark):
+    from toolcrib.schemas import USERS
+    users = spark.createDataFrame([(1, "Bo", "1234")], USERS)
+    new = spark.createDataFrame([(5, " ana ", None), (7, "ana", "9999"), (3, "Ana", ""), (9, "Bo", None),
+                                 (11, " \t", "1")], "seq long, name string, pin string")
+    added = changes.users_to_add(users, new)
+    assert sorted(map(tuple, added.collect())) == [("Ana", "", 3), ("ana", "", 5)]
+    roster = changes.with_added_users(users, added, 1)
+    assert sorted(map(tuple, roster.collect())) == [(1, "Bo", "1234"), (2, "Ana", ""), (3, "ana", "")]
+    assert changes.users_to_add(roster, new).count() == 0

@@ -173,20 +173,24 @@ def clear_photos(tools: DataFrame, ids: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- roster and notes
 
-def add_users(users: DataFrame, new: DataFrame, new_id_floor: int) -> tuple[DataFrame, DataFrame]:
-    """Insert names that are absent; the first write of a name wins.
+def users_to_add(users: DataFrame, new: DataFrame) -> DataFrame:
+    """(name, pin, first_seq) of names to insert; the first write of a name wins.
 
-    ``new`` has (seq, name, pin). Both fields are stripped, a missing pin becomes
-    '' and blank names are dropped. Returns (added rows with first_seq, new roster).
+    ``new`` has (seq, name, pin). Both fields are stripped, a missing pin becomes ''
+    and blank names are dropped; names already on the roster are skipped.
     """
     cand = new.select("seq", strip_ws("name").alias("name"), F.coalesce(strip_ws("pin"), F.lit("")).alias("pin"))
     cand = cand.where(F.length("name") > 0)
     first = (cand.groupBy("name").agg(F.min_by(F.struct("seq", "pin"), "seq").alias("_f"))
                  .select("name", F.col("_f.pin").alias("pin"), F.col("_f.seq").alias("first_seq")))
     known = users.where(F.col("name").isNotNull()).select(F.col("name").alias("_uname"))
-    added = first.join(known, first.name == known._uname, "left_anti")
+    return first.join(known, first.name == known._uname, "left_anti")
+
+
+def with_added_users(users: DataFrame, added: DataFrame, new_id_floor: int) -> DataFrame:
+    """The roster plus ``added`` rows, with ids above ``new_id_floor`` in first_seq order."""
     numbered = number_rows(added, ["first_seq"], name="id", start=new_id_floor)
-    return added, users.unionByName(numbered.select("id", "name", "pin"))
+    return users.unionByName(numbered.select("id", "name", "pin"))
 
 
 def delete_users(users: DataFrame, names: DataFrame) -> DataFrame:
