@@ -142,3 +142,18 @@ def test_audit_never_fails(spark, sf01):
         f = facts[r.id]
         want = "missing" if f is None else "ok" if f[0] else "corrupt"
         assert r.full_status == want
+
+
+def test_upload_folder_round_trip(spark, tmp_path):
+    from toolcrib.sources.photos import scan_upload_folder, uploads
+    (tmp_path / "batch").mkdir()
+    (tmp_path / "batch" / "12.png").write_bytes(make_png(10, 20))
+    (tmp_path / "batch" / "13.JPG").write_bytes(make_png(30, 5))
+    (tmp_path / "batch" / "notes.txt").write_text("not a photo")
+    (tmp_path / "batch" / "IMG_7.webp").write_bytes(b"")
+    listing = uploads(scan_upload_folder(spark, str(tmp_path)))
+    got = {r.path.rsplit("/", 1)[-1]: (r.tool_id, r.length) for r in listing.collect()}
+    # Zero-byte files get no file split in Spark, so the empty upload is not listed.
+    assert got == {"12.png": (12, len(make_png(10, 20))), "13.JPG": (13, len(make_png(30, 5)))}
+    planned = {r.path.rsplit("/", 1)[-1]: (r.width, r.height) for r in photos.plan_renditions(listing).collect()}
+    assert planned == {"12.png": (10, 20), "13.JPG": (30, 5)}

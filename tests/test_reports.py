@@ -66,3 +66,29 @@ def test_report_matches_sql(spark, sf01, name):
 def test_report_matches_sql_on_odd_rows(spark, odd, name):
     job, sql, cols = CASES[name]
     check_against_sql(job(spark, odd), odd, sql, label=name, columns=cols)
+
+
+def test_held_items_for_one_user_and_guest(spark):
+    import datetime as dt
+    from toolcrib.operators import custody
+    from toolcrib.schemas import LEDGER, TOOLS
+    t0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    tools = spark.createDataFrame([(1, "Saw", "Power Tools", 1, 1, None, None), (2, "Drill", "Power Tools", 1, 1, None, None),
+                                   (3, "Step", "Ladders", 1, 1, None, None)], TOOLS)
+    ledger = spark.createDataFrame([(1, 1, "ana", "check_out", t0), (2, 2, "Guest", "check_out", t0),
+                                    (3, 3, "ana", "check_out", t0), (4, 3, "ana", "check_in", t0 + dt.timedelta(hours=1)),
+                                    (5, 9, "ana", "check_out", t0)], LEDGER)
+    assert [r.id for r in custody.items_held_page(tools, ledger, "ana").collect()] == [1]
+    assert custody.items_held_page(tools, ledger, "Guest").count() == 0
+    assert custody.items_held_page(tools, ledger, "").count() == 0
+    holders = {r.tool_id: r.holder for r in custody.current_holders(ledger).collect()}
+    assert holders == {1: "ana", 2: "Guest", 3: None, 9: "ana"}
+
+
+def test_feed_display_titles(spark, sf001):
+    from toolcrib.operators import activity
+    from toolcrib.sources.tables import Tables
+    t = Tables(spark, sf001)
+    feed = activity.activity_feed(t("ledger"), t("tools"), limit=5, display=True)
+    assert feed.columns == ["Timestamp", "User", "Action", "Tool"]
+    assert feed.count() == 5

@@ -74,10 +74,16 @@ def items_held(tools: DataFrame, ledger: DataFrame) -> DataFrame:
                 .select("user_name", "id", "name", "category"))
 
 
-def items_held_page(tools: DataFrame, ledger: DataFrame) -> DataFrame:
-    """``items_held`` in page order: category, then name, ascending with NULLs last."""
-    return items_held(tools, ledger).orderBy(F.col("category").asc_nulls_last(),
-                                             F.col("name").asc_nulls_last(), "id")
+def items_held_page(tools: DataFrame, ledger: DataFrame, user: str | None = None) -> DataFrame:
+    """``items_held`` in page order: category, then name, ascending with NULLs last.
+
+    With ``user``, only that user's items (exact name); the guest login and an empty
+    name get no list, as on the page.
+    """
+    held = items_held(tools, ledger)
+    if user is not None:
+        held = held.where(F.col("user_name") == user) if user not in ("", GUEST) else held.limit(0)
+    return held.orderBy(F.col("category").asc_nulls_last(), F.col("name").asc_nulls_last(), "id")
 
 
 def held_counts(tools: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -45,7 +45,8 @@ def scan_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     The glob keeps other files out of the listing before any byte is read; the
     extension test is repeated case-insensitively, which a glob cannot express.
-    Content is only read for rows that survive the filters.
+    Content is only read for rows that survive the filters. Spark's file sources
+    skip zero-byte files, so empty uploads (failed ones anyway) are not listed.
     """
     globs = "*.{" + ",".join(sorted({e for x in PHOTO_EXTENSIONS for e in (x, x.upper())})) + "}"
     listing = (spark.read.format("binaryFile").option("pathGlobFilter", globs)
