@@ -91,6 +91,22 @@ def held_counts(tools: DataFrame, ledger: DataFrame) -> DataFrame:
     return items_held(tools, ledger).groupBy("user_name").agg(F.count(F.lit(1)).alias("items"))
 
 
+def holderless_units(tools: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Items with units out but no holder: only an admin can check those units in.
+
+    Custody follows the latest ledger row alone, so after "A out, B out, B in" one
+    unit is still out and nobody holds it. Returns (id, name, current_out,
+    last_action, last_ts) for catalog items whose stored counter is above zero and
+    whose latest row is not a check-out (or who have no ledger rows).
+    """
+    latest = latest_event(ledger.select("id", "tool_id", "user_name", "action", "ts")).select(
+        "tool_id", F.col("action").alias("last_action"), F.col("ts").alias("last_ts"))
+    items = tools.select("id", "name", F.coalesce(F.col("current_out"), F.lit(0)).alias("current_out"))
+    j = items.where(F.col("current_out") > 0).join(latest, items.id == latest.tool_id, "left")
+    holderless = F.coalesce(F.col("last_action") != CHECK_OUT, F.lit(True))
+    return j.where(holderless).select("id", "name", "current_out", "last_action", "last_ts")
+
+
 def custody_as_of(ledger: DataFrame, at: dt.datetime) -> DataFrame:
     """(tool_id, holder, last_ts) from the rows stamped at or before ``at``."""
     past = ledger.where(F.col("ts").isNotNull() & (F.col("ts") <= F.lit(at)))

@@ -205,6 +205,18 @@ def held_counts_per_user(spark: SparkSession, base_dir: str) -> DataFrame:
 HELD_COUNTS_PER_USER_SQL = f"SELECT user_name, count(*) AS items FROM ({_HELD_SQL}) GROUP BY user_name"
 
 
+def holderless_units(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Items with units out that nobody holds, which only an admin can check in."""
+    t = Tables(spark, base_dir)
+    return custody.holderless_units(t("tools", ["id", "name", "current_out"]), t("ledger", LEDGER_COLS))
+
+
+HOLDERLESS_UNITS_SQL = f"""
+SELECT t.id, t.name, coalesce(t.current_out, 0) AS current_out, l.action AS last_action, l.ts AS last_ts
+FROM tools t LEFT JOIN ({_LATEST_SQL}) l ON l.tool_id = t.id
+WHERE coalesce(t.current_out, 0) > 0 AND coalesce(l.action <> 'check_out', true)"""
+
+
 def custody_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
     """Who held each item at the start of 2026."""
     return custody.custody_as_of(Tables(spark, base_dir)("ledger", LEDGER_COLS), CUSTODY_AS_OF)
