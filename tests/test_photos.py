@@ -6,7 +6,6 @@ import zlib
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from toolcrib.operators import photos
 from toolcrib.plans import photo_jobs as PJ

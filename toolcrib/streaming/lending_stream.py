@@ -19,7 +19,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from toolcrib.operators.custody import CHECK_IN, CHECK_OUT, current_holders
 from toolcrib.operators.lending import distinct_requests, ledger_rows_for
-from toolcrib.schemas import LEDGER, OUTCOMES, REQUESTS
+from toolcrib.schemas import OUTCOMES, REQUESTS
 from toolcrib.session import ship_package
 from toolcrib.streaming import sinks
 
@@ -152,10 +152,25 @@ def outcome_writer(outcomes_path: str, ledger_path: str, base_max_id: int):
     return write
 
 
+def materialized_seeds(spark: SparkSession, tools: DataFrame, ledger: DataFrame, path: str) -> DataFrame:
+    """Item seeds written once at the stream's first start and reused on every restart.
+
+    Each micro-batch joins its clicks against this small table instead of
+    re-aggregating the whole ledger, and a restarted stream keeps the seeds of the
+    snapshot it started from.
+    """
+    existing = sinks.committed(spark, path)
+    if existing is None:
+        item_seeds(tools, ledger).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def run_lending_stream(requests_stream: DataFrame, tools: DataFrame, ledger: DataFrame, outcomes_path: str,
-                       ledger_path: str, checkpoint: str, available_now: bool = True):
-    """Start the lending stream; seeds are computed once from the snapshots."""
-    seeds = item_seeds(tools, ledger)
+                       ledger_path: str, checkpoint: str, available_now: bool = True,
+                       seeds_path: str | None = None):
+    """Start the lending stream; seeds come from the snapshots, materialised once."""
+    spark = requests_stream.sparkSession
+    seeds = materialized_seeds(spark, tools, ledger, seeds_path or f"{checkpoint}-seeds")
     base = ledger.agg(F.max("id")).first()[0] or 0
     q = (lending_outcomes(requests_stream, seeds).writeStream.outputMode("append")
          .foreachBatch(outcome_writer(outcomes_path, ledger_path, base))
