@@ -37,14 +37,17 @@ def chunked(df: DataFrame, order: list[Column | str], keys: list[str]) -> DataFr
     """
     ensure_checkpoint_dir(df.sparkSession)
     sort_cols = [F.col(k).asc_nulls_first() for k in keys] + [_col(c) for c in order]
-    staged = (df.repartitionByRange(*sort_cols)
-                .sortWithinPartitions(*sort_cols)
-                .withColumn("_mono", F.monotonically_increasing_id())
-                .persist(StorageLevel.MEMORY_AND_DISK))
-    # The eager checkpoint runs one job to compute and a second to write; the
-    # short-lived cache lets the write reuse the first pass instead of recomputing.
+    # Range partitioning samples its input before shuffling it, and the eager
+    # checkpoint computes once and writes in a second job: two short-lived caches
+    # let each of those passes reuse the previous one instead of recomputing.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    staged = (source.repartitionByRange(*sort_cols)
+                    .sortWithinPartitions(*sort_cols)
+                    .withColumn("_mono", F.monotonically_increasing_id())
+                    .persist(StorageLevel.MEMORY_AND_DISK))
     tagged = staged.checkpoint()
     staged.unpersist()
+    source.unpersist()
     return (tagged.withColumn("_pid", F.shiftright("_mono", _POS_BITS))
                   .withColumn("_pos", F.col("_mono").bitwiseAND(F.lit((1 << _POS_BITS) - 1)))
                   .drop("_mono"))
