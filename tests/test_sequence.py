@@ -87,3 +87,19 @@ def test_floored_counter_matches_loop(spark):
         final[r[1]] = cur
     assert got == want
     assert {r.key: r.final for r in floored_final_count(df, "key", _order(), "d").collect()} == final
+
+
+def test_empty_inputs(spark):
+    from toolcrib.operators import lending
+    from toolcrib.schemas import LEDGER, REQUESTS, TOOLS
+    empty = _frame(spark, [])
+    assert number_rows(empty, _order(), keys=["key"], name="k").count() == 0
+    assert floored_running_count(empty, "key", _order(), "d").count() == 0
+    assert neighbour_rows(empty, "key", _order(), ["id"]).count() == 0
+    tools = spark.createDataFrame([(1, "a", "Ladders", 1, 0, None, None)], TOOLS)
+    ledger = spark.createDataFrame([], LEDGER)
+    assert lending.apply_requests(tools, ledger, spark.createDataFrame([], REQUESTS)).count() == 0
+    unknown_only = spark.createDataFrame([(1, 7, "ana", "check_in", False, dt.datetime(2026, 1, 1)),
+                                          (2, None, "bo", "check_out", None, dt.datetime(2026, 1, 2))], REQUESTS)
+    got = {r.id: r.outcome for r in lending.apply_requests(tools, ledger, unknown_only, guarded=False).collect()}
+    assert got == {1: "ok", 2: "unknown_item"}
