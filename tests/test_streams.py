@@ -107,3 +107,22 @@ def test_hourly_counts_include_late_rows(spark, sf01):
     got = sinks.read_latest(spark, f"{out}/t", ["window_start"])
     assert_same_rows(spark_rows(got.select("window_start", "check_outs", "check_ins", "other_rows")),
                      sql_rows(duckdb_for(sf01), S.HOURLY_ACTIVITY_STREAM_SQL), label="hourly")
+
+
+def test_lending_stream_with_state_compaction(spark, sf01, monkeypatch):
+    monkeypatch.setattr(lending_stream, "COMPACT_EVERY", 2)
+    reqs = pq.read_table(os.path.join(sf01, "requests.parquet"))
+    reqs = reqs.take(pc.sort_indices(reqs, sort_keys=[("ts", "ascending"), ("id", "ascending")]))
+    n = reqs.num_rows
+    bounds = [i * n // 5 for i in range(6)]
+    folder = tempfile.mkdtemp(prefix="requests-compact-")
+    _write_chunks(reqs, folder, [reqs.slice(a, b - a) for a, b in zip(bounds, bounds[1:])], "requests")
+    t = Tables(spark, sf01)
+    out = run_dir(spark, "test-lending-compact")
+    lending_stream.run_lending_stream(lending_stream.read_request_stream(spark, folder, max_files=1),
+                                      t("tools", ["id", "quantity", "current_out"]), t("ledger"), f"{out}/o",
+                                      f"{out}/l", f"{out}/c").awaitTermination()
+    state = spark.read.parquet(f"{out}/c-state")
+    assert state.where("full").select(sinks.BATCH_COL).distinct().count() >= 2
+    got = lending_stream.stream_outcomes(spark, f"{out}/o")
+    assert_same_rows(spark_rows(got), sql_rows(duckdb_for(sf01), L.LENDING_REQUEST_STREAM_SQL), label="compact")

@@ -105,8 +105,8 @@ def chunk_summaries(guarded: bool):
 
         for pdf in batches:
             cols = [pdf[c].tolist() for c in ("tool_id", "_pid", "_q", "_out0", "_holder0", "action", "user_name",
-                                              "is_admin")]
-            for tool, pid, q, out0, holder0, action, user, admin in zip(*cols):
+                                              "is_admin", "_late")]
+            for tool, pid, q, out0, holder0, action, user, admin, late in zip(*cols):
                 if (tool, pid) != cur:
                     if cur is not None:
                         yield flush()
@@ -115,7 +115,8 @@ def chunk_summaries(guarded: bool):
                     live = {(s, SYM): [(s, ANY)] for s in range(lo, hi + 1)}
                     excluded = {}
                     meta = (tool, pid, int(q), int(out0), holder0 if isinstance(holder0, str) else None)
-                live = _step_runs(live, excluded, action, user, admin, int(q), guarded)
+                if late is not True:
+                    live = _step_runs(live, excluded, action, user, admin, int(q), guarded)
         if cur is not None:
             yield flush()
 

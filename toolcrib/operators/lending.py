@@ -125,6 +125,7 @@ def _fold(guarded: bool):
             holder0 = pdf["_holder0"].tolist()
             sout = pdf["_sout"].tolist() if "_sout" in pdf else [None] * n
             sholder = pdf["_sholder"].tolist() if "_sholder" in pdf else [None] * n
+            late = pdf["_late"].tolist() if "_late" in pdf else [False] * n
             outcome, out_after, holder_after = [None] * n, [0] * n, [None] * n
             for i in range(n):
                 if (tool[i], chunk[i]) != cur:
@@ -134,7 +135,9 @@ def _fold(guarded: bool):
                     else:
                         out, holder = int(out0[i]), holder0[i] if isinstance(holder0[i], str) else None
                 a = action[i]
-                if a == CHECK_OUT:
+                if late[i] is True:
+                    res = "late"
+                elif a == CHECK_OUT:
                     if out >= q[i]:
                         res = "no_stock"
                     else:
@@ -160,38 +163,21 @@ def _fold(guarded: bool):
     return run
 
 
-def apply_requests(tools: DataFrame, ledger: DataFrame, requests: DataFrame, guarded: bool = True) -> DataFrame:
-    """Apply interleaved check-outs and check-ins in (ts, id) order; one outcome per request.
+def fold_known(known: DataFrame, guarded: bool) -> DataFrame:
+    """Fold clicks of catalog items in (ts, id) order; returns outcome rows.
 
-    Requests for unknown items never touch state and are decided by expressions.
-    Known items are range-partitioned on (tool_id, ts, id), so a hot item's clicks
-    are split into chunks over many tasks; the chunks' start states come from
-    ``fold_chunks`` (exact), and each chunk is folded by a pandas step function that
-    streams Arrow batches. Items whose counter range is wider than
-    ``fold_chunks.MAX_SPAN`` are folded whole in one task each (exact; memory stays
-    bounded because batches stream through).
+    ``known`` holds the request columns plus the item's stock ``_q``, the state
+    to start from (``_out0``, ``_holder0``) and ``_late`` (refused, state unchanged).
+    Rows are range-partitioned on (tool_id, ts, id), so a hot item's clicks are split
+    into chunks over many tasks; the chunks' start states come from ``fold_chunks``
+    (exact), and each chunk is folded by a pandas step function that streams Arrow
+    batches. Items whose counter range is wider than ``fold_chunks.MAX_SPAN`` are
+    folded whole in one task each (exact; memory stays bounded as batches stream).
     """
-    spark = requests.sparkSession
-    ship_package(spark)
-    reqs = distinct_requests(requests.select(*REQUEST_COLS))
-    s = _stock(tools)
-    j = reqs.join(s, reqs.tool_id == s._tid, "left")
-    not_ok = "unknown_item"
-    unknown_check_in = F.lit(not_ok) if guarded else F.lit("ok")
-    unknown = j.where(F.col("_tid").isNull()).select(
-        *REQUEST_COLS,
-        F.when(~valid_action(), "invalid_action").when(F.col("action") == CHECK_OUT, not_ok)
-         .otherwise(unknown_check_in).alias("outcome"),
-        F.lit(None).cast("int").alias("out_after"), F.lit(None).cast("string").alias("holder_after"))
-    h = current_holders(ledger).select(F.col("tool_id").alias("_htid"), F.col("holder").alias("_holder0"))
-    known = (j.where(F.col("_tid").isNotNull())
-              .join(h, F.col("tool_id") == F.col("_htid"), "left")
-              .select(*REQUEST_COLS, "_q", "_out0", "_holder0"))
+    ship_package(known.sparkSession)
     span = F.greatest(F.col("_q"), F.col("_out0")) - F.least(F.lit(0), F.col("_out0")) + 1
-
     wide = (known.where(span > fold_chunks.MAX_SPAN).repartition("tool_id")
                  .sortWithinPartitions("tool_id", "ts", "id").mapInPandas(_fold(guarded), OUTCOMES))
-
     tagged = chunked(known.where(span <= fold_chunks.MAX_SPAN), ["ts", "id"], ["tool_id"])
     # Items spanning several chunks: at most one per chunk boundary, so bounded by the
     # partition count and safe to broadcast; so is one start row per (chunk, item).
@@ -201,8 +187,36 @@ def apply_requests(tools: DataFrame, ledger: DataFrame, requests: DataFrame, gua
                        .mapInPandas(fold_chunks.chunk_summaries(guarded), fold_chunks.SUMMARY))
     starts = summaries.groupBy("tool_id").applyInPandas(fold_chunks.compose_starts, fold_chunks.STARTS)
     rows = tagged.join(F.broadcast(starts), ["tool_id", "_pid"], "left")
-    folded = rows.mapInPandas(_fold(guarded), OUTCOMES)
-    return folded.unionByName(wide).unionByName(unknown)
+    return rows.mapInPandas(_fold(guarded), OUTCOMES).unionByName(wide)
+
+
+def unknown_outcomes(rows: DataFrame, guarded: bool, late: Column | None = None) -> DataFrame:
+    """Outcomes of clicks for ids not in the catalog: no state, decided by expressions."""
+    check_in = F.lit("unknown_item") if guarded else F.lit("ok")
+    outcome = (F.when(~valid_action(), "invalid_action").when(F.col("action") == CHECK_OUT, "unknown_item")
+                .otherwise(check_in))
+    if late is not None:
+        outcome = F.when(late, "late").otherwise(outcome)
+    return rows.select(*REQUEST_COLS, outcome.alias("outcome"), F.lit(None).cast("int").alias("out_after"),
+                       F.lit(None).cast("string").alias("holder_after"))
+
+
+def apply_requests(tools: DataFrame, ledger: DataFrame, requests: DataFrame, guarded: bool = True) -> DataFrame:
+    """Apply interleaved check-outs and check-ins in (ts, id) order; one outcome per request.
+
+    Requests for unknown items never touch state and are decided by expressions;
+    catalog items are folded by ``fold_known`` from the stored counter and the
+    holder of their latest ledger row.
+    """
+    reqs = distinct_requests(requests.select(*REQUEST_COLS))
+    s = _stock(tools)
+    j = reqs.join(s, reqs.tool_id == s._tid, "left")
+    unknown = unknown_outcomes(j.where(F.col("_tid").isNull()), guarded)
+    h = current_holders(ledger).select(F.col("tool_id").alias("_htid"), F.col("holder").alias("_holder0"))
+    known = (j.where(F.col("_tid").isNotNull())
+              .join(h, F.col("tool_id") == F.col("_htid"), "left")
+              .select(*REQUEST_COLS, "_q", "_out0", "_holder0", F.lit(False).alias("_late")))
+    return fold_known(known, guarded).unionByName(unknown)
 
 
 def final_counters(outcomes: DataFrame) -> DataFrame:

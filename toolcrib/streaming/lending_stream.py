@@ -1,30 +1,31 @@
 """Lending as a stream: clicks applied in order per item, with state that never expires.
 
-Each item's state is (units out, holder, newest (ts, id) applied, ids applied at
-that ts). Clicks are grouped by item with ``applyInPandasWithState``; inside a
-micro-batch an item's clicks are de-duplicated and sorted, then folded with the
-same rules as the batch job. A click stamped at or before the item's latest ledger
-row is refused as ``late``. A loan has no deadline, so the state has no timeout:
-evicting it would lose stock.
+Each micro-batch is folded with the same chunked, skew-safe fold as the batch job
+(``toolcrib.operators.lending.fold_known``), so a hot item's clicks are split over
+tasks and no item's clicks are ever gathered in one place. Per-item state (units
+out, holder, newest (ts, id) applied and the ids applied at that ts) lives in a
+keyed state table: every batch writes the rows of the items it touched under its
+batch id, and every ``COMPACT_EVERY`` batches a full snapshot, so reading the
+latest state never scans more than a bounded stretch of history. A click at or
+before the item's newest ledger row is refused as ``late``; a click already
+applied (re-delivered) is dropped. A loan has no deadline, so state never expires.
+Outputs are keyed by batch id: a replayed batch rewrites exactly its own rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import Window
 
-from toolcrib.operators.custody import CHECK_IN, CHECK_OUT, current_holders
-from toolcrib.operators.lending import distinct_requests, ledger_rows_for
+from toolcrib.operators.custody import current_holders
+from toolcrib.operators.lending import distinct_requests, fold_known, ledger_rows_for, unknown_outcomes
 from toolcrib.schemas import OUTCOMES, REQUESTS
-from toolcrib.session import ship_package
 from toolcrib.streaming import sinks
 
-STATE = "out INT, holder STRING, hw_us LONG, hw_ids STRING"
 REQ_COLS = ["id", "tool_id", "user_name", "action", "is_admin", "ts"]
+#: Batches between full snapshots of the state table.
+COMPACT_EVERY = 20
 
 
 def read_request_stream(spark: SparkSession, folder: str, glob: str | None = None,
@@ -52,103 +53,97 @@ def item_seeds(tools: DataFrame, ledger: DataFrame) -> DataFrame:
     return stock.join(holders, "tool_id", "left").join(last, "tool_id", "full")
 
 
-_OUT_COLS = [f.name for f in OUTCOMES.fields]
-
-
-def _micros(s: pd.Series) -> list:
-    return s.values.astype("datetime64[us]").astype("int64").tolist()
+def latest_state(spark: SparkSession, path: str, before: int) -> DataFrame | None:
+    """Per item, the newest state row written by batches before ``before``.
 
-
-def _step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold one item's clicks of this micro-batch onto its stored state.
-
-    Columns are pulled out once as Python lists; per-click work is plain Python, so
-    the cost per item stays small when a batch touches many items.
+    Only batches from the newest full snapshot on are read.
     """
-    parts = list(batches)
-    pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    ids, tools, users = pdf["id"].tolist(), pdf["tool_id"].tolist(), pdf["user_name"].tolist()
-    actions, admins, stamps = pdf["action"].tolist(), pdf["is_admin"].tolist(), pdf["ts"].tolist()
-    micros = _micros(pdf["ts"])
-    known = bool(pdf["_known"].iat[0]) if pd.notna(pdf["_known"].iat[0]) else False
-    q = int(pdf["_q"].iat[0]) if known else 0
-    last_us = None if pd.isna(pdf["_last"].iat[0]) else _micros(pdf["_last"].iloc[:1])[0]
-    if state.exists:
-        out, holder, hw_us, hw_text = state.get
-        out = int(out) if out is not None else 0
-        hw_ids = {int(x) for x in hw_text.split(",") if x} if hw_text else set()
+    df = sinks.committed(spark, path, before=before) if before > 0 else None
+    if df is None:
+        return None
+    last_full = df.where(F.col("full")).agg(F.max(sinks.BATCH_COL)).first()[0]
+    if last_full is not None:
+        df = df.where(F.col(sinks.BATCH_COL) >= last_full)
+    w = Window.partitionBy("tool_id").orderBy(F.col(sinks.BATCH_COL).desc())
+    return (df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+              .select("tool_id", "out", "holder", "hw_us", "hw_ids"))
+
+
+def batch_outcomes(batch: DataFrame, seeds: DataFrame, prev: DataFrame | None, guarded: bool = True) -> DataFrame:
+    """Outcomes of one micro-batch of clicks, continuing from the stored state."""
+    reqs = distinct_requests(batch.select(*REQ_COLS))
+    j = reqs.join(seeds, "tool_id", "left")
+    if prev is not None:
+        p = prev.select(F.col("tool_id").alias("_stid"), F.col("out").alias("_s_out"),
+                        F.col("holder").alias("_s_holder"), "hw_us", "hw_ids", F.lit(True).alias("_has_state"))
+        j = j.join(p, j.tool_id.eqNullSafe(p._stid), "left")
     else:
-        out = int(pdf["_out0"].iat[0]) if known else 0
-        h0 = pdf["_holder0"].iat[0]
-        holder = h0 if known and isinstance(h0, str) else None
-        hw_us, hw_ids = None, set()
-
-    seen, order = set(), []
-    for i in sorted(range(len(ids)), key=lambda j: (micros[j], ids[j])):
-        if ids[i] not in seen:
-            seen.add(ids[i])
-            order.append(i)
-    cols = {c: [] for c in _OUT_COLS}
-    for i in order:
-        us, rid = micros[i], ids[i]
-        if hw_us is not None and (us < hw_us or (us == hw_us and rid in hw_ids)):
-            continue  # a re-delivered click: applied in an earlier batch
-        if hw_us is None or us > hw_us:
-            hw_us, hw_ids = us, set()
-        hw_ids.add(rid)
-        a, user, admin = actions[i], users[i], admins[i]
-        if last_us is not None and us <= last_us:
-            res = "late"
-        elif a != CHECK_OUT and a != CHECK_IN:
-            res = "invalid_action"
-        elif not known:
-            res = "unknown_item"
-        elif a == CHECK_OUT:
-            if out >= q:
-                res = "no_stock"
-            else:
-                res, out, holder = "ok", out + 1, user
-        elif out <= 0:
-            res = "nothing_out"
-        elif admin is True or (user is not None and user == holder):
-            res, out, holder = "ok", out - 1, None
-        else:
-            res = "not_holder"
-        for c, v in (("id", rid), ("tool_id", tools[i]), ("user_name", user), ("action", a), ("is_admin", admin),
-                     ("ts", stamps[i]), ("outcome", res), ("out_after", out if known else None),
-                     ("holder_after", holder if known else None)):
-            cols[c].append(v)
-    state.update((out, holder, hw_us, ",".join(map(str, sorted(hw_ids)))))
-    if cols["id"]:
-        res_df = pd.DataFrame(cols)
-        res_df["out_after"] = res_df["out_after"].astype("Int32")
-        yield res_df
-
-
-def lending_outcomes(requests_stream: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Streaming outcomes: one row per distinct click, decided in (ts, id) order per item."""
-    ship_package(requests_stream.sparkSession)
-    joined = requests_stream.select(*REQ_COLS).join(seeds, "tool_id", "left")
-    return joined.groupBy("tool_id").applyInPandasWithState(
-        _step, OUTCOMES, STATE, "append", GroupStateTimeout.NoTimeout)
+        j = j.select("*", F.lit(None).cast("int").alias("_s_out"), F.lit(None).cast("string").alias("_s_holder"),
+                     F.lit(None).cast("long").alias("hw_us"), F.lit(None).cast("array<long>").alias("hw_ids"),
+                     F.lit(None).cast("boolean").alias("_has_state"))
+    us = F.unix_micros("ts")
+    seen = F.col("hw_us").isNotNull() & ((us < F.col("hw_us")) |
+                                         ((us == F.col("hw_us")) & F.array_contains("hw_ids", F.col("id"))))
+    fresh = j.where(~F.coalesce(seen, F.lit(False)))
+    late = F.coalesce(F.col("ts") <= F.col("_last"), F.lit(False))
+    has_state = F.coalesce(F.col("_has_state"), F.lit(False))
+    known = fresh.where(F.coalesce(F.col("_known"), F.lit(False))).select(
+        *REQ_COLS, "_q",
+        F.when(has_state, F.col("_s_out")).otherwise(F.col("_out0")).alias("_out0"),
+        F.when(has_state, F.col("_s_holder")).otherwise(F.col("_holder0")).alias("_holder0"),
+        late.alias("_late"))
+    unknown = unknown_outcomes(fresh.where(~F.coalesce(F.col("_known"), F.lit(False))), guarded, late)
+    return fold_known(known, guarded).unionByName(unknown)
+
+
+def next_state(done: DataFrame, prev: DataFrame | None) -> DataFrame:
+    """State rows for the items a batch touched: last counter and holder, newest (ts, ids)."""
+    us = F.unix_micros("ts")
+    w = Window.partitionBy("tool_id").orderBy(F.col("ts").desc(), F.col("id").desc())
+    last = (done.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+                .select("tool_id", F.col("out_after").alias("out"), F.col("holder_after").alias("holder"),
+                        us.alias("hw_us")))
+    at_hw = (done.select("tool_id", "id", us.alias("_us"))
+                 .join(last.select(F.col("tool_id").alias("_t"), "hw_us"),
+                       F.col("tool_id").eqNullSafe(F.col("_t")) & (F.col("_us") == F.col("hw_us")))
+                 .groupBy("tool_id").agg(F.collect_list("id").alias("_new_ids")))
+    state = last.alias("l").join(at_hw.alias("a"), F.col("l.tool_id").eqNullSafe(F.col("a.tool_id")), "left") \
+        .select("l.tool_id", "l.out", "l.holder", "l.hw_us", F.col("a._new_ids").alias("_new_ids"))
+    if prev is not None:
+        p = prev.select(F.col("tool_id").alias("_pt"), F.col("hw_us").alias("_phw"), F.col("hw_ids").alias("_pids"))
+        state = state.join(p, state.tool_id.eqNullSafe(p._pt), "left")
+        ids = F.when(F.col("_phw") == F.col("hw_us"), F.array_union("_pids", "_new_ids")).otherwise(F.col("_new_ids"))
+    else:
+        ids = F.col("_new_ids")
+    return state.select("tool_id", "out", "holder", "hw_us", ids.alias("hw_ids"))
 
 
-def outcome_writer(outcomes_path: str, ledger_path: str, base_max_id: int):
-    """``foreachBatch``: write the batch's outcomes and its accepted clicks as ledger rows.
+def batch_writer(seeds: DataFrame, state_path: str, outcomes_path: str, ledger_path: str, base_max_id: int,
+                 guarded: bool = True):
+    """``foreachBatch``: fold the batch, then write outcomes, ledger rows and state.
 
     Ledger ids continue after the largest id written by earlier batches, so a
     replayed batch rewrites exactly the same rows.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        sinks.write_batch(batch, outcomes_path, batch_id)
+        prev = latest_state(spark, state_path, batch_id)
+        sinks.write_batch(batch_outcomes(batch, seeds, prev, guarded), outcomes_path, batch_id)
         done = spark.read.schema(OUTCOMES).parquet(f"{outcomes_path}/{sinks.BATCH_COL}={batch_id}")
         earlier = sinks.committed(spark, ledger_path, before=batch_id) if batch_id > 0 else None
         start = base_max_id
         if earlier is not None:
             start = max(start, earlier.agg(F.max("id")).first()[0] or 0)
-        accepted = done.where(F.col("outcome") == "ok")
-        sinks.write_batch(ledger_rows_for(accepted, start), ledger_path, batch_id)
+        sinks.write_batch(ledger_rows_for(done.where(F.col("outcome") == "ok"), start), ledger_path, batch_id)
+        touched = next_state(done, prev)
+        if prev is not None and batch_id % COMPACT_EVERY == 0:
+            untouched = prev.join(touched.select(F.col("tool_id").alias("_t")),
+                                  prev.tool_id.eqNullSafe(F.col("_t")), "left_anti")
+            rows, full = untouched.unionByName(touched), True
+        else:
+            rows, full = touched, batch_id == 0
+        sinks.write_batch(rows.withColumn("full", F.lit(full)), state_path, batch_id)
+
     return write
 
 
@@ -167,14 +162,13 @@ def materialized_seeds(spark: SparkSession, tools: DataFrame, ledger: DataFrame,
 
 def run_lending_stream(requests_stream: DataFrame, tools: DataFrame, ledger: DataFrame, outcomes_path: str,
                        ledger_path: str, checkpoint: str, available_now: bool = True,
-                       seeds_path: str | None = None):
+                       seeds_path: str | None = None, state_path: str | None = None):
     """Start the lending stream; seeds come from the snapshots, materialised once."""
     spark = requests_stream.sparkSession
     seeds = materialized_seeds(spark, tools, ledger, seeds_path or f"{checkpoint}-seeds")
     base = ledger.agg(F.max("id")).first()[0] or 0
-    q = (lending_outcomes(requests_stream, seeds).writeStream.outputMode("append")
-         .foreachBatch(outcome_writer(outcomes_path, ledger_path, base))
-         .option("checkpointLocation", checkpoint))
+    writer = batch_writer(seeds, state_path or f"{checkpoint}-state", outcomes_path, ledger_path, base)
+    q = requests_stream.select(*REQ_COLS).writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
     q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime="30 seconds")
     return q.start()
 
