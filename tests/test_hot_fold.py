@@ -13,9 +13,11 @@ from toolcrib.schemas import LEDGER, REQUESTS, TOOLS
 from tests.oracle import assert_same_rows, check_against_sql, spark_rows
 
 
-@pytest.fixture()
-def many_chunks(spark):
-    keys = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "24"}
+@pytest.fixture(params=["24", "200"])
+def many_chunks(spark, request):
+    # 200 partitions leave a few clicks per chunk, so chunk starts often fall right
+    # before a check-in that depends on the unknown start holder.
+    keys = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": request.param}
     old = {k: spark.conf.get(k) for k in keys}
     for k, v in keys.items():
         spark.conf.set(k, v)

@@ -43,11 +43,10 @@ STARTS = T.StructType([
     T.StructField("_sout", T.IntegerType()), T.StructField("_sholder", T.StringType())])
 
 
-class _Sym:
-    """The chunk's unknown start holder."""
-
-
-SYM = _Sym()
+#: Holder value standing for the chunk's unknown start holder. A string compared by
+#: value, because the step functions are pickled into Python workers and an object
+#: sentinel would not survive as the same object; the NUL keeps it from any user name.
+SYM = "\u0000start-holder"
 
 
 def _step_runs(live: dict, excluded: dict, action, user, admin, q: int, guarded: bool) -> dict:
@@ -67,7 +66,7 @@ def _step_runs(live: dict, excluded: dict, action, user, admin, q: int, guarded:
                 put((out, holder), keys)
             elif admin is True:
                 put((out - 1, None), keys)
-            elif holder is SYM:
+            elif holder == SYM:
                 if user is None:
                     put((out, holder), keys)
                     continue
@@ -100,7 +99,7 @@ def chunk_summaries(guarded: bool):
             for (out, holder), keys in live.items():
                 for s, cls in keys:
                     rows.append((tool, pid, q, out0, holder0, s, cls, out,
-                                 None if holder is SYM else holder, holder is SYM))
+                                 None if holder == SYM else holder, holder == SYM))
             return pd.DataFrame(rows, columns=SUMMARY.fieldNames())
 
         for pdf in batches:
