@@ -25,6 +25,8 @@ CASES = {
                                    ["category", "items", "with_photos", "share"]),
     "low_stock_supplies": (R.low_stock_supplies, R.LOW_STOCK_SUPPLIES_SQL,
                            ["id", "name", "quantity", "reorder_threshold"]),
+    "supply_reorder_by_location": (R.supply_reorder_by_location, R.SUPPLY_REORDER_BY_LOCATION_SQL,
+                                   ["location", "category", "supplies", "units_short"]),
     "latest_event_per_tool": (R.latest_event_per_tool, R.LATEST_EVENT_PER_TOOL_SQL,
                               ["id", "tool_id", "user_name", "action", "ts"]),
     "current_holders": (R.current_holders, R.CURRENT_HOLDERS_SQL, ["tool_id", "holder"]),

@@ -115,3 +115,19 @@ def low_stock_supplies(supplies: DataFrame) -> DataFrame:
     """Supplies at or below their reorder threshold (rows with a NULL side excluded)."""
     return (supplies.where(F.col("quantity") <= F.col("reorder_threshold"))
                     .select("id", "name", "quantity", "reorder_threshold"))
+
+
+def supply_reorder_by_location(supplies: DataFrame, categories: DataFrame) -> DataFrame:
+    """Low-stock supplies per (location, category name), for a reorder run.
+
+    A supply is low when quantity <= reorder_threshold (rows with a NULL side are
+    left out). Per location and category name (NULL when the reference is missing or
+    orphaned): how many supplies are low and how many units bring each of them back
+    to its threshold (threshold - quantity, at least 0).
+    """
+    low = supplies.where(F.col("quantity") <= F.col("reorder_threshold"))
+    cats = categories.select(F.col("id").alias("_cid"), F.col("name").alias("category"))
+    j = low.join(cats, low.category_id == cats._cid, "left")
+    short = F.greatest(F.col("reorder_threshold") - F.col("quantity"), F.lit(0)).cast("long")
+    return (j.groupBy("location", "category")
+             .agg(F.count(F.lit(1)).alias("supplies"), F.sum(short).alias("units_short")))

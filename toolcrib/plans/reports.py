@@ -165,6 +165,20 @@ LOW_STOCK_SUPPLIES_SQL = """
 SELECT id, name, quantity, reorder_threshold FROM supplies WHERE quantity <= reorder_threshold"""
 
 
+def supply_reorder_by_location(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Low-stock supplies grouped by location and category name, with units short."""
+    t = Tables(spark, base_dir)
+    return catalog.supply_reorder_by_location(
+        t("supplies", ["category_id", "quantity", "reorder_threshold", "location"]), t("categories"))
+
+
+SUPPLY_REORDER_BY_LOCATION_SQL = """
+SELECT s.location, c.name AS category, count(*) AS supplies,
+       sum(greatest(s.reorder_threshold - s.quantity, 0)) AS units_short
+FROM supplies s LEFT JOIN categories c ON c.id = s.category_id
+WHERE s.quantity <= s.reorder_threshold GROUP BY s.location, c.name"""
+
+
 # ---------------------------------------------------------------- custody
 
 def latest_event_per_tool(spark: SparkSession, base_dir: str) -> DataFrame:
