@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from toolcrib.operators.sequence import (chunked, floored_final_count, floored_running_count, neighbour_rows,
@@ -103,3 +104,22 @@ def test_empty_inputs(spark):
                                           (2, None, "bo", "check_out", None, dt.datetime(2026, 1, 2))], REQUESTS)
     got = {r.id: r.outcome for r in lending.apply_requests(tools, ledger, unknown_only, guarded=False).collect()}
     assert got == {1: "ok", 2: "unknown_item"}
+
+
+@pytest.mark.parametrize("direction", ["next", "prev"])
+def test_neighbours_across_many_chunks(spark, direction):
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, "false")
+    try:
+        rows = _hot_rows(3000, seed=11)
+        df = neighbour_rows(_frame(spark, rows), "key", _order(), ["id", "d"], direction=direction)
+        got = {r.id: (r[f"{direction}_id"], r[f"_has_{direction}_"]) for r in df.collect()}
+    finally:
+        spark.conf.set(key, "true")
+    ordered = _py_order(rows)
+    if direction == "next":
+        pairs = zip(ordered, ordered[1:] + [(None, None)])
+    else:
+        pairs = zip(ordered, [(None, None)] + ordered[:-1])
+    want = {a[0]: ((b[0], True) if b[1] == a[1] else (None, False)) for a, b in pairs}
+    assert got == want

@@ -86,19 +86,37 @@ def neighbour_rows(df: DataFrame, key: str, order: list[Column | str], cols: lis
                    direction: str = "next", prefix: str | None = None) -> DataFrame:
     """Add the ``cols`` of the next (or previous) row of the same ``key`` in ``order``.
 
-    Rows are numbered per key, then joined to themselves on (key, number +/- 1):
-    an equi-join that hash-partitions on both columns, so a hot key's rows spread
-    over all tasks instead of sitting in one window partition. Rows with no
-    neighbour get NULLs; ``_has_<prefix>`` tells a missing row from NULL values.
+    Inside each chunk a window over (chunk, key) finds the neighbour; a chunk holds
+    a slice of one key's rows at most, so a hot key's work is spread over its chunks.
+    Only the edge row of each (chunk, key) group can have its neighbour in another
+    chunk: a small table of group edges (one row per chunk and key) supplies it, and
+    only those edge rows are joined. Rows with no neighbour get NULLs;
+    ``_has_<prefix>`` tells a missing row from NULL values.
     """
     prefix = prefix if prefix is not None else f"{direction}_"
-    numbered = number_rows(df, order, keys=[key], name="_k")
-    shift = -1 if direction == "next" else 1
-    other = numbered.select(F.col(key).alias("_nkey"), (F.col("_k") + shift).alias("_nk"),
-                            F.lit(True).alias(f"_has_{prefix}"),
-                            *[F.col(c).alias(prefix + c) for c in cols])
-    joined = numbered.join(other, (numbered[key] == other["_nkey"]) & (numbered["_k"] == other["_nk"]), "left")
-    return joined.drop("_nkey", "_nk").withColumn(f"_has_{prefix}", F.coalesce(F.col(f"_has_{prefix}"), F.lit(False)))
+    has = f"_has_{prefix}"
+    nxt = direction == "next"
+    tagged = chunked(df, order, [key])
+    w = Window.partitionBy("_pid", key).orderBy("_pos")
+    shift = F.lead if nxt else F.lag
+    local = tagged.select(*df.columns, "_pid", "_pos", shift(F.lit(True)).over(w).alias(has),
+                          *[shift(c).over(w).alias(prefix + c) for c in cols])
+    # Edge rows: the first (for "next", the neighbour of the previous chunk's last
+    # row) and last row of every (chunk, key) group.
+    edge_pick = F.min_by if nxt else F.max_by
+    edges = (tagged.groupBy("_pid", key)
+                   .agg(edge_pick(F.struct(*cols), "_pos").alias("_edge")))
+    link = Window.partitionBy(key).orderBy("_pid")
+    neighbour = F.lead if nxt else F.lag
+    links = edges.select(F.col(key).alias("_lkey"), F.col("_pid").alias("_lpid"),
+                         neighbour("_edge").over(link).alias("_other"))
+    inner = local.where(F.col(has).isNotNull())
+    outer = local.where(F.col(has).isNull()).drop(has, *[prefix + c for c in cols])
+    outer = (outer.join(links, (outer[key] == links["_lkey"]) & (outer["_pid"] == links["_lpid"]), "left")
+                  .select(*df.columns, "_pid", "_pos", F.col("_other").isNotNull().alias(has),
+                          *[F.col(f"_other.{c}").alias(prefix + c) for c in cols]))
+    return (inner.withColumn(has, F.lit(True)).unionByName(outer)
+                 .drop("_pid", "_pos"))
 
 
 def floored_running_count(df: DataFrame, key: str, order: list[Column | str], step: str,
