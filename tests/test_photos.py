@@ -156,3 +156,25 @@ def test_upload_folder_round_trip(spark, tmp_path):
     assert got == {"12.png": (12, len(make_png(10, 20))), "13.JPG": (13, len(make_png(30, 5)))}
     planned = {r.path.rsplit("/", 1)[-1]: (r.width, r.height) for r in photos.plan_renditions(listing).collect()}
     assert planned == {"12.png": (10, 20), "13.JPG": (30, 5)}
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_ingest_stores_latest_renderable_upload(spark, request, folder):
+    d = request.getfixturevalue(folder)
+    got = {r.id: tuple(r)[1:] for r in PJ.ingest_tool_photos(spark, d).collect()}
+    df = pd.read_parquet(os.path.join(d, "photos.parquet"))
+    ids = set(pd.read_parquet(os.path.join(d, "tools.parquet")).id.dropna().astype(int))
+    best = {}
+    for path, mtime, content in zip(df.path, df.modificationTime, df.content):
+        name = path.rsplit("/", 1)[-1]
+        ext = name.rsplit(".", 1)[-1].lower() if "." in path else ""
+        stem = name.rsplit(".", 1)[0] if "." in name else name
+        if ext not in ("png", "jpg", "jpeg", "webp") or not (stem.isascii() and stem.isdigit()):
+            continue
+        ok, w, h = png_facts(bytes(content))
+        if not ok or 0 in plan(w, h) or int(stem) not in ids:
+            continue
+        key = (pd.Timestamp(mtime), path)
+        if int(stem) not in best or key > best[int(stem)][0]:
+            best[int(stem)] = (key, (path, *plan(w, h)))
+    assert got == {k: v[1] for k, v in best.items()}
