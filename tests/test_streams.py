@@ -126,3 +126,20 @@ def test_lending_stream_with_state_compaction(spark, sf01, monkeypatch):
     assert state.where("full").select(sinks.BATCH_COL).distinct().count() >= 2
     got = lending_stream.stream_outcomes(spark, f"{out}/o")
     assert_same_rows(spark_rows(got), sql_rows(duckdb_for(sf01), L.LENDING_REQUEST_STREAM_SQL), label="compact")
+
+
+def test_holder_table_compaction_keeps_latest_rows(spark, sf01):
+    ledger = pq.read_table(os.path.join(sf01, "ledger.parquet"))
+    n = ledger.num_rows
+    bounds = [i * n // 6 for i in range(7)]
+    folder = tempfile.mkdtemp(prefix="holders-compact-")
+    _write_chunks(ledger, folder, [ledger.slice(a, b - a) for a, b in zip(bounds, bounds[1:])], "ledger")
+    out = run_dir(spark, "test-holders-compact")
+    stream = ledger_streams.read_ledger_stream(spark, folder, max_files=1)
+    q = (ledger_streams.holder_state(stream).writeStream.outputMode("update")
+         .foreachBatch(sinks.keyed_writer(f"{out}/t", ["tool_id"], compact_every=2))
+         .option("checkpointLocation", f"{out}/c").trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert spark.read.parquet(f"{out}/t").where("_full").select(sinks.BATCH_COL).distinct().count() >= 2
+    got = sinks.read_latest(spark, f"{out}/t", ["tool_id"]).select("tool_id", "holder", "last_ts", "last_id")
+    assert_same_rows(spark_rows(got), sql_rows(duckdb_for(sf01), S.CURRENT_HOLDER_STREAM_SQL), label="compact")

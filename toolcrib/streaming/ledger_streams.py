@@ -38,7 +38,7 @@ def holder_state(ledger_stream: DataFrame) -> DataFrame:
 def run_holder_stream(ledger_stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True):
     """Keep a keyed holder table current; each micro-batch upserts the items it changed."""
     q = (holder_state(ledger_stream).writeStream.outputMode("update")
-         .foreachBatch(sinks.batch_writer(table_path)).option("checkpointLocation", checkpoint))
+         .foreachBatch(sinks.keyed_writer(table_path, ["tool_id"])).option("checkpointLocation", checkpoint))
     q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime="1 minute")
     return q.start()
 
@@ -62,7 +62,7 @@ def hourly_counts(ledger_stream: DataFrame, watermark: str = HOURLY_WATERMARK) -
 def run_hourly_stream(ledger_stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True):
     """Upsert hourly counts per micro-batch; windows stay open for the watermark's span."""
     q = (hourly_counts(ledger_stream).writeStream.outputMode("update")
-         .foreachBatch(sinks.batch_writer(table_path)).option("checkpointLocation", checkpoint))
+         .foreachBatch(sinks.keyed_writer(table_path, ["window_start"])).option("checkpointLocation", checkpoint))
     q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime="1 minute")
     return q.start()
 

@@ -24,13 +24,6 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
        .partitionBy(BATCH_COL).parquet(path))
 
 
-def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function appending each batch idempotently to ``path``."""
-    def write(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, path, batch_id)
-    return write
-
-
 def committed(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
     """All rows written to ``path`` (optionally only by batches before ``before``)."""
     try:
@@ -40,9 +33,41 @@ def committed(spark: SparkSession, path: str, before: int | None = None) -> Data
     return df if before is None else df.where(F.col(BATCH_COL) < before)
 
 
-def read_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Per key, the row written by the newest batch (an upsert table view)."""
+def keyed_writer(path: str, keys: list[str], compact_every: int = 20) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` upsert into a keyed table of per-batch partitions.
+
+    Each batch writes the rows of the keys it changed; every ``compact_every``
+    batches it writes a full snapshot instead (previous latest rows plus this batch),
+    marked ``_full``, so readers never scan more than a bounded run of batches.
+    """
+    def write(df: DataFrame, batch_id: int) -> None:
+        rows, full = df, False
+        if batch_id > 0 and batch_id % compact_every == 0:
+            spark = df.sparkSession
+            if committed(spark, path) is not None:
+                before = read_latest(spark, path, keys, before=batch_id)
+                cond = None
+                for k in keys:
+                    c = before[k].eqNullSafe(df[k])
+                    cond = c if cond is None else cond & c
+                rows, full = before.join(df, cond, "left_anti").unionByName(df), True
+        write_batch(rows.withColumn("_full", F.lit(full)), path, batch_id)
+    return write
+
+
+def read_latest(spark: SparkSession, path: str, keys: list[str], before: int | None = None) -> DataFrame:
+    """Per key, the row written by the newest batch (an upsert table view).
+
+    Reads from the newest full snapshot on, when the table has one.
+    """
     df = spark.read.parquet(path)
+    if before is not None:
+        df = df.where(F.col(BATCH_COL) < before)
+    if "_full" in df.columns:
+        last_full = df.where(F.col("_full")).agg(F.max(BATCH_COL)).first()[0]
+        if last_full is not None:
+            df = df.where(F.col(BATCH_COL) >= last_full)
+        df = df.drop("_full")
     w = Window.partitionBy(*keys).orderBy(F.col(BATCH_COL).desc())
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", BATCH_COL)
 
