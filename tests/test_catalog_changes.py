@@ -67,3 +67,22 @@ def test_first_write_of_a_name_wins_and_rerun_adds_nothing(spark):
     roster = changes.with_added_users(users, added, 1)
     assert sorted(map(tuple, roster.collect())) == [(1, "Bo", "1234"), (2, "Ana", ""), (3, "ana", "")]
     assert changes.users_to_add(roster, new).count() == 0
+
+
+def test_merge_by_key_upserts_moves_and_reruns(spark, tmp_path):
+    import datetime as dt
+    from toolcrib.schemas import LEDGER
+    d1, d2 = dt.datetime(2026, 1, 1, 10, tzinfo=dt.timezone.utc), dt.datetime(2026, 1, 2, 10, tzinfo=dt.timezone.utc)
+    base = spark.createDataFrame([(1, 5, "ana", "check_out", d1), (2, 5, "ana", "check_in", d1),
+                                  (3, 6, "bo", "check_out", d2), (4, None, None, None, None)], LEDGER)
+    table = str(tmp_path / "ledger_by_day")
+    changes.write_partitioned(base.withColumn("day", F.to_date("ts")), table, "day", "id")
+    inc = spark.createDataFrame([(1, 5, "ana", "check_out", d1),        # unchanged copy
+                                 (2, 5, "cy", "check_in", d2),         # changed and moved to another day
+                                 (5, 7, "dee", "check_out", d2)], LEDGER).withColumn("day", F.to_date("ts"))
+    assert changes.merge_by_key(spark, table, inc, "id", "day", str(tmp_path / "stage1")) is True
+    got = sorted((r.id, r.user_name, str(r.day)) for r in spark.read.parquet(table).collect())
+    assert got == [(1, "ana", "2026-01-01"), (2, "cy", "2026-01-02"), (3, "bo", "2026-01-02"),
+                   (4, None, "None"), (5, "dee", "2026-01-02")]
+    assert changes.merge_by_key(spark, table, inc, "id", "day", str(tmp_path / "stage2")) is False
+    assert spark.read.parquet(table).count() == 5
