@@ -117,8 +117,8 @@ def custody_as_of(ledger: DataFrame, at: dt.datetime) -> DataFrame:
 def custody_intervals(ledger: DataFrame) -> DataFrame:
     """One custody period per check-out, closed by the item's next dated row (any action).
 
-    The next row is found with a skew-safe neighbour join rather than a window, so
-    an item with a third of the ledger still spreads over every task.
+    The next row is found with the chunked neighbour lookup rather than one window
+    per item, so an item with a third of the ledger still spreads over every task.
     """
     dated = (ledger.where(F.col("tool_id").isNotNull() & F.col("ts").isNotNull())
                    .select("id", "tool_id", "user_name", "action", "ts"))

@@ -123,10 +123,12 @@ def legacy_ledger(lines: DataFrame, tools: DataFrame) -> tuple[DataFrame, DataFr
     """
     rows = data_lines(lines, LEDGER_FILES)
     k = F.col("kind")
+    # Field positions: logs.csv is (ts, user, category, item, action, qty); both
+    # transaction layouts are (ts, tool_id, tool_name, user, action[, qty, ...]).
     item = F.when(k == "logs", field(3)).otherwise(field(2))
-    user = F.when(k == "logs", field(1)).when(k == "transactions", field(3)).otherwise(field(3))
-    action = F.when(k == "logs", field(4)).otherwise(field(4))
-    qty = F.when(k == "transactions", field(5)).when(k == "logs", field(5)).otherwise(F.lit("1"))
+    user = F.when(k == "logs", field(1)).otherwise(field(3))
+    action = field(4)
+    qty = F.when(k == "data_transactions", F.lit("1")).otherwise(field(5))
     parsed = rows.select("source", "line_no", item.alias("item"), user.alias("user_name"),
                          action.alias("action"), parse_ts(field(0)).alias("ts"),
                          F.coalesce(qty.try_cast("decimal(38,10)") == 1, F.lit(False)).alias("_qty_ok"))
