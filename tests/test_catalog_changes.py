@@ -86,3 +86,19 @@ def test_merge_by_key_upserts_moves_and_reruns(spark, tmp_path):
                    (4, None, "None"), (5, "dee", "2026-01-02")]
     assert changes.merge_by_key(spark, table, inc, "id", "day", str(tmp_path / "stage2")) is False
     assert spark.read.parquet(table).count() == 5
+
+
+def test_merge_reading_only_the_increments_days(spark, tmp_path):
+    import datetime as dt
+    from toolcrib.schemas import LEDGER
+    days = [dt.datetime(2026, 1, d, 9, tzinfo=dt.timezone.utc) for d in (1, 2, 3)]
+    base = spark.createDataFrame([(i, 1, "ana", "check_out", days[i % 3]) for i in range(1, 10)]
+                                 + [(10, 1, "ana", "check_in", None)], LEDGER)
+    table = str(tmp_path / "t")
+    changes.write_partitioned(base.withColumn("day", F.to_date("ts")), table, "day", "id")
+    inc = spark.createDataFrame([(3, 1, "bo", "check_out", days[0]), (11, 2, "cy", "check_in", days[0]),
+                                 (12, 2, "cy", "check_in", None)], LEDGER).withColumn("day", F.to_date("ts"))
+    assert changes.merge_by_key(spark, table, inc, "id", "day", str(tmp_path / "s"), keys_may_move=False)
+    got = {r.id: r.user_name for r in spark.read.parquet(table).collect()}
+    assert len(got) == 12 and got[3] == "bo" and got[11] == "cy" and got[12] == "cy" and got[4] == "ana"
+    assert not changes.merge_by_key(spark, table, inc, "id", "day", str(tmp_path / "s2"), keys_may_move=False)

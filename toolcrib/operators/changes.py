@@ -278,7 +278,7 @@ def cascade_delete(child: DataFrame, deleted_ids: DataFrame, fk: str) -> tuple[D
 # ---------------------------------------------------------------- keyed merge
 
 def merge_by_key(spark: SparkSession, table_path: str, increment: DataFrame, key: str,
-                 partition_col: str, staging_path: str) -> bool:
+                 partition_col: str, staging_path: str, keys_may_move: bool = True) -> bool:
     """Upsert ``increment`` into a parquet table partitioned by ``partition_col``.
 
     Only partitions that hold an incoming key or receive a row are rewritten, with
@@ -287,9 +287,23 @@ def merge_by_key(spark: SparkSession, table_path: str, increment: DataFrame, key
     when every incoming row is already present exactly, so a rerun is a no-op.
     Writes are range-partitioned on (partition, key) so each partition gets a few
     well-filled files rather than one file per task.
+
+    With ``keys_may_move`` (the default) an incoming row may land in another
+    partition than its stored version, so existing keys are looked up across the
+    whole table (key column only). When a key never changes partition (an
+    append-only ledger keeps each row's time), pass False: only the increment's
+    partitions are read, and Spark prunes the others at run time.
     """
     current = spark.read.parquet(table_path)
     inc = increment.dropDuplicates([key]).select(*current.columns)
+    if not keys_may_move:
+        # The increment's partition values (its days) are few: read them as scalars
+        # so the table scan is pruned to those partitions when the plan is made.
+        values = [r[0] for r in inc.select(partition_col).distinct().collect()]
+        keep = F.col(partition_col).isin([v for v in values if v is not None])
+        if any(v is None for v in values):
+            keep = keep | F.col(partition_col).isNull()
+        current = current.where(keep)
     hit = current.join(inc.select(key), key, "left_semi")
     same = reduce(lambda a, b: a & b, [inc[c].eqNullSafe(hit[c]) for c in current.columns])
     changed = inc.join(hit, same, "left_anti")
