@@ -92,14 +92,24 @@ def edit_items(tools: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFrame
                   .withColumnRenamed("name", "_held"))
     e = e.join(names, e.new_name == names._held, "left")
     held_by_other = F.col("_lo").isNotNull() & ((F.col("_lo") != F.col("tool_id")) | (F.col("_hi") != F.col("tool_id")))
-    earlier = Window.partitionBy("new_name").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    known_id = F.when(F.col("_known"), F.col("tool_id"))
-    e = (e.withColumn("_plo", F.min(known_id).over(earlier)).withColumn("_phi", F.max(known_id).over(earlier)))
-    claimed = F.col("_plo").isNotNull() & ((F.col("_plo") != F.col("tool_id")) | (F.col("_phi") != F.col("tool_id")))
+    # Claimed by an earlier edit of another known item: per name, the earliest claim
+    # and the earliest claim by a different item. Plain aggregates, combined map-side,
+    # so one name shared by a third of the edits (a blank name, say) splits fine.
+    claims = (e.where(F.col("_known")).groupBy("new_name", "tool_id").agg(F.min("seq").alias("_first")))
+    best = claims.groupBy("new_name").agg(F.min_by("tool_id", F.struct("_first", "tool_id")).alias("_t1"),
+                                          F.min("_first").alias("_s1"))
+    second = (claims.join(best, "new_name").where(F.col("tool_id") != F.col("_t1"))
+                    .groupBy("new_name").agg(F.min("_first").alias("_s2")))
+    firsts = best.join(second, "new_name", "left").withColumnRenamed("new_name", "_cname")
+    e = e.join(firsts, e.new_name == firsts._cname, "left")
+    other_first = F.when(F.col("tool_id") == F.col("_t1"), F.col("_s2")).otherwise(F.col("_s1"))
+    claimed = other_first < F.col("seq")
     e = e.withColumn("_clash", F.coalesce(held_by_other, F.lit(False)) | F.coalesce(claimed, F.lit(False)))
-    last_ok = F.max(F.when(F.col("_known") & ~F.col("_clash"), F.col("seq"))).over(Window.partitionBy("tool_id"))
+    last_ok = (e.where(F.col("_known") & ~F.col("_clash")).groupBy("tool_id")
+                .agg(F.max("seq").alias("_last_ok")).withColumnRenamed("tool_id", "_lt"))
+    e = e.join(last_ok, e.tool_id == last_ok._lt, "left")
     outcome = (F.when(~F.col("_known"), "unknown_item").when(F.col("_clash"), "name_clash")
-                .when(F.col("seq") == last_ok, "applied").otherwise("superseded"))
+                .when(F.col("seq") == F.col("_last_ok"), "applied").otherwise("superseded"))
     result = e.select("seq", "tool_id", outcome.alias("outcome"), "new_name", "category", "quantity")
 
     applied = result.where(F.col("outcome") == "applied").select(
