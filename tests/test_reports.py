@@ -33,6 +33,8 @@ CASES = {
     "tools_held_by_user": (R.tools_held_by_user, R.TOOLS_HELD_BY_USER_SQL, ["user_name", "id", "name", "category"]),
     "held_counts_per_user": (R.held_counts_per_user, R.HELD_COUNTS_PER_USER_SQL, ["user_name", "items"]),
     "custody_as_of": (R.custody_as_of, R.CUSTODY_AS_OF_SQL, ["tool_id", "holder", "last_ts"]),
+    "holder_history": (R.holder_history, R.HOLDER_HISTORY_SQL,
+                       ["holder", "tool_id", "name", "out_id", "start_ts", "end_ts", "closed_by", "hours"]),
     "holderless_units": (R.holderless_units, R.HOLDERLESS_UNITS_SQL,
                          ["id", "name", "current_out", "last_action", "last_ts"]),
     "custody_intervals": (R.custody_intervals, R.CUSTODY_INTERVALS_SQL,

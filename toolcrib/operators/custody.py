@@ -129,6 +129,21 @@ def custody_intervals(ledger: DataFrame) -> DataFrame:
                           F.col("next_action").alias("closed_by")))
 
 
+def holder_history(tools: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Every custody period with its borrower, item name and length in hours.
+
+    (holder, tool_id, name, out_id, start_ts, end_ts, closed_by, hours); ``name`` is
+    NULL for items no longer in the catalog and ``hours`` is NULL while the period
+    is still open.
+    """
+    iv = custody_intervals(ledger)
+    names = tools.select(F.col("id").alias("_tid"), "name")
+    micros = F.unix_micros("end_ts") - F.unix_micros("start_ts")
+    return (iv.join(names, iv.tool_id == names._tid, "left")
+              .select("holder", "tool_id", "name", "out_id", "start_ts", "end_ts", "closed_by",
+                      (micros.cast("double") / F.lit(3_600_000_000.0)).alias("hours")))
+
+
 def loans(ledger: DataFrame) -> DataFrame:
     """Closed loans: a check-out whose next row is a check-in, with its length in hours."""
     iv = custody_intervals(ledger).where(F.col("closed_by") == CHECK_IN)

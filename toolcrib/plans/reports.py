@@ -254,6 +254,17 @@ SELECT id AS out_id, tool_id, user_name AS holder, ts AS start_ts, end_ts, close
   WINDOW w AS (PARTITION BY tool_id ORDER BY ts, id)) WHERE action = 'check_out'"""
 CUSTODY_INTERVALS_SQL = _INTERVALS_SQL
 
+def holder_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every custody period per borrower, with item name and length."""
+    t = Tables(spark, base_dir)
+    return custody.holder_history(t("tools", ["id", "name"]), t("ledger", LEDGER_COLS))
+
+
+HOLDER_HISTORY_SQL = f"""
+SELECT i.holder, i.tool_id, t.name, i.out_id, i.start_ts, i.end_ts, i.closed_by,
+       (epoch_us(i.end_ts) - epoch_us(i.start_ts)) / 3600000000.0 AS hours
+FROM ({_INTERVALS_SQL}) i LEFT JOIN tools t ON t.id = i.tool_id"""
+
 _LOANS_SQL = f"""
 SELECT t.category, (epoch_us(i.end_ts) - epoch_us(i.start_ts)) / 3600000000.0 AS hours
 FROM ({_INTERVALS_SQL}) i JOIN tools t ON t.id = i.tool_id WHERE i.closed_by = 'check_in'"""
