@@ -14,7 +14,8 @@ READ_ONLY = [R.tools_in_category, R.available_quantity, R.tool_status_view, R.se
              R.tools_held_by_user, R.held_counts_per_user, R.custody_as_of, R.recent_activity_feed,
              R.recent_notes_per_log, R.top_borrowers, R.busiest_tools, R.daily_lending_counts,
              R.user_activity_summary, R.idle_tools, R.approx_distinct_borrowers, R.unrostered_borrowers,
-             R.holderless_units, R.supply_reorder_by_location]
+             R.holderless_units, R.supply_reorder_by_location, R.holder_history, R.custody_intervals,
+             R.non_holder_checkins, R.loan_duration_by_category]
 
 
 def plan_text(df) -> str:
