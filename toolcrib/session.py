@@ -8,6 +8,8 @@ absent (a laptop or a test) do we create a private folder and set it.
 from __future__ import annotations
 
 import os
+import re
+import shutil
 import tempfile
 import uuid
 
@@ -46,12 +48,19 @@ def build_session(master: str | None = None, app_name: str = "toolcrib",
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, creating a private one only if none is set."""
+    """Return the shared checkpoint folder.
+
+    With a ``local`` master and no folder set, a private one is created. On a cluster
+    a machine-local folder would lose files that other machines need, so there the
+    setting must be given.
+    """
     current = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if current:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(current)
         return current.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all machines of the cluster share")
     folder = tempfile.mkdtemp(prefix="toolcrib-ckpt-")
     spark.conf.set(CHECKPOINT_CONF, folder)
     spark.sparkContext.setCheckpointDir(folder)
@@ -59,12 +68,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
-    base = ensure_checkpoint_dir(spark)
-    path = f"{base}/toolcrib-runs/{job}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """A path of its own for one run of ``job`` under the shared checkpoint folder.
+
+    The folder may be any URI that Spark can write to; Spark creates it on first write.
+    """
+    return f"{ensure_checkpoint_dir(spark)}/toolcrib-runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
 _SHIPPED: set[str] = set()
@@ -73,22 +81,15 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make ``toolcrib`` importable in Python workers (once per application).
 
-    Operators that run pandas code in tasks pickle functions by reference to this
-    package, so executors must be able to import it. On a cluster the package is
-    normally passed with ``--py-files``; if workers cannot import it yet, this zips
-    the installed package into the shared work folder and adds it with
-    ``addPyFile``.
+    Operators that run Python in tasks pickle functions by reference to this package,
+    so executors must be able to import it. The installed package is zipped into a
+    temporary folder of the driver, from which ``addPyFile`` sends it to the executors.
     """
     sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
-    import shutil
-    import toolcrib
-
-    pkg_dir = os.path.dirname(os.path.abspath(toolcrib.__file__))
-    target = run_dir(spark, "pyfiles")
-    archive = shutil.make_archive(f"{target}/toolcrib", "zip", root_dir=os.path.dirname(pkg_dir),
-                                  base_dir=os.path.basename(pkg_dir))
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="toolcrib-py-"), "toolcrib"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir=os.path.basename(pkg_dir))
     sc.addPyFile(archive)
-    _SHIPPED.add(app)
+    _SHIPPED.add(sc.applicationId)
