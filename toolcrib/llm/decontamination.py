@@ -17,7 +17,6 @@ Columns of the input with the name of an added one are replaced.
 
 from __future__ import annotations
 
-import hashlib
 from collections import defaultdict
 from collections.abc import Iterator
 
