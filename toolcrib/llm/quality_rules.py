@@ -72,14 +72,16 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         repeated, F.struct(F.lit(-3).alias("last"), F.lit(0).alias("words")),
         lambda seen, at: F.struct(at.alias("last"), (seen["words"] + F.least(F.lit(3), at - seen["last"])).alias("words")),
         lambda seen: seen["words"])
-    return parts.select(
-        *kept, F.size("_q_words").cast("long").alias("n_words"),
+    measures = F.struct(
+        F.size("_q_words").cast("long").alias("n_words"),
         F.length(F.regexp_replace(body, _WHITE_RUN, "")).cast("long").alias("word_chars"),
         _count(body, SYMBOLS).cast("long").alias("n_symbols"),
         _count(body, "\\p{Lu}").cast("long").alias("n_capitals"),
         F.size("_q_lines").cast("long").alias("n_lines"),
         (F.size("_q_lines") - F.size(F.array_distinct("_q_lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"))
+    # Spark moves a filter on a plain column below it, and would then measure once for each mention.
+    return parts.select(*kept, F.inline(F.array(measures)))
 
 
 def rule_ledger(docs: DataFrame, text: str = "text") -> DataFrame:
