@@ -137,12 +137,15 @@ def slot_text(page: str, classes: list[list[int]]) -> str:
     marked = [bool(re.search(r"/(?:article|main)\.", path)) for path, _, _, _ in parts]
     only_marked = any(m and text.strip() and not aside for m, (_, text, _, aside) in zip(marked, parts))
     blocks: list[list[str]] = [[]]
+    own = [False]  # whether a block has text of the page's own; a sentence may well start like all others
     for (_, text, starts, aside), token, main in zip(parts, tokens, marked, strict=True):
         if starts:
             blocks.append([])
-        if text and not aside and (main or not only_marked) and token not in template:
+            own.append(False)
+        if text and not aside and (main or not only_marked):
             blocks[-1].append(text)
-    lines = (" ".join(html.unescape("".join(block)).split()) for block in blocks)
+            own[-1] |= bool(text.strip()) and token not in template
+    lines = (" ".join(html.unescape("".join(block)).split()) for block, kept in zip(blocks, own) if kept)
     return "\n".join(line for line in lines if line)
 
 
