@@ -136,6 +136,10 @@ def links_within(sets: list[np.ndarray], sides: list[int], percent: int) -> Iter
     side = np.array([sides[i] for i in order])
     across = len(set(sides)) > 1
     tree, root = CountTree(points), np.arange(len(order))
+    # N-grams as small numbers, all sets one after another: one look-up then compares a set with many.
+    numbers = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True)[1]
+    ends = np.cumsum(sizes)
+    present = np.zeros(numbers.max() + 1, np.int64)
     for i in range(1, len(order)):
         # similarity p needs an overlap of p / (1 + p) of both sizes; the other size is p of this one at least
         least = percent * sizes[i] / 100
@@ -143,16 +147,21 @@ def links_within(sets: list[np.ndarray], sides: list[int], percent: int) -> Iter
         found = found[(found < i) & (sizes[found] >= least - 1e-6)]
         if across:
             found = found[side[found] != side[i]]
+        found = found[root[found] != root[i]]
         bound = np.minimum(points[found], points[i]).sum(axis=1)
         found = found[bound * (100 + percent) >= percent * (sizes[found] + sizes[i])]
-        for j in found[::-1]:
-            if root[i] == root[j]:
-                continue
-            a, b = sets[order[i]], sets[order[j]]
-            shared = np.count_nonzero(a[np.minimum(np.searchsorted(a, b), len(a) - 1)] == b)
-            if 100 * shared >= percent * (len(a) + len(b) - shared):
-                root[root == root[j]] = root[i]
-                yield order[i], order[j]
+        if not len(found):
+            continue
+        own = numbers[ends[i] - sizes[i]:ends[i]]
+        present[own] = 1
+        begins = np.cumsum(sizes[found]) - sizes[found]
+        places = np.repeat(ends[found] - sizes[found] - begins, sizes[found]) + np.arange(sizes[found].sum())
+        shared = np.add.reduceat(present[numbers[places]], begins)
+        present[own] = 0
+        linked = found[100 * shared >= percent * (sizes[found] + sizes[i] - shared)]
+        for j in linked[np.unique(root[linked], return_index=True)[1]]:
+            root[root == root[j]] = root[i]
+            yield order[i], order[j]
 
 
 def _links(tiles: DataFrame, n: int, percent: int) -> DataFrame:
