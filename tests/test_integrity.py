@@ -35,3 +35,11 @@ def test_planted_faults_are_found(spark):
     got = {(r.column_name, r.value, r.rows) for r in integrity.key_violations(cats, SPECS["categories"]).collect()}
     # Two NULL names are allowed in a unique column; the NULL primary key is not.
     assert got == {("id", "a", 2), ("id", None, 1)}
+
+
+def test_audit_of_clean_tables_has_no_rows(spark, tmp_path):
+    from toolcrib.schemas import TABLE_SCHEMAS
+
+    for name in {*IJ.RULE_TABLES, *IJ.KEY_TABLES}:
+        spark.createDataFrame([], TABLE_SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert IJ.integrity_audit(spark, str(tmp_path)).count() == 0

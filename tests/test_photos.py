@@ -178,3 +178,8 @@ def test_ingest_stores_latest_renderable_upload(spark, request, folder):
         if int(stem) not in best or key > best[int(stem)][0]:
             best[int(stem)] = (key, (path, *plan(w, h)))
     assert got == {k: v[1] for k, v in best.items()}
+
+
+def test_functions_in_a_second_session(spark, sf01):
+    photo_jobs_rows = PJ.plan_photo_renditions(spark, sf01).count()
+    assert PJ.plan_photo_renditions(spark.newSession(), sf01).count() == photo_jobs_rows

@@ -3,7 +3,7 @@
 No Python image library is needed: a small Java UDF over ``javax.imageio`` decodes,
 orients, resizes and encodes inside the executors' JVMs, so photo bytes never cross
 into Python. The Java sources ship with the package; ``register_photo_functions``
-compiles them once per application into the shared work folder, adds the jar with
+compiles them once per application in a temporary folder, adds the jar with
 ``ADD JAR`` (which also ships it to executors) and registers:
 
 * ``photo_info(bytes) -> struct<ok, width, height>`` (size after EXIF orientation)
@@ -18,6 +18,7 @@ from __future__ import annotations
 import glob
 import os
 import subprocess
+import tempfile
 import zipfile
 
 import pyspark
@@ -25,8 +26,6 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from toolcrib.session import run_dir
-
 JAR_CONF = "toolcrib.photoCodecJar"
 SOURCES = os.path.join(os.path.dirname(os.path.abspath(__file__)), "jvm")
 
@@ -35,7 +34,7 @@ INFO_TYPE = T.StructType([T.StructField("ok", T.BooleanType()), T.StructField("w
 RENDER_TYPE = T.StructType([T.StructField("ok", T.BooleanType()), T.StructField("full", T.BinaryType()),
                             T.StructField("thumb", T.BinaryType())])
 
-_REGISTERED: set[str] = set()
+_JARS: dict[str, str] = {}
 
 
 def build_jar(target_dir: str) -> str:
@@ -56,15 +55,19 @@ def build_jar(target_dir: str) -> str:
 
 
 def register_photo_functions(spark: SparkSession) -> None:
-    """Make ``photo_info`` and ``photo_render`` callable in this session (idempotent)."""
-    app = spark.sparkContext.applicationId
-    if app in _REGISTERED:
+    """Make ``photo_info`` and ``photo_render`` callable in this session (idempotent).
+
+    The jar is built once per application in a temporary folder of the driver; ``ADD JAR``
+    sends it to the executors. Functions belong to a session, so each session gets its own.
+    """
+    if spark.catalog.functionExists("photo_info"):
         return
-    jar = spark.conf.get(JAR_CONF, None) or build_jar(run_dir(spark, "photo-codec"))
-    spark.sql(f"ADD JAR {jar}")
+    app = spark.sparkContext.applicationId
+    if app not in _JARS:
+        _JARS[app] = spark.conf.get(JAR_CONF, None) or build_jar(tempfile.mkdtemp(prefix="toolcrib-codec-"))
+    spark.sql(f"ADD JAR {_JARS[app]}")
     spark.udf.registerJavaFunction("photo_info", "toolcrib.photos.PhotoInfo", INFO_TYPE)
     spark.udf.registerJavaFunction("photo_render", "toolcrib.photos.PhotoRender", RENDER_TYPE)
-    _REGISTERED.add(app)
 
 
 def photo_info(content: Column) -> Column:

@@ -77,11 +77,12 @@ def run_integrity_audit(spark: SparkSession, base_dir: str, out_dir: str) -> str
                      .select(F.lit(check).alias("check"), F.lit(child).alias("table_name"),
                              F.col(SPECS[child].primary_key).cast("string").alias("row_key"))
                      for check, child, fk, parent, pk in ORPHAN_CHECKS]
-    write_snapshot(rules.unionByName(_union(orphan_frames)), f"{out_dir}/offending_rows",
-                   partition_by=["table_name", "check"])
-    write_snapshot(_key_rows(t), f"{out_dir}/offending_keys", partition_by=["table_name", "column_name"])
-    offending = spark.read.parquet(f"{out_dir}/offending_rows")
-    keys = spark.read.parquet(f"{out_dir}/offending_keys")
+    # Clean tables leave no files to read a schema from, so it is given.
+    rows, keys = rules.unionByName(_union(orphan_frames)), _key_rows(t)
+    write_snapshot(rows, f"{out_dir}/offending_rows", partition_by=["table_name", "check"])
+    write_snapshot(keys, f"{out_dir}/offending_keys", partition_by=["table_name", "column_name"])
+    offending = spark.read.schema(rows.schema).parquet(f"{out_dir}/offending_rows")
+    keys = spark.read.schema(keys.schema).parquet(f"{out_dir}/offending_keys")
     is_orphan = F.col("check").startswith("orphan_")
     summary = integrity.audit_summary(offending.where(~is_orphan), keys, offending.where(is_orphan))
     write_snapshot(summary.coalesce(1), f"{out_dir}/summary")
