@@ -1,5 +1,6 @@
 """Sharding, near duplicates, page extraction and personal data on small made-up tables."""
 
+import hashlib
 import random
 
 import pytest
@@ -75,6 +76,17 @@ def test_personal_data(spark):
     assert out[2].spans == out[3].spans == []
 
 
+def test_personal_data_digests(spark, odd):
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{odd}/documents.parquet").collect() if r.doc_id is not None}
+    rows = [r for r in pii.document_personal_data(spark, odd).collect() if r.doc_id is not None]
+    assert len(rows) >= len(texts) and sum(r.n_email + r.n_ip + r.n_card + r.n_phone for r in rows) > 0
+    for row in rows:
+        base = sorted(pii.pattern_spans(texts[row.doc_id]))
+        listed = [f"{pii.KINDS[k]}:{a}:{b}" for k, a, b in base]
+        assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
+        assert set(listed) <= set(row.spans.split(",")) and row.n_ip == sum(k == 1 for k, _, _ in base)
+
+
 def test_shape_model_on_held_out_lines():
     # Made-up numbers, none of them in the training table.
     rng, right = random.Random(1), 0
