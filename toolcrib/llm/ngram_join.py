@@ -215,15 +215,15 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80, key: s
     # Large neighbourhoods are cut into blocks; a tile holds a block, or two of them.
     blocks = areas.groupBy("area").agg((F.floor(F.sum("n_ngrams") / BLOCK_NGRAMS) + 1).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("point"), F.col("blocks")).cast("int")
-    placed = areas.join(blocks, "area").withColumn("block", block).withColumn(
-        "partner", F.explode(F.expr("sequence(0, blocks - 1)")))
-    placed = placed.select("point", "doc", "place", "area", F.least("block", "partner").alias("low"),
-                           F.greatest("block", "partner").alias("high"), "block")
-    texts = docs.select(F.col(key).cast("long").alias("_doc"), F.xxhash64(text).alias("_place"), F.col(text).alias("text"))
-    sample = areas.select("point", "doc", "place")
-    texts = (sample.join(texts, (F.col("place") == F.col("_place")) & F.col("doc").eqNullSafe(F.col("_doc")))
-             .select("point", "text").dropDuplicates(["point"]))
-    tiles = placed.join(texts, "point").withColumn("side", F.when(F.col("low") == F.col("high"), 0).otherwise(F.col("block")))
+    samples = areas.join(blocks, "area").select("point", "area", "blocks", block.alias("block"),
+                                                F.coalesce("doc", F.lit(0)).alias("doc"), "place")
+    # Repeated rows are combined before the shuffle; from there each text moves once more, to its tiles.
+    texts = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(0)).alias("doc"), F.xxhash64(text).alias("place"),
+                        F.col(text).alias("text")).dropDuplicates(["doc", "place"])
+    placed = samples.join(texts, ["doc", "place"]).withColumn("partner", F.explode(F.expr("sequence(0, blocks - 1)")))
+    tiles = placed.select("area", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"),
+                          F.when(F.col("block") == F.col("partner"), 0).otherwise(F.col("block")).alias("side"),
+                          "point", "text")
     linked = connected_components(_links(tiles, n, percent))
     groups = (points.join(linked.withColumnRenamed("node", "point"), "point", "left")
               .select("point", "doc", F.coalesce("component", "point").alias("group")))
