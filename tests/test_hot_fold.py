@@ -26,11 +26,11 @@ def many_chunks(spark, request):
         spark.conf.set(k, v)
 
 
-def _case(spark, seed):
+def _case(spark, seed, quantity=3, stored=5):
     rng = random.Random(seed)
     t0 = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
     # Item 1 is hot; its counter starts drifted above its stock.
-    tools = [(1, "hot", "Ladders", 3, 5, None, None), (2, "b", "Ladders", 1, 0, None, None),
+    tools = [(1, "hot", "Ladders", quantity, stored, None, None), (2, "b", "Ladders", 1, 0, None, None),
              (3, "c", "Ladders", 0, 0, None, None), (4, "d", "Ladders", None, None, None, None),
              (5, "e", "Ladders", 2, -1, None, None)]
     users = ["ana", "bo", "cy", "dee", None, "Guest"]
@@ -87,6 +87,14 @@ def test_chunked_fold_equals_sequential(many_chunks, guarded, seed):
     assert_same_rows(got, _sequential(t_rows, l_rows, r_rows, guarded), label="fold")
 
 
+@pytest.mark.parametrize("guarded", [True, False])
+@pytest.mark.parametrize("stored", [-3, 395])
+def test_hot_item_with_many_units_is_split_too(many_chunks, guarded, stored):
+    tools, ledger, requests, t_rows, l_rows, r_rows = _case(many_chunks, 3, 400, stored)
+    got = spark_rows(lending.apply_requests(tools, ledger, requests, guarded=guarded))
+    assert_same_rows(got, _sequential(t_rows, l_rows, r_rows, guarded), label="fold")
+
+
 @pytest.mark.parametrize("guarded", [True, False])
 def test_real_batch_split_into_chunks_matches_sql(many_chunks, sf01, guarded):
     job = L.apply_lending_batch if guarded else L.apply_requests_unguarded

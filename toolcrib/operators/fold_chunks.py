@@ -4,14 +4,12 @@ The fold is sequential: whether a click is accepted depends on the state (units
 out, holder) left by the clicks before it. To split a hot item across tasks we
 range-partition its clicks into chunks and, per chunk, run the clicks from every
 state the chunk could start in at once, merging runs as soon as they reach the
-same state (they then agree for the rest of the chunk). Units out can start at any
-value in [0, max(quantity, stored count)]; the start holder is kept symbolic and a
-run only splits when a check-in compares it with a user name. The per-chunk
-result, a small table "start state -> end state", is composed chunk after chunk
-per item to find each chunk's true start, and then every chunk is folded in
-parallel from that start. Runs merge quickly in practice because the counter keeps
-hitting its floor (0) and cap (quantity); items whose counter range is larger than
-``MAX_SPAN`` take the exact single-task path instead.
+same state (they then agree for the rest of the chunk). The start holder is kept symbolic: a
+run only splits when a check-in compares it with a user name. Start values of the counter
+are ranges that move together and only split at 0 and at the quantity, so an item with
+thousands of units costs no more than one with a few. The per-chunk result, a small table
+"start states -> end state", is composed chunk after chunk per item to find each chunk's
+true start, and then every chunk is folded in parallel from that start.
 """
 
 from __future__ import annotations
@@ -23,10 +21,6 @@ from pyspark.sql import types as T
 
 from toolcrib.operators.custody import CHECK_IN, CHECK_OUT
 
-#: Largest counter range (values from min(0, stored) to max(quantity, stored)) split
-#: across chunks.
-MAX_SPAN = 64
-
 #: Start-holder class meaning "not one of the users this chunk split on".
 ANY = "\u0000any"
 
@@ -34,8 +28,9 @@ SUMMARY = T.StructType([
     T.StructField("tool_id", T.LongType()), T.StructField("_pid", T.LongType()),
     T.StructField("_q", T.IntegerType()), T.StructField("_out0", T.IntegerType()),
     T.StructField("_holder0", T.StringType()),
-    T.StructField("start_out", T.IntegerType()), T.StructField("start_cls", T.StringType()),
-    T.StructField("end_out", T.IntegerType()), T.StructField("end_holder", T.StringType()),
+    T.StructField("start_low", T.IntegerType()), T.StructField("start_high", T.IntegerType()),
+    T.StructField("start_cls", T.StringType()),
+    T.StructField("end_moves", T.BooleanType()), T.StructField("end_out", T.IntegerType()), T.StructField("end_holder", T.StringType()),
     T.StructField("end_sym", T.BooleanType())])
 
 STARTS = T.StructType([
@@ -49,39 +44,55 @@ STARTS = T.StructType([
 SYM = "\u0000start-holder"
 
 
-def _step_runs(live: dict, excluded: dict, action, user, admin, q: int, guarded: bool) -> dict:
-    """Advance every live run by one click. ``live`` maps state -> list of start keys."""
+def _split(state: tuple, starts: list, bound: int) -> tuple[list, list]:
+    """The start ranges of a run whose counter is below ``bound`` now, and the others."""
+    moves, value, _ = state
+    if not moves:
+        return (starts, []) if value < bound else ([], starts)
+    edge = bound - value
+    return ([(low, min(high, edge - 1), cls) for low, high, cls in starts if low < edge],
+            [(max(low, edge), high, cls) for low, high, cls in starts if high >= edge])
+
+
+def _step_runs(live: dict, diverted: set, action, user, admin, q: int, guarded: bool) -> dict:
+    """Advance every live run by one click.
+
+    ``live`` maps a state ``(moves, value, holder)`` to its start ranges ``(low, high, class)``.
+    The counter is ``start + value`` where it moves with the start, else ``value``.
+    ``diverted`` holds the users that already have runs of their own as start holder. Runs
+    that still have the unknown holder never changed their counter, so all of them that
+    have units out diverted the same users.
+    """
     new: dict = {}
 
-    def put(state, keys):
-        new.setdefault(state, []).extend(keys)
+    def put(moves, value, holder, starts):
+        for low, high, cls in starts:
+            state = (True, value, holder) if moves and low < high else (False, low + value if moves else value, holder)
+            new.setdefault(state, []).append((low, high, cls))
 
-    for (out, holder), keys in live.items():
+    for state, starts in live.items():
+        moves, value, holder = state
         if action == CHECK_OUT:
-            put((out, holder) if out >= q else (out + 1, user), keys)
+            below, full = _split(state, starts, q)
+            put(moves, value + 1, user, below)
+            put(moves, value, holder, full)
         elif action == CHECK_IN:
+            none_out, some_out = _split(state, starts, 1)
             if not guarded:
-                put((max(out - 1, 0), None), keys)
-            elif out <= 0:
-                put((out, holder), keys)
-            elif admin is True:
-                put((out - 1, None), keys)
-            elif holder == SYM:
-                if user is None:
-                    put((out, holder), keys)
-                    continue
-                taken = [(s, user) for s, _ in keys if user not in excluded.setdefault(s, set())]
-                for s, _ in keys:
-                    excluded[s].add(user)
-                if taken:
-                    put((out - 1, None), taken)
-                put((out, holder), keys)
-            elif user is not None and user == holder:
-                put((out - 1, None), keys)
-            else:
-                put((out, holder), keys)
+                put(False, 0, None, none_out)
+                put(moves, value - 1, None, some_out)
+                continue
+            put(moves, value, holder, none_out)
+            if admin is True or (user is not None and user == holder):
+                put(moves, value - 1, None, some_out)
+                continue
+            put(moves, value, holder, some_out)
+            if holder == SYM and user is not None and user not in diverted:
+                put(moves, value - 1, None, [(low, high, user) for low, high, _ in some_out])
         else:
-            put((out, holder), keys)
+            put(moves, value, holder, starts)
+    if action == CHECK_IN and guarded and admin is not True and user is not None:
+        diverted.add(user)
     return new
 
 
@@ -91,14 +102,14 @@ def chunk_summaries(guarded: bool):
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cur = None
-        live, excluded, meta = {}, {}, None
+        live, diverted, meta = {}, set(), None
 
         def flush():
             rows = []
             tool, pid, q, out0, holder0 = meta
-            for (out, holder), keys in live.items():
-                for s, cls in keys:
-                    rows.append((tool, pid, q, out0, holder0, s, cls, out,
+            for (moves, value, holder), starts in live.items():
+                for low, high, cls in starts:
+                    rows.append((tool, pid, q, out0, holder0, low, high, cls, moves, value,
                                  None if holder == SYM else holder, holder == SYM))
             return pd.DataFrame(rows, columns=SUMMARY.fieldNames())
 
@@ -111,11 +122,11 @@ def chunk_summaries(guarded: bool):
                         yield flush()
                     cur = (tool, pid)
                     lo, hi = min(0, int(out0)), max(int(q), int(out0))
-                    live = {(s, SYM): [(s, ANY)] for s in range(lo, hi + 1)}
-                    excluded = {}
+                    live = {(True, 0, SYM): [(lo, hi, ANY)]}
+                    diverted = set()
                     meta = (tool, pid, int(q), int(out0), holder0 if isinstance(holder0, str) else None)
                 if late is not True:
-                    live = _step_runs(live, excluded, action, user, admin, int(q), guarded)
+                    live = _step_runs(live, diverted, action, user, admin, int(q), guarded)
         if cur is not None:
             yield flush()
 
@@ -126,14 +137,17 @@ def compose_starts(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
     """applyInPandas per item: walk its chunks in order from the item's seed state."""
     first = pdf.iloc[0]
     out, holder = int(first["_out0"]), first["_holder0"] if isinstance(first["_holder0"], str) else None
-    table = {}
-    for pid, s, cls, eo, eh, es in zip(pdf["_pid"].tolist(), pdf["start_out"].tolist(), pdf["start_cls"].tolist(),
-                                       pdf["end_out"].tolist(), pdf["end_holder"].tolist(), pdf["end_sym"].tolist()):
-        table[(int(pid), int(s), cls)] = (eo, eh if isinstance(eh, str) else None, bool(es))
+    table: dict = {}
+    for pid, low, high, cls, moves, end_out, end_holder, end_sym in zip(
+            *(pdf[c].tolist() for c in ("_pid", "start_low", "start_high", "start_cls", "end_moves", "end_out",
+                                        "end_holder", "end_sym"))):
+        table.setdefault((int(pid), cls), []).append((low, high, moves, end_out, end_holder, end_sym))
     rows = []
     for pid in sorted({int(p) for p in pdf["_pid"]}):
         rows.append((int(first["tool_id"]), pid, out, holder))
-        hit = table.get((pid, out, holder)) if holder is not None else None
-        end_out, end_holder, end_sym = hit if hit is not None else table[(pid, out, ANY)]
-        out, holder = int(end_out), (holder if end_sym else end_holder)
+        ends = (table.get((pid, holder), []) if holder is not None else []) + table[(pid, ANY)]
+        moves, end_out, end_holder, end_sym = next(e[2:] for e in ends if e[0] <= out <= e[1])
+        out = int(end_out) + (out if moves else 0)
+        if not end_sym:
+            holder = end_holder if isinstance(end_holder, str) else None
     return pd.DataFrame(rows, columns=STARTS.fieldNames())

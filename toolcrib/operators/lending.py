@@ -171,14 +171,10 @@ def fold_known(known: DataFrame, guarded: bool) -> DataFrame:
     Rows are range-partitioned on (tool_id, ts, id), so a hot item's clicks are split
     into chunks over many tasks; the chunks' start states come from ``fold_chunks``
     (exact), and each chunk is folded by a pandas step function that streams Arrow
-    batches. Items whose counter range is wider than ``fold_chunks.MAX_SPAN`` are
-    folded whole in one task each (exact; memory stays bounded as batches stream).
+    batches.
     """
     ship_package(known.sparkSession)
-    span = F.greatest(F.col("_q"), F.col("_out0")) - F.least(F.lit(0), F.col("_out0")) + 1
-    wide = (known.where(span > fold_chunks.MAX_SPAN).repartition("tool_id")
-                 .sortWithinPartitions("tool_id", "ts", "id").mapInPandas(_fold(guarded), OUTCOMES))
-    tagged = chunked(known.where(span <= fold_chunks.MAX_SPAN), ["ts", "id"], ["tool_id"])
+    tagged = chunked(known, ["ts", "id"], ["tool_id"])
     # Items spanning several chunks: at most one per chunk boundary, so bounded by the
     # partition count and safe to broadcast; so is one start row per (chunk, item).
     hot = (tagged.groupBy("tool_id").agg(F.countDistinct("_pid").alias("_n"))
@@ -187,7 +183,7 @@ def fold_known(known: DataFrame, guarded: bool) -> DataFrame:
                        .mapInPandas(fold_chunks.chunk_summaries(guarded), fold_chunks.SUMMARY))
     starts = summaries.groupBy("tool_id").applyInPandas(fold_chunks.compose_starts, fold_chunks.STARTS)
     rows = tagged.join(F.broadcast(starts), ["tool_id", "_pid"], "left")
-    return rows.mapInPandas(_fold(guarded), OUTCOMES).unionByName(wide)
+    return rows.mapInPandas(_fold(guarded), OUTCOMES)
 
 
 def unknown_outcomes(rows: DataFrame, guarded: bool, late: Column | None = None) -> DataFrame:
