@@ -1,5 +1,6 @@
 """Streams equal their single-batch answers, for file splits, re-deliveries and restarts."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -11,6 +12,7 @@ import pytest
 from toolcrib.plans import lending_jobs as L
 from toolcrib.plans import reports as R
 from toolcrib.plans import stream_jobs as S
+from toolcrib.schemas import LEDGER
 from toolcrib.session import run_dir
 from toolcrib.sources.tables import Tables
 from toolcrib.streaming import ledger_streams, lending_stream, sinks
@@ -122,8 +124,8 @@ def test_lending_stream_with_state_compaction(spark, sf01, monkeypatch):
     lending_stream.run_lending_stream(lending_stream.read_request_stream(spark, folder, max_files=1),
                                       t("tools", ["id", "quantity", "current_out"]), t("ledger"), f"{out}/o",
                                       f"{out}/l", f"{out}/c").awaitTermination()
-    state = spark.read.parquet(f"{out}/c-state")
-    assert state.where("full").select(sinks.BATCH_COL).distinct().count() >= 2
+    progress = spark.read.parquet(f"{out}/c-state/progress")
+    assert {r.full_since for r in progress.collect()} == {0, 2, 4}
     got = lending_stream.stream_outcomes(spark, f"{out}/o")
     assert_same_rows(spark_rows(got), sql_rows(duckdb_for(sf01), L.LENDING_REQUEST_STREAM_SQL), label="compact")
 
@@ -143,3 +145,43 @@ def test_holder_table_compaction_keeps_latest_rows(spark, sf01):
     assert spark.read.parquet(f"{out}/t").where("_full").select(sinks.BATCH_COL).distinct().count() >= 2
     got = sinks.read_latest(spark, f"{out}/t", ["tool_id"]).select("tool_id", "holder", "last_ts", "last_id")
     assert_same_rows(spark_rows(got), sql_rows(duckdb_for(sf01), S.CURRENT_HOLDER_STREAM_SQL), label="compact")
+
+
+def _clicks(rows):
+    """Made-up clicks ``(id, tool_id, user_name, action, hour)``."""
+    day = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
+    columns = list(zip(*[(i, tool, user, action, False, day + dt.timedelta(hours=hour))
+                         for i, tool, user, action, hour in rows]))
+    names = ["id", "tool_id", "user_name", "action", "is_admin", "ts"]
+    types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.bool_(), pa.timestamp("us", tz="UTC")]
+    return pa.table([pa.array(c, t) for c, t in zip(columns, types)], names=names)
+
+
+def test_lending_stream_gives_every_click_an_outcome(spark):
+    tools = spark.createDataFrame([(1, 5, 0)], "id long, quantity int, current_out int")
+    ledger = spark.createDataFrame([], LEDGER)
+    folder, out = tempfile.mkdtemp(prefix="requests-late-"), run_dir(spark, "test-lending-late")
+    first = (1, 1, "ana", "check_out", 5)
+    batches = [[first], [(2, 1, "bo", "check_out", 4), (3, 1, "bo", "check_out", 6)], [first], [first],
+               [(4, 1, "bo", "check_in", 7), (5, 9, "bo", "check_out", 1)]]
+    for number, rows in enumerate(batches):  # each batch meets a restarted stream
+        pq.write_table(_clicks(rows), os.path.join(folder, f"{number}.parquet"))
+        lending_stream.run_lending_stream(lending_stream.read_request_stream(spark, folder), tools, ledger, f"{out}/o",
+                                          f"{out}/l", f"{out}/c").awaitTermination()
+    got = {r.id: (r.outcome, r.out_after, r.holder_after) for r in lending_stream.stream_outcomes(spark, f"{out}/o").collect()}
+    assert got == {1: ("ok", 1, "ana"), 2: ("late", 1, "ana"), 3: ("ok", 2, "bo"), 4: ("ok", 1, None),
+                   5: ("unknown_item", None, None)}
+    assert sorted(r.id for r in sinks.read_all(spark, f"{out}/l").collect()) == [1, 2, 3]
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_streams_read_tables_stored_as_folders(spark, odd, name):
+    base = tempfile.mkdtemp(prefix="folder-tables-")
+    for table in ("tools", "ledger", "requests"):
+        rows = pq.read_table(os.path.join(odd, f"{table}.parquet"))
+        os.mkdir(os.path.join(base, f"{table}.parquet"))
+        half = rows.num_rows // 2
+        for part, piece in enumerate((rows.slice(0, half), rows.slice(half))):
+            pq.write_table(piece, os.path.join(base, f"{table}.parquet", f"part-{part}.parquet"))
+    job, sql, cols = CASES[name]
+    check_against_sql(job(spark, base), odd, sql, label=name, columns=cols)

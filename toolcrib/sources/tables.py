@@ -18,6 +18,14 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(base_dir: str, name: str) -> str:
+    """The table as a source of a stream, be it a folder or a single file.
+
+    Spark takes a single file only by a pattern, so the name is one that fits nothing else.
+    """
+    return f"{base_dir.rstrip('/')}/{{{name}.parquet}}"
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
     """Read ``<base_dir>/<name>.parquet`` with its declared schema.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from toolcrib.operators.activity import label_feed
 from toolcrib.operators.custody import CHECK_IN, CHECK_OUT, latest_first
@@ -11,12 +12,9 @@ from toolcrib.schemas import LEDGER
 from toolcrib.streaming import sinks
 
 
-def read_ledger_stream(spark: SparkSession, folder: str, glob: str | None = None,
-                       max_files: int | None = None) -> DataFrame:
+def read_ledger_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """The ledger as a stream of parquet files (declared schema; new files are new rows)."""
     reader = spark.readStream.schema(LEDGER)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder)
@@ -67,17 +65,20 @@ def run_hourly_stream(ledger_stream: DataFrame, table_path: str, checkpoint: str
     return q.start()
 
 
+def rows_dropped_as_late(query: StreamingQuery) -> int:
+    """Rows that came after the watermark had passed them, over the batches Spark still reports."""
+    return sum(op.numRowsDroppedByWatermark for progress in query.recentProgress for op in progress.stateOperators)
+
+
 def feed_refresher(table_path: str, limit: int = 100):
     """``foreachBatch`` function: new feed = newest ``limit`` of (previous feed + batch)."""
     def refresh(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         cols = ["id", "tool_id", "user_name", "action", "ts"]
         candidates = batch.select(*cols).orderBy(*latest_first()).limit(limit)
-        previous = sinks.committed(spark, table_path, before=batch_id) if batch_id > 0 else None
-        if previous is not None:
-            last = previous.agg(F.max(sinks.BATCH_COL)).first()[0]
+        if batch_id > 0:
             candidates = candidates.unionByName(
-                previous.where(F.col(sinks.BATCH_COL) == last).select(*cols))
+                sinks.read_batches(spark, table_path, LEDGER, [batch_id - 1]).select(*cols))
         fresh = candidates.orderBy(*latest_first()).limit(limit)
         sinks.write_batch(fresh, table_path, batch_id)
     return refresh

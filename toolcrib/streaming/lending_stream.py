@@ -2,14 +2,16 @@
 
 Each micro-batch is folded with the same chunked, skew-safe fold as the batch job
 (``toolcrib.operators.lending.fold_known``), so a hot item's clicks are split over
-tasks and no item's clicks are ever gathered in one place. Per-item state (units
-out, holder, newest (ts, id) applied and the ids applied at that ts) lives in a
-keyed state table: every batch writes the rows of the items it touched under its
-batch id, and every ``COMPACT_EVERY`` batches a full snapshot, so reading the
-latest state never scans more than a bounded stretch of history. A click at or
-before the item's newest ledger row is refused as ``late``; a click already
-applied (re-delivered) is dropped. A loan has no deadline, so state never expires.
-Outputs are keyed by batch id: a replayed batch rewrites exactly its own rows.
+tasks and no item's clicks are ever gathered in one place. Re-delivered clicks are
+dropped by id in Spark's own state store. Every other click gets an outcome: one that is
+older than its item's newest ledger row, or than clicks applied in earlier batches, is
+refused as ``late``.
+
+Per-item state (units out, holder, newest time applied) lives in a keyed table: every
+batch writes the items it touched under its batch id, and every ``COMPACT_EVERY`` batches
+a full snapshot, so reading the latest state never scans more than a bounded stretch of
+history. A loan has no deadline, so state never expires. Outputs are keyed by batch id:
+a replayed batch rewrites exactly its own rows.
 """
 
 from __future__ import annotations
@@ -19,21 +21,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from toolcrib.operators.custody import current_holders
-from toolcrib.operators.lending import distinct_requests, fold_known, ledger_rows_for, unknown_outcomes
-from toolcrib.schemas import OUTCOMES, REQUESTS
+from toolcrib.operators.lending import fold_known, ledger_rows_for, unknown_outcomes
+from toolcrib.schemas import LEDGER, OUTCOMES, REQUESTS
 from toolcrib.streaming import sinks
 
 REQ_COLS = ["id", "tool_id", "user_name", "action", "is_admin", "ts"]
+STATE = "tool_id long, out int, holder string, newest timestamp"
 #: Batches between full snapshots of the state table.
 COMPACT_EVERY = 20
 
 
-def read_request_stream(spark: SparkSession, folder: str, glob: str | None = None,
-                        max_files: int | None = None) -> DataFrame:
+def read_request_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Lending clicks as a stream of parquet files with the declared request schema."""
     reader = spark.readStream.schema(REQUESTS)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder)
@@ -53,126 +53,89 @@ def item_seeds(tools: DataFrame, ledger: DataFrame) -> DataFrame:
     return stock.join(holders, "tool_id", "left").join(last, "tool_id", "full")
 
 
-def latest_state(spark: SparkSession, path: str, before: int) -> DataFrame | None:
-    """Per item, the newest state row written by batches before ``before``.
-
-    Only batches from the newest full snapshot on are read.
-    """
-    df = sinks.committed(spark, path, before=before) if before > 0 else None
-    if df is None:
-        return None
-    last_full = df.where(F.col("full")).agg(F.max(sinks.BATCH_COL)).first()[0]
-    if last_full is not None:
-        df = df.where(F.col(sinks.BATCH_COL) >= last_full)
+def latest_state(spark: SparkSession, path: str, since: int, before: int) -> DataFrame:
+    """Per item, the newest state row of the batches from ``since`` (a full snapshot) to ``before``."""
+    rows = sinks.read_batches(spark, path, STATE, range(since, before))
     w = Window.partitionBy("tool_id").orderBy(F.col(sinks.BATCH_COL).desc())
-    return (df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-              .select("tool_id", "out", "holder", "hw_us", "hw_ids"))
+    return (rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+                .select("tool_id", "out", "holder", "newest"))
 
 
-def batch_outcomes(batch: DataFrame, seeds: DataFrame, prev: DataFrame | None, guarded: bool = True) -> DataFrame:
+def batch_outcomes(clicks: DataFrame, seeds: DataFrame, prev: DataFrame, guarded: bool = True) -> DataFrame:
     """Outcomes of one micro-batch of clicks, continuing from the stored state."""
-    reqs = distinct_requests(batch.select(*REQ_COLS))
-    j = reqs.join(seeds, "tool_id", "left")
-    if prev is not None:
-        p = prev.select(F.col("tool_id").alias("_stid"), F.col("out").alias("_s_out"),
-                        F.col("holder").alias("_s_holder"), "hw_us", "hw_ids", F.lit(True).alias("_has_state"))
-        j = j.join(p, j.tool_id.eqNullSafe(p._stid), "left")
-    else:
-        j = j.select("*", F.lit(None).cast("int").alias("_s_out"), F.lit(None).cast("string").alias("_s_holder"),
-                     F.lit(None).cast("long").alias("hw_us"), F.lit(None).cast("array<long>").alias("hw_ids"),
-                     F.lit(None).cast("boolean").alias("_has_state"))
-    us = F.unix_micros("ts")
-    seen = F.col("hw_us").isNotNull() & ((us < F.col("hw_us")) |
-                                         ((us == F.col("hw_us")) & F.array_contains("hw_ids", F.col("id"))))
-    fresh = j.where(~F.coalesce(seen, F.lit(False)))
-    late = F.coalesce(F.col("ts") <= F.col("_last"), F.lit(False))
-    has_state = F.coalesce(F.col("_has_state"), F.lit(False))
-    known = fresh.where(F.coalesce(F.col("_known"), F.lit(False))).select(
+    state = prev.select("tool_id", F.struct("out", "holder").alias("_state"), "newest")
+    j = clicks.join(seeds, "tool_id", "left").join(state, "tool_id", "left")
+    late = F.coalesce(F.col("ts") <= F.col("_last"), F.lit(False)) | F.coalesce(F.col("ts") < F.col("newest"), F.lit(False))
+    is_known = F.coalesce(F.col("_known"), F.lit(False))
+    has_state = F.col("_state").isNotNull()
+    known = j.where(is_known).select(
         *REQ_COLS, "_q",
-        F.when(has_state, F.col("_s_out")).otherwise(F.col("_out0")).alias("_out0"),
-        F.when(has_state, F.col("_s_holder")).otherwise(F.col("_holder0")).alias("_holder0"),
+        F.when(has_state, F.col("_state.out")).otherwise(F.col("_out0")).alias("_out0"),
+        F.when(has_state, F.col("_state.holder")).otherwise(F.col("_holder0")).alias("_holder0"),
         late.alias("_late"))
-    unknown = unknown_outcomes(fresh.where(~F.coalesce(F.col("_known"), F.lit(False))), guarded, late)
-    return fold_known(known, guarded).unionByName(unknown)
-
-
-def next_state(done: DataFrame, prev: DataFrame | None) -> DataFrame:
-    """State rows for the items a batch touched: last counter and holder, newest (ts, ids)."""
-    us = F.unix_micros("ts")
-    w = Window.partitionBy("tool_id").orderBy(F.col("ts").desc(), F.col("id").desc())
-    last = (done.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-                .select("tool_id", F.col("out_after").alias("out"), F.col("holder_after").alias("holder"),
-                        us.alias("hw_us")))
-    at_hw = (done.select("tool_id", "id", us.alias("_us"))
-                 .join(last.select(F.col("tool_id").alias("_t"), "hw_us"),
-                       F.col("tool_id").eqNullSafe(F.col("_t")) & (F.col("_us") == F.col("hw_us")))
-                 .groupBy("tool_id").agg(F.collect_list("id").alias("_new_ids")))
-    state = last.alias("l").join(at_hw.alias("a"), F.col("l.tool_id").eqNullSafe(F.col("a.tool_id")), "left") \
-        .select("l.tool_id", "l.out", "l.holder", "l.hw_us", F.col("a._new_ids").alias("_new_ids"))
-    if prev is not None:
-        p = prev.select(F.col("tool_id").alias("_pt"), F.col("hw_us").alias("_phw"), F.col("hw_ids").alias("_pids"))
-        state = state.join(p, state.tool_id.eqNullSafe(p._pt), "left")
-        ids = F.when(F.col("_phw") == F.col("hw_us"), F.array_union("_pids", "_new_ids")).otherwise(F.col("_new_ids"))
-    else:
-        ids = F.col("_new_ids")
-    return state.select("tool_id", "out", "holder", "hw_us", ids.alias("hw_ids"))
-
-
-def batch_writer(seeds: DataFrame, state_path: str, outcomes_path: str, ledger_path: str, base_max_id: int,
+    return fold_known(known, guarded).unionByName(unknown_outcomes(j.where(~is_known), guarded, late))
+
+
+def next_state(done: DataFrame, prev: DataFrame) -> DataFrame:
+    """State rows of the catalog items a batch touched: counter and holder after it, newest time."""
+    last = (done.where(F.col("out_after").isNotNull()).groupBy("tool_id")
+                .agg(F.max(F.struct("ts", "id", "out_after", "holder_after")).alias("_m")))
+    return last.join(prev.select("tool_id", "newest"), "tool_id", "left").select(
+        "tool_id", F.col("_m.out_after").alias("out"), F.col("_m.holder_after").alias("holder"),
+        F.greatest("newest", "_m.ts").alias("newest"))
+
+
+def batch_writer(tools: DataFrame, ledger: DataFrame, state_path: str, outcomes_path: str, ledger_path: str,
                  guarded: bool = True):
     """``foreachBatch``: fold the batch, then write outcomes, ledger rows and state.
 
-    Ledger ids continue after the largest id written by earlier batches, so a
-    replayed batch rewrites exactly the same rows.
+    The first batch also writes the items' seeds, which all later batches and restarts
+    use. ``progress`` keeps the last ledger id given out and the batch of the last full
+    snapshot, so no batch reads the history of the output tables.
     """
+    progress = "last_id long, full_since long"
+
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev = latest_state(spark, state_path, batch_id)
-        sinks.write_batch(batch_outcomes(batch, seeds, prev, guarded), outcomes_path, batch_id)
-        done = spark.read.schema(OUTCOMES).parquet(f"{outcomes_path}/{sinks.BATCH_COL}={batch_id}")
-        earlier = sinks.committed(spark, ledger_path, before=batch_id) if batch_id > 0 else None
-        start = base_max_id
-        if earlier is not None:
-            start = max(start, earlier.agg(F.max("id")).first()[0] or 0)
-        sinks.write_batch(ledger_rows_for(done.where(F.col("outcome") == "ok"), start), ledger_path, batch_id)
-        touched = next_state(done, prev)
-        if prev is not None and batch_id % COMPACT_EVERY == 0:
-            untouched = prev.join(touched.select(F.col("tool_id").alias("_t")),
-                                  prev.tool_id.eqNullSafe(F.col("_t")), "left_anti")
-            rows, full = untouched.unionByName(touched), True
+        if batch_id == 0:
+            item_seeds(tools, ledger).write.mode("overwrite").parquet(f"{state_path}/seeds")
+            last_id, full_since = ledger.agg(F.max("id")).first()[0] or 0, 0
+            prev = spark.createDataFrame([], STATE)
         else:
-            rows, full = touched, batch_id == 0
-        sinks.write_batch(rows.withColumn("full", F.lit(full)), state_path, batch_id)
+            last_id, full_since = sinks.read_batches(spark, f"{state_path}/progress", progress, [batch_id - 1]).select(
+                "last_id", "full_since").first()
+            prev = latest_state(spark, f"{state_path}/items", full_since, batch_id)
+        # The batch is read once, as reading it also moves Spark's state of known ids on.
+        sinks.write_batch(batch, f"{state_path}/clicks", batch_id)
+        clicks = sinks.read_batches(spark, f"{state_path}/clicks", REQUESTS, [batch_id]).select(*REQ_COLS)
+        seeds = spark.read.parquet(f"{state_path}/seeds")
+        sinks.write_batch(batch_outcomes(clicks, seeds, prev, guarded), outcomes_path, batch_id)
+        done = sinks.read_batches(spark, outcomes_path, OUTCOMES, [batch_id]).drop(sinks.BATCH_COL)
+        sinks.write_batch(ledger_rows_for(done.where(F.col("outcome") == "ok"), last_id), ledger_path, batch_id)
+        last_id = sinks.read_batches(spark, ledger_path, LEDGER, [batch_id]).agg(F.max("id")).first()[0] or last_id
+        rows = next_state(done, prev)
+        if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
+            rows, full_since = prev.join(rows, "tool_id", "left_anti").unionByName(rows), batch_id
+        sinks.write_batch(rows, f"{state_path}/items", batch_id)
+        sinks.write_batch(spark.createDataFrame([(last_id, full_since)], progress), f"{state_path}/progress", batch_id)
 
     return write
 
 
-def materialized_seeds(spark: SparkSession, tools: DataFrame, ledger: DataFrame, path: str) -> DataFrame:
-    """Item seeds written once at the stream's first start and reused on every restart.
+def run_lending_stream(requests_stream: DataFrame, tools: DataFrame, ledger: DataFrame, outcomes_path: str,
+                       ledger_path: str, checkpoint: str, available_now: bool = True, state_path: str | None = None):
+    """Start the lending stream, or go on where ``checkpoint`` ends.
 
-    Each micro-batch joins its clicks against this small table instead of
-    re-aggregating the whole ledger, and a restarted stream keeps the seeds of the
-    snapshot it started from.
+    The state of known ids grows with the clicks; on a cluster set
+    ``spark.sql.streaming.stateStore.providerClass`` to Spark's RocksDB provider.
     """
-    existing = sinks.committed(spark, path)
-    if existing is None:
-        item_seeds(tools, ledger).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
-
-
-def run_lending_stream(requests_stream: DataFrame, tools: DataFrame, ledger: DataFrame, outcomes_path: str,
-                       ledger_path: str, checkpoint: str, available_now: bool = True,
-                       seeds_path: str | None = None, state_path: str | None = None):
-    """Start the lending stream; seeds come from the snapshots, materialised once."""
-    spark = requests_stream.sparkSession
-    seeds = materialized_seeds(spark, tools, ledger, seeds_path or f"{checkpoint}-seeds")
-    base = ledger.agg(F.max("id")).first()[0] or 0
-    writer = batch_writer(seeds, state_path or f"{checkpoint}-state", outcomes_path, ledger_path, base)
-    q = requests_stream.select(*REQ_COLS).writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
+    writer = batch_writer(tools, ledger, state_path or f"{checkpoint}-state", outcomes_path, ledger_path)
+    q = (requests_stream.select(*REQ_COLS).dropDuplicates(["id"]).writeStream.foreachBatch(writer)
+         .option("checkpointLocation", checkpoint))
     q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime="30 seconds")
     return q.start()
 
 
 def stream_outcomes(spark: SparkSession, outcomes_path: str) -> DataFrame:
-    """All outcomes written so far (re-delivered ids never reach the sink twice)."""
-    return distinct_requests(sinks.read_all(spark, outcomes_path).select(*[f.name for f in OUTCOMES.fields]))
+    """All outcomes written so far, one per click."""
+    return sinks.read_all(spark, outcomes_path).select(*[f.name for f in OUTCOMES.fields])

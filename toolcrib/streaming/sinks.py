@@ -1,36 +1,30 @@
 """Stream sinks that survive restarts: batch-keyed parquet tables.
 
-Every micro-batch is written to its own ``_batch=<id>`` partition with dynamic
-partition overwrite. If a batch is replayed after a failure (same id, same rows)
-it overwrites its own partition, so output is exactly once without a transaction
-log. Readers pick, per key, the row of the newest batch.
+Every micro-batch is written to its own ``_batch=<id>`` partition, an empty one too.
+If a batch is replayed after a failure (same id, same rows) it overwrites its own
+partition, so output is exactly once without a transaction log. Readers pick, per key, the row of the newest batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
+from pyspark.sql.types import StructType
 
 BATCH_COL = "_batch"
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows as partition ``_batch=batch_id`` of ``path``."""
-    (df.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(BATCH_COL).parquet(path))
+    df.write.mode("overwrite").parquet(f"{path}/{BATCH_COL}={batch_id}")
 
 
-def committed(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """All rows written to ``path`` (optionally only by batches before ``before``)."""
-    try:
-        df = spark.read.parquet(path)
-    except Exception:  # the table does not exist until the first batch lands
-        return None
-    return df if before is None else df.where(F.col(BATCH_COL) < before)
+def read_batches(spark: SparkSession, path: str, schema: StructType | str, batches: Iterable[int]) -> DataFrame:
+    """The rows of some batches, with their id in ``_batch``; other batches are not even listed."""
+    return spark.read.schema(schema).option("basePath", path).parquet(*[f"{path}/{BATCH_COL}={b}" for b in batches])
 
 
 def keyed_writer(path: str, keys: list[str], compact_every: int = 20) -> Callable[[DataFrame, int], None]:
@@ -43,14 +37,12 @@ def keyed_writer(path: str, keys: list[str], compact_every: int = 20) -> Callabl
     def write(df: DataFrame, batch_id: int) -> None:
         rows, full = df, False
         if batch_id > 0 and batch_id % compact_every == 0:
-            spark = df.sparkSession
-            if committed(spark, path) is not None:
-                before = read_latest(spark, path, keys, before=batch_id)
-                cond = None
-                for k in keys:
-                    c = before[k].eqNullSafe(df[k])
-                    cond = c if cond is None else cond & c
-                rows, full = before.join(df, cond, "left_anti").unionByName(df), True
+            before = read_latest(df.sparkSession, path, keys, before=batch_id)
+            cond = None
+            for k in keys:
+                c = before[k].eqNullSafe(df[k])
+                cond = c if cond is None else cond & c
+            rows, full = before.join(df, cond, "left_anti").unionByName(df), True
         write_batch(rows.withColumn("_full", F.lit(full)), path, batch_id)
     return write
 
