@@ -183,3 +183,11 @@ def test_ingest_stores_latest_renderable_upload(spark, request, folder):
 def test_functions_in_a_second_session(spark, sf01):
     photo_jobs_rows = PJ.plan_photo_renditions(spark, sf01).count()
     assert PJ.plan_photo_renditions(spark.newSession(), sf01).count() == photo_jobs_rows
+
+
+def test_jpeg_that_is_cut_off_is_corrupt(spark):
+    upload = [("up/1.png", None, 0, bytearray(make_png(900, 700, alpha=True)))]
+    jpeg = photos.render_renditions(spark.createDataFrame(upload, PHOTOS)).first().image_full
+    rows = [(1, jpeg, jpeg[:len(jpeg) // 2]), (2, jpeg[:-200], None)]
+    got = photos.audit_photos(spark.createDataFrame(rows, "id long, image_full binary, image_thumb binary")).collect()
+    assert {r.id: (r.full_status, r.thumb_status) for r in got} == {1: ("ok", "corrupt"), 2: ("corrupt", "missing")}

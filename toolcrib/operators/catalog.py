@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from toolcrib.functions.categories import category_kind, category_position
 from toolcrib.functions.text import fold_name, regex_search
@@ -87,10 +86,9 @@ def route_by_category(items: DataFrame) -> DataFrame:
 def near_duplicate_names(items: DataFrame) -> DataFrame:
     """Items whose names collide once case and outer whitespace are ignored."""
     named = items.where(F.col("name").isNotNull()).select("id", "name", fold_name("name").alias("folded_name"))
-    w = Window.partitionBy("folded_name")
-    return (named.withColumn("_lo", F.min("id").over(w)).withColumn("_hi", F.max("id").over(w))
-                 .where(F.col("_lo") != F.col("_hi"))
-                 .select("folded_name", "id", "name"))
+    # Counting first keeps a name that very many items share out of a single task.
+    shared = named.groupBy("folded_name").agg(F.min("id").alias("_lo"), F.max("id").alias("_hi")).where("_lo != _hi")
+    return named.join(shared, "folded_name", "left_semi").select("folded_name", "id", "name")
 
 
 def category_utilization(items: DataFrame) -> DataFrame:
