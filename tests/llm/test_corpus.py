@@ -66,6 +66,13 @@ def test_main_text_of_pages(spark):
     assert (out[50], out[51], out[52]) == ("", "", "a < b")
 
 
+def test_copies_of_a_page_make_no_template(spark):
+    rows = [(i, "http://a.org/x", "<article><p>One story</p><p>told often</p></article>") for i in range(20)]
+    rows += [(20 + i, f"http://a.org/{i}", f"<article><p>Story {i}</p></article>") for i in range(4)]
+    out = html_extract.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.text for r in out if r.page_id < 20} == {"One story\ntold often"} and len(out) == 24
+
+
 def test_personal_data(spark):
     # Made-up addresses and numbers.
     text = "é a.b@c.example.org, 192.0.2.1 or 300.1.1.1; 4000 0000 0000 0002 +44 20 7946 0018."

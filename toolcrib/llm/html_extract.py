@@ -13,7 +13,8 @@ that Spark plans by their measured size.
 
 Defined results: null and empty pages give an empty text. Pages without a host share one
 template of their own. A host of few pages has no template, so only the names decide. Repeated
-pages are read alike. An empty table gives no rows.
+pages are read alike and count once for the template, else the copies of one article would make
+a template of it. An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -95,7 +96,7 @@ def _token(path: str, text: str) -> int:
 
 
 def page_tokens(pages: DataFrame, host: str = "host", page: str = "html") -> DataFrame:
-    """``host``, ``page`` (a hash), and each ``token`` of a page with its count ``times``."""
+    """``host``, ``page`` (a hash), and each ``token`` of a page with its count ``times``; copies of a page are one."""
     ship_package(pages.sparkSession)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,12 +109,13 @@ def page_tokens(pages: DataFrame, host: str = "host", page: str = "html") -> Dat
 
     found = pages.select(F.col(host), F.xxhash64(page), F.col(page)).mapInArrow(
         work, "host string, page long, tokens map<long,long>")
-    return found.select("host", "page", F.explode("tokens").alias("token", "times"))
+    return (found.groupBy("host", "page").agg(F.first("tokens").alias("tokens"))
+            .select("host", "page", F.explode("tokens").alias("token", "times")))
 
 
 def deduce_templates(pages: DataFrame, host: str = "host", page: str = "html") -> DataFrame:
     """For each host its ``classes``: arrays of tokens that share one occurrence vector on nearly all pages."""
-    totals = pages.groupBy(F.col(host).alias("host")).agg(F.count(F.lit(1)).alias("host_pages"))
+    totals = pages.groupBy(F.col(host).alias("host")).agg(F.count_distinct(F.xxhash64(page)).alias("host_pages"))
     vectors = page_tokens(pages, host, page).groupBy("host", "token").agg(
         F.count(F.lit(1)).alias("pages"), F.bit_xor(F.xxhash64("page", "times")).alias("vector"))
     frequent = (vectors.where(F.col("pages") >= LEAST_PAGES).join(totals, "host")

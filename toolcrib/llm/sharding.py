@@ -5,10 +5,12 @@ seeded hash of each record's place in the input. The second shuffles each bucket
 ``shuffle`` of an array is a Fisher-Yates shuffle) and writes it. The buckets one after
 another are the new order; shards are equal runs of it, so their row counts differ by one at
 most. The place rather than a key is hashed, so that repeated keys and repeated rows spread
-as evenly as any others.
+as evenly as any others. There are at most ``MOST_BUCKETS`` buckets, which bounds the table of
+their sizes that every task gets; beyond that, buckets grow.
 
 Defined results: null values are shuffled like others. Shards without records are absent, as
-in an empty table. The order is the same again for the same seed and the same input files.
+in an empty table. A record gets into the same bucket again for the same seed and the same input
+files; its place in the bucket also depends on the order in which Spark delivers the records.
 Columns of the input named ``shard`` or ``slot`` are replaced.
 """
 
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from toolcrib.session import run_dir
 
 BUCKET_BYTES = 16 << 20
+MOST_BUCKETS = 1_000_000
 
 
 def record_size(text: str = "text"):
@@ -33,7 +36,7 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, text: str =
     spark = docs.sparkSession
     docs = docs.drop("shard", "slot")
     total = docs.agg(F.sum(record_size(text))).first()[0] or 0
-    buckets = max(total // bucket_bytes + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    buckets = min(max(total // bucket_bytes + 1, int(spark.conf.get("spark.sql.shuffle.partitions"))), MOST_BUCKETS)
     place = F.xxhash64(F.lit(seed), F.monotonically_increasing_id())
     scattered = (docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("record"),
                              F.pmod(place, F.lit(buckets)).alias("bucket"))

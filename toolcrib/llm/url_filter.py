@@ -63,9 +63,8 @@ def judge_urls(pages: DataFrame, links: DataFrame, rules: list[tuple[str, str, s
     kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
     judged = pages.select(*[F.col(f"`{c}`") for c in kept], url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
     judged = judged.withColumn("_rule", fitting_rule(F.col("host"), F.col("path"), rules))
-    # Only urls without a rule look for their aliases' decision.
-    node = F.when(F.col("_rule").isNull(), F.xxhash64(url))
+    # Urls with a rule have no use for their aliases' decision, but with a null key they would all meet in one task.
     inherited = F.when(F.col("_blocked").isNotNull(), "block").otherwise("allow")
-    return judged.withColumn("_node", node).join(blocked, F.col("_node") == F.col("_blocked"), "left").select(
+    return judged.withColumn("_node", F.xxhash64(url)).join(blocked, F.col("_node") == F.col("_blocked"), "left").select(
         *[F.col(f"`{c}`") for c in kept], "host", "path", F.col("_rule.rule").alias("rule"),
         F.coalesce("_rule.verdict", inherited).alias("verdict"))
