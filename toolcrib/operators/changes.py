@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from toolcrib.functions.text import strip_ws
 from toolcrib.operators.sequence import number_rows
-from toolcrib.schemas import TableSpec
+from toolcrib.schemas import ITEM_COLS, NOW, PHOTO_COLS, TableSpec
 
 
 def max_id(*cols: tuple[DataFrame, str]) -> int:
@@ -147,6 +147,17 @@ def delete_items(tools: DataFrame, ledger: DataFrame, deletes: DataFrame) -> tup
 
 # ---------------------------------------------------------------- photos on items
 
+def with_photos(items: DataFrame, photos: DataFrame) -> DataFrame:
+    """The full catalog: ``items`` with the photos that are stored under their ids.
+
+    Rows without a photo stay out of the join. Where an id is repeated, one of its
+    photo rows serves all of them; an item without an id has no photos.
+    """
+    stored = (photos.where(" OR ".join(f"{c} IS NOT NULL" for c in PHOTO_COLS))
+                    .select(F.col("id").alias("_pid"), *PHOTO_COLS).dropDuplicates(["_pid"]))
+    return items.select(*ITEM_COLS).join(stored, F.col("id") == F.col("_pid"), "left").select(*ITEM_COLS, *PHOTO_COLS)
+
+
 def attach_photos(tools: DataFrame, renditions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Store rendition pairs on their items; returns (per-item report, new catalog).
 
@@ -230,14 +241,20 @@ def notes_with_ids(appended: DataFrame, new_id_floor: int) -> DataFrame:
 
 # ---------------------------------------------------------------- layout and keys
 
-def apply_defaults(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Shape partial rows to ``spec``: omitted columns get their default, given NULLs stay."""
+def apply_defaults(rows: DataFrame, spec: TableSpec, now: dt.datetime | None = None) -> DataFrame:
+    """Shape partial rows to ``spec``: omitted columns get their default, given NULLs stay.
+
+    Columns that default to the time of insert get ``now``, by default the time at which
+    the query starts.
+    """
+    time = F.current_timestamp() if now is None else F.lit(now)
     cols = []
     for field in spec.schema.fields:
         if field.name in rows.columns:
             cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
         else:
-            cols.append(F.lit(spec.defaults.get(field.name)).cast(field.dataType).alias(field.name))
+            default = spec.defaults.get(field.name)
+            cols.append((time if default == NOW else F.lit(default)).cast(field.dataType).alias(field.name))
     extra = [c for c in rows.columns if c not in spec.schema.fieldNames()]
     return rows.select(*extra, *cols)
 
@@ -259,12 +276,15 @@ def assign_ids(rows: DataFrame, start: int, order: list[Column | str], name: str
     return number_rows(rows, order, name=name, start=start)
 
 
-def seed_table(existing: DataFrame, seed: DataFrame, key: str) -> DataFrame:
-    """Rows of ``seed`` whose ``key`` the table does not already hold, each with a new UUID.
+def seed_table(existing: DataFrame, seed: DataFrame, key: str | None = None) -> DataFrame:
+    """Rows of ``seed`` to add to a table, each with a new UUID.
 
+    With a ``key``, rows whose key the table already holds are skipped; without one, all are added.
     ``uuid()`` is non-deterministic, so callers write the result once and read it
     back rather than recomputing it.
     """
+    if key is None:
+        return seed.withColumn("id", F.expr("uuid()"))
     have = existing.select(F.col(key).alias("_have")).where(F.col("_have").isNotNull())
     fresh = seed.where(F.col(key).isNotNull()).dropDuplicates([key])
     return fresh.join(have, fresh[key] == have._have, "left_anti").withColumn("id", F.expr("uuid()"))

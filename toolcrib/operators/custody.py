@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from toolcrib.operators.sequence import neighbour_rows
+from toolcrib.session import ensure_checkpoint_dir
 
 CHECK_OUT, CHECK_IN = "check_out", "check_in"
 GUEST = "Guest"
@@ -182,9 +183,10 @@ def longest_open_loans(tools: DataFrame, ledger: DataFrame, n: int = 100) -> Dat
     """The ``n`` items whose latest row is the oldest dated check-out, ranked 1..n."""
     latest = latest_event(ledger.select("id", "tool_id", "user_name", "action", "ts"))
     open_ = latest.where((F.col("action") == CHECK_OUT) & F.col("ts").isNotNull())
+    ensure_checkpoint_dir(ledger.sparkSession)
     top = open_.orderBy("ts", "tool_id").limit(n)
-    # At most n rows, persisted so the name lookup and the result share one pass.
-    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy("ts", "tool_id")).cast("int")).persist()
+    # At most n rows, checkpointed so the name lookup and the result share one pass.
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy("ts", "tool_id")).cast("int")).checkpoint()
     # Reduce the catalog to those ids first, then join the two small sides.
     ids = F.broadcast(ranked.select(F.col("tool_id").alias("_want")).distinct())
     names = tools.select(F.col("id").alias("_tid"), F.col("name")).join(ids, F.col("_tid") == ids._want, "left_semi")

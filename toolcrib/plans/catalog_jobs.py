@@ -7,45 +7,44 @@ from pyspark.sql import functions as F
 
 from toolcrib.functions.text import WHITESPACE_SQL
 from toolcrib.operators import changes
-from toolcrib.schemas import TOOLS
+from toolcrib.schemas import ITEM_COLS, PHOTO_COLS, TOOLS
 from toolcrib.session import run_dir
-from toolcrib.sources.tables import Tables, table_path, write_snapshot
+from toolcrib.sources.tables import Tables, table_path, write_catalog, write_snapshot
 
 LEDGER_COLS = ["id", "tool_id", "user_name", "action", "ts"]
-CATALOG_COLS = ["id", "name", "category", "quantity", "current_out"]
 _STRIP = f"({WHITESPACE_SQL})"
 
 
 def upsert_tools_by_name(spark: SparkSession, base_dir: str) -> DataFrame:
     """Apply catalog form submissions keyed by name; write the new catalog."""
     t = Tables(spark, base_dir)
-    tools = t("tools")
+    tools = t("tools", ITEM_COLS)
     result, new_tools = changes.upsert_items(tools, t("tool_upserts"), changes.max_id((tools, "id")))
     out = run_dir(spark, "upsert-tools")
     write_snapshot(result, f"{out}/result")
-    write_snapshot(new_tools, f"{out}/tools")
+    write_catalog(new_tools, t("tools"), out)
     return spark.read.parquet(f"{out}/result")
 
 
 def edit_tools_by_id(spark: SparkSession, base_dir: str) -> DataFrame:
     """Apply item edits by id; write the new catalog and the name-clash rejects."""
     t = Tables(spark, base_dir)
-    result, new_tools = changes.edit_items(t("tools"), t("tool_edits"))
+    result, new_tools = changes.edit_items(t("tools", ITEM_COLS), t("tool_edits"))
     out = run_dir(spark, "edit-tools")
     write_snapshot(result, f"{out}/result")
     done = spark.read.parquet(f"{out}/result")
     write_snapshot(done.where(F.col("outcome") == "name_clash"), f"{out}/rejects")
-    write_snapshot(new_tools, f"{out}/tools")
+    write_catalog(new_tools, t("tools"), out)
     return done.select("seq", "tool_id", "outcome")
 
 
 def delete_tools(spark: SparkSession, base_dir: str) -> DataFrame:
     """Remove items (and, where asked, their history); write new catalog and ledger."""
     t = Tables(spark, base_dir)
-    report, new_tools, new_ledger = changes.delete_items(t("tools"), t("ledger"), t("tool_deletes"))
+    report, new_tools, new_ledger = changes.delete_items(t("tools", ITEM_COLS), t("ledger"), t("tool_deletes"))
     out = run_dir(spark, "delete-tools")
     write_snapshot(report, f"{out}/report")
-    write_snapshot(new_tools, f"{out}/tools")
+    write_catalog(new_tools, t("tools"), out)
     write_snapshot(new_ledger, f"{out}/ledger")
     return spark.read.parquet(f"{out}/report")
 
@@ -55,21 +54,22 @@ def run_catalog_changes(spark: SparkSession, base_dir: str, out_dir: str) -> dic
 
     New items get ids above every id the batch mentions (catalog, edits and deletes),
     so a later edit or delete in the same batch can never hit a freshly made item by
-    accident. Inputs are never overwritten; each output is a new path.
+    accident. Inputs are never overwritten; each output is a new path. The steps work on
+    the items alone; photos join them once, in the final catalog.
     """
     t = Tables(spark, base_dir)
-    tools, edits, deletes = t("tools"), t("tool_edits"), t("tool_deletes")
+    tools, edits, deletes = t("tools", ITEM_COLS), t("tool_edits"), t("tool_deletes")
     floor = changes.max_id((tools, "id"), (edits, "tool_id"), (deletes, "tool_id"))
     _, after_upserts = changes.upsert_items(tools, t("tool_upserts"), floor)
     paths = {k: f"{out_dir}/{k}" for k in ("after_upserts", "edit_outcomes", "edit_rejects", "tools", "ledger")}
     write_snapshot(after_upserts, paths["after_upserts"])
-    stage1 = spark.read.schema(TOOLS).parquet(paths["after_upserts"])
+    stage1 = spark.read.schema(after_upserts.schema).parquet(paths["after_upserts"])
     edit_result, after_edits = changes.edit_items(stage1, edits)
     write_snapshot(edit_result, paths["edit_outcomes"])
     write_snapshot(spark.read.parquet(paths["edit_outcomes"]).where(F.col("outcome") == "name_clash"),
                    paths["edit_rejects"])
     _, final_tools, final_ledger = changes.delete_items(after_edits, t("ledger"), deletes)
-    write_snapshot(final_tools, paths["tools"])
+    write_snapshot(changes.with_photos(final_tools, t("tools", ["id", *PHOTO_COLS])), paths["tools"])
     write_snapshot(final_ledger, paths["ledger"])
     return paths
 
@@ -77,7 +77,7 @@ def run_catalog_changes(spark: SparkSession, base_dir: str, out_dir: str) -> dic
 def apply_catalog_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Nightly catalog batch; returns the final catalog (without photo bytes)."""
     paths = run_catalog_changes(spark, base_dir, run_dir(spark, "catalog-changes"))
-    return spark.read.schema(TOOLS).parquet(paths["tools"]).select(*CATALOG_COLS)
+    return spark.read.schema(TOOLS).parquet(paths["tools"]).select(*ITEM_COLS)
 
 
 def load_catalog_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from toolcrib.operators import lending
 from toolcrib.operators.custody import CHECK_IN
-from toolcrib.schemas import OUTCOMES
+from toolcrib.schemas import ITEM_COLS, OUTCOMES
 from toolcrib.session import run_dir
-from toolcrib.sources.tables import Tables, write_snapshot
+from toolcrib.sources.tables import Tables, write_catalog, write_snapshot
 
 LEDGER_COLS = ["id", "tool_id", "user_name", "action", "ts"]
 
@@ -34,7 +34,7 @@ def run_request_batch(spark: SparkSession, base_dir: str, out_dir: str, guarded:
              "ledger_increment": f"{out_dir}/ledger_increment"}
     write_snapshot(outcomes, paths["outcomes"])
     done = spark.read.schema(OUTCOMES).parquet(paths["outcomes"])
-    write_snapshot(lending.with_new_counters(t("tools"), lending.final_counters(done)), paths["tools"])
+    write_catalog(lending.with_new_counters(t("tools", ITEM_COLS), lending.final_counters(done)), t("tools"), out_dir)
     accepted = done.where(F.col("outcome") == "ok")
     write_snapshot(lending.ledger_rows_for(accepted, _max_id(ledger)), paths["ledger_increment"], mode="append")
     return paths
@@ -60,7 +60,7 @@ def check_out_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     write_snapshot(result, f"{out_dir}/outcomes")
     done = spark.read.parquet(f"{out_dir}/outcomes")
     raised = done.where(F.col("out_after").isNotNull()).groupBy("tool_id").agg(F.max("out_after").alias("out_after"))
-    write_snapshot(lending.with_new_counters(t("tools"), raised), f"{out_dir}/tools")
+    write_catalog(lending.with_new_counters(t("tools", ITEM_COLS), raised), t("tools"), out_dir)
     ok = (done.where(F.col("outcome") == "ok").select("id")
               .join(lending.distinct_requests(t("requests")), "id"))
     ledger = t("ledger", LEDGER_COLS)
@@ -75,8 +75,8 @@ def check_in_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     result = lending.check_in_batch(t("tools", ["id", "quantity", "current_out"]), t("requests"))
     write_snapshot(result, f"{out_dir}/counts")
     done = spark.read.parquet(f"{out_dir}/counts")
-    write_snapshot(lending.with_new_counters(t("tools"), done.where(F.col("out_after").isNotNull())),
-                   f"{out_dir}/tools")
+    changed = done.where(F.col("out_after").isNotNull())
+    write_catalog(lending.with_new_counters(t("tools", ITEM_COLS), changed), t("tools"), out_dir)
     logged = (lending.distinct_requests(t("requests"))
               .where((F.col("action") == CHECK_IN) & F.col("tool_id").isNotNull()))
     ledger = t("ledger", LEDGER_COLS)

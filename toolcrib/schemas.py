@@ -21,6 +21,9 @@ def _schema(*cols) -> T.StructType:
 
 TOOLS = _schema(("id", L), ("name", S), ("category", S), ("quantity", I), ("current_out", I),
                 ("image_full", BIN), ("image_thumb", BIN))
+#: The catalog's photos, and its other columns. Photos are large, so most jobs leave them on disk.
+PHOTO_COLS = ["image_full", "image_thumb"]
+ITEM_COLS = [c for c in TOOLS.fieldNames() if c not in PHOTO_COLS]
 USERS = _schema(("id", L), ("name", S), ("pin", S))
 LEDGER = _schema(("id", L), ("tool_id", L), ("user_name", S), ("action", S), ("ts", TS))
 REQUESTS = _schema(("id", L), ("tool_id", L), ("user_name", S), ("action", S), ("is_admin", B),
@@ -35,6 +38,9 @@ SUPPLIES = _schema(("id", S), ("name", S), ("category_id", S), ("quantity", I),
 CATEGORIES = _schema(("id", S), ("name", S))
 LEGACY_LINES = _schema(("source", S), ("line_no", I), ("line", S))
 
+#: Default of a column that gets the time of its insert.
+NOW = "now"
+
 #: Result of applying lending requests: the request plus what happened to it.
 OUTCOMES = _schema(("id", L), ("tool_id", L), ("user_name", S), ("action", S), ("is_admin", B),
                    ("ts", TS), ("outcome", S), ("out_after", I), ("holder_after", S))
@@ -84,16 +90,16 @@ SPECS = {
     "users": TableSpec("users", USERS, primary_key="id", unique=("name",)),
     "ledger": TableSpec(
         "ledger", LEDGER, primary_key="id",
-        rules=(Rule("action_domain", "action IN ('check_out', 'check_in')"),),
+        rules=(Rule("action_domain", "action IN ('check_out', 'check_in')"),), defaults={"ts": NOW},
         foreign_keys=(ForeignKey("tool_id", "tools", "id", "cascade"),)),
-    "notes": TableSpec("notes", NOTES, primary_key="id"),
+    "notes": TableSpec("notes", NOTES, primary_key="id", defaults={"ts": NOW}),
     "requests": TableSpec("requests", REQUESTS, primary_key="id"),
     "supplies": TableSpec(
         "supplies", SUPPLIES, primary_key="id",
         rules=(Rule("not_null_name", "name IS NOT NULL"),
                Rule("not_null_quantity", "quantity IS NOT NULL"),
                Rule("not_null_reorder_threshold", "reorder_threshold IS NOT NULL")),
-        defaults={"quantity": 0, "reorder_threshold": 0},
+        defaults={"quantity": 0, "reorder_threshold": 0, "created_at": NOW},
         foreign_keys=(ForeignKey("category_id", "categories", "id", "set_null"),)),
     "categories": TableSpec("categories", CATEGORIES, primary_key="id", unique=("name",)),
 }

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from toolcrib.schemas import TABLE_SCHEMAS
+from toolcrib.schemas import PHOTO_COLS, TABLE_SCHEMAS
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -54,3 +54,15 @@ def write_snapshot(df: DataFrame, path: str, mode: str = "errorifexists",
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
+
+
+def write_catalog(items: DataFrame, earlier: DataFrame, out_dir: str) -> None:
+    """Write changed items to ``tools``, and the photos of the earlier catalog to ``tool_photos``.
+
+    Photos are stored by item id and copied as they are read, so no join or shuffle moves
+    their bytes when only other columns change. ``changes.with_photos`` puts both together;
+    photos of deleted items find no item there.
+    """
+    write_snapshot(items, f"{out_dir}/tools")
+    stored = earlier.select("id", *PHOTO_COLS).where(" OR ".join(f"{c} IS NOT NULL" for c in PHOTO_COLS))
+    write_snapshot(stored, f"{out_dir}/tool_photos")
