@@ -188,8 +188,11 @@ def test_quoted_fields_and_odd_lines(spark):
     assert rejects.count() == 0
 
 
-def test_exports_report_covers_every_file(spark, sf01):
+def test_exports_report_covers_every_file(spark, sf01, tmp_path, monkeypatch):
+    monkeypatch.setattr(LJ, "run_dir", lambda spark, job: str(tmp_path / job))
     report = LJ.import_legacy_exports(spark, sf01).collect()
+    rejects = spark.read.parquet(str(tmp_path / "legacy-exports" / "rejects")).groupBy("source").count().collect()
+    assert {r.source: r["count"] for r in rejects} == {r.source: r.rejected for r in report if r.rejected}
     n_files = pd.read_parquet(os.path.join(sf01, "legacy_lines.parquet")).source.nunique()
     assert len(report) == n_files
     assert all(r.kept + r.rejected == r.lines and r.kept >= 0 for r in report)

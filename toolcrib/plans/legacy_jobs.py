@@ -63,15 +63,17 @@ def import_legacy_exports(spark: SparkSession, base_dir: str) -> DataFrame:
     write_snapshot(ledger, f"{out}/ledger")
     write_snapshot(notes, f"{out}/notes")
     write_snapshot(roster, f"{out}/roster")
-    rejects = item_rejects.unionByName(ledger_rejects)
-    write_snapshot(rejects, f"{out}/rejects")
 
     layouts = {**legacy.ITEM_FILES, **legacy.LEDGER_FILES, **legacy.ROSTER_FILES, **legacy.NOTE_FILES}
     body = legacy.data_lines(lines, layouts)
     roster_kept = body.where(F.col("kind").isin("users", "roster") & (legacy.field(0) != "")).select("source", "line_no")
-    kept = (spark.read.parquet(f"{out}/ledger").select("source", "line_no")
-            .unionByName(spark.read.parquet(f"{out}/notes").select("source", "line_no"))
-            .unionByName(roster_kept)
+    texts_kept = spark.read.parquet(f"{out}/notes").select("source", "line_no").unionByName(roster_kept)
+    in_roster = F.col("kind").isin(*legacy.ROSTER_FILES.values())
+    text_rejects = (body.where(in_roster | F.col("kind").isin(*legacy.NOTE_FILES.values()))
+                        .join(texts_kept, ["source", "line_no"], "left_anti")
+                        .select("source", "line_no", F.when(in_roster, "no_name").otherwise("no_entry").alias("reason")))
+    write_snapshot(item_rejects.unionByName(ledger_rejects).unionByName(text_rejects), f"{out}/rejects")
+    kept = (spark.read.parquet(f"{out}/ledger").select("source", "line_no").unionByName(texts_kept)
             .unionByName(body.where(F.col("kind").isin(*legacy.ITEM_FILES.values())).select("source", "line_no")
                              .join(spark.read.parquet(f"{out}/rejects"), ["source", "line_no"], "left_anti")))
     per_file = lines.groupBy("source").agg(F.count_if(F.col("line_no") > 1).alias("lines"))
