@@ -73,6 +73,19 @@ def test_copies_of_a_page_make_no_template(spark):
     assert {r.text for r in out if r.page_id < 20} == {"One story\ntold often"} and len(out) == 24
 
 
+def test_near_copies_of_an_article_make_no_template(spark):
+    # Made-up pages: one article under many urls, with another script, comment, menu and word each time.
+    words = [f"word{i}" for i in range(90)]
+    page = "<script>track({0})</script><!-- {0} --><nav>Menu {0}</nav><article><p>{1}</p><p>{2}</p><p>{3}</p></article>"
+    rows = [(i, f"http://a.org/x?page={i}", page.format(i, " ".join(words[:40]), " ".join(words[40:]), f"Page {i}"))
+            for i in range(30)]
+    rows += [(100 + i, f"http://a.org/{i}", page.format(i, f"Story {i} of old", "All rights kept", i)) for i in range(6)]
+    out = {r.page_id: r.text for r in html_extract.extract_main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(out[i] == f"{' '.join(words[:40])}\n{' '.join(words[40:])}\nPage {i}" for i in range(30))
+    assert out[103] == "Story 3 of old\n3"
+
+
 def test_personal_data(spark):
     # Made-up addresses and numbers.
     text = "é a.b@c.example.org, 192.0.2.1 or 300.1.1.1; 4000 0000 0000 0002 +44 20 7946 0018."

@@ -12,9 +12,10 @@ fit in a task. A template is smaller than a page or two; templates meet their pa
 that Spark plans by their measured size.
 
 Defined results: null and empty pages give an empty text. Pages without a host share one
-template of their own. A host of few pages has no template, so only the names decide. Repeated
-pages are read alike and count once for the template, else the copies of one article would make
-a template of it. An empty table gives no rows.
+template of their own. A host of few articles has no template, so only the names decide. Pages
+whose main slots hold the same text, or nearly the same, count once for the template, whatever
+stands around it; else the copies of one article would make a template of it. An empty table
+gives no rows.
 """
 
 from __future__ import annotations
@@ -29,10 +30,11 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from toolcrib.llm.near_copies import near_copies, sketch
 from toolcrib.session import run_dir, ship_package
 
-#: A template token is on this share of a host's pages, and on so many pages at least.
-SHARE, LEAST_PAGES = 0.8, 5
+#: A template token is around this share of a host's articles, and around so many at least.
+SHARE, LEAST_ARTICLES = 0.8, 5
 
 #: Elements whose content is never shown as text.
 HIDDEN = "script|style|noscript|template|textarea|select|svg|iframe|title|head"
@@ -95,35 +97,64 @@ def _token(path: str, text: str) -> int:
     return xxhash.xxh3_64_intdigest(f"{path}\n{' '.join(text.split())}") - (1 << 63)
 
 
-def page_tokens(pages: DataFrame, host: str = "host", page: str = "html") -> DataFrame:
-    """``host``, ``page`` (a hash), and each ``token`` of a page with its count ``times``; copies of a page are one."""
+def read_articles(pages: DataFrame, host: str = "host", page: str = "html") -> DataFrame:
+    """``host``, ``article`` (a hash of the host and the main text), the text's ``sketch``, and the ``tokens`` of
+    a page that holds it with their counts; pages with equal main text are one."""
     ship_package(pages.sparkSession)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = [Counter(_token(path, text) for path, text, _, _ in read_page(value.as_py() or "")
-                              if not text or text.strip()) for value in batch.column(2)]
+            articles, sketches, tokens = [], [], []
+            for site, value in zip(batch.column(0), batch.column(2), strict=True):
+                parts = list(read_page(value.as_py() or ""))
+                text = _main_text(parts, [bool(text.strip()) for _, text, _, _ in parts])
+                articles.append(_token(site.as_py() or "", text))
+                sketches.append(sketch(text))
+                tokens.append(list(Counter(_token(path, text) for path, text, _, _ in parts if not text or text.strip()).items()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array([list(c.items()) for c in counts], pa.map_(pa.int64(), pa.int64()))],
-                names=["host", "page", "tokens"])
+                [batch.column(0), batch.column(1), pa.array(articles, pa.int64()), pa.array(sketches, pa.binary()),
+                 pa.array(tokens, pa.map_(pa.int64(), pa.int64()))], names=["host", "page", "article", "sketch", "tokens"])
 
     found = pages.select(F.col(host), F.xxhash64(page), F.col(page)).mapInArrow(
-        work, "host string, page long, tokens map<long,long>")
-    return (found.groupBy("host", "page").agg(F.first("tokens").alias("tokens"))
-            .select("host", "page", F.explode("tokens").alias("token", "times")))
+        work, "host string, page long, article long, sketch binary, tokens map<long,long>")
+    return (found.groupBy("host", "article").agg(F.min_by(F.struct("sketch", "tokens"), "page").alias("first"))
+            .select("host", "article", "first.*"))
 
 
 def deduce_templates(pages: DataFrame, host: str = "host", page: str = "html") -> DataFrame:
-    """For each host its ``classes``: arrays of tokens that share one occurrence vector on nearly all pages."""
-    totals = pages.groupBy(F.col(host).alias("host")).agg(F.count_distinct(F.xxhash64(page)).alias("host_pages"))
-    vectors = page_tokens(pages, host, page).groupBy("host", "token").agg(
-        F.count(F.lit(1)).alias("pages"), F.bit_xor(F.xxhash64("page", "times")).alias("vector"))
-    frequent = (vectors.where(F.col("pages") >= LEAST_PAGES).join(totals, "host")
-                .where(F.col("pages") >= SHARE * F.col("host_pages")))
+    """For each host its ``classes``: arrays of tokens that share one occurrence vector around nearly all articles."""
+    spark = pages.sparkSession
+    articles = read_articles(pages, host, page)
+    path = run_dir(spark, "page-articles")
+    articles.write.parquet(path)
+    articles = spark.read.schema(articles.schema).parquet(path)
+    articles = articles.join(near_copies(articles, "host", "article"), "article", "left_anti")
+    totals = articles.groupBy("host").agg(F.count(F.lit(1)).alias("host_articles"))
+    vectors = (articles.select("host", "article", F.explode("tokens").alias("token", "times")).groupBy("host", "token")
+               .agg(F.count(F.lit(1)).alias("articles"), F.bit_xor(F.xxhash64("article", "times")).alias("vector")))
+    frequent = (vectors.where(F.col("articles") >= LEAST_ARTICLES).join(totals, "host")
+                .where(F.col("articles") >= SHARE * F.col("host_articles")))
     classes = frequent.groupBy("host", "vector").agg(F.collect_list("token").alias("tokens"))
     return classes.groupBy("host").agg(F.collect_list("tokens").alias("classes"))
 
 
+def _main_text(parts: list[tuple[str, str, bool, bool]], own_parts: list[bool]) -> str:
+    """The blocks of the main slots that have text of the page's own, joined by line ends."""
+    marked = [bool(re.search(r"/(?:article|main)\.", path)) for path, _, _, _ in parts]
+    only_marked = any(m and text.strip() and not aside for m, (_, text, _, aside) in zip(marked, parts))
+    blocks: list[list[str]] = [[]]
+    own = [False]  # whether a block has text of the page's own; a sentence may well start like all others
+    for (_, text, starts, aside), own_part, main in zip(parts, own_parts, marked, strict=True):
+        if starts:
+            blocks.append([])
+            own.append(False)
+        if text and not aside and (main or not only_marked):
+            blocks[-1].append(text)
+            own[-1] |= own_part
+    lines = (" ".join(html.unescape("".join(block)).split()) for block, kept in zip(blocks, own) if kept)
+    return "\n".join(line for line in lines if line)
+
+
 def slot_text(page: str, classes: list[list[int]]) -> str:
     """The text of a page's main slots, blocks joined by line ends.
 
@@ -136,19 +167,8 @@ def slot_text(page: str, classes: list[list[int]]) -> str:
         template = {token for tokens_of_class in classes if here.issuperset(tokens_of_class) for token in tokens_of_class}
     else:
         template = set()
-    marked = [bool(re.search(r"/(?:article|main)\.", path)) for path, _, _, _ in parts]
-    only_marked = any(m and text.strip() and not aside for m, (_, text, _, aside) in zip(marked, parts))
-    blocks: list[list[str]] = [[]]
-    own = [False]  # whether a block has text of the page's own; a sentence may well start like all others
-    for (_, text, starts, aside), token, main in zip(parts, tokens, marked, strict=True):
-        if starts:
-            blocks.append([])
-            own.append(False)
-        if text and not aside and (main or not only_marked):
-            blocks[-1].append(text)
-            own[-1] |= bool(text.strip()) and token not in template
-    lines = (" ".join(html.unescape("".join(block)).split()) for block, kept in zip(blocks, own) if kept)
-    return "\n".join(line for line in lines if line)
+    return _main_text(parts, [bool(text.strip()) and token not in template
+                              for (_, text, _, _), token in zip(parts, tokens, strict=True)])
 
 
 def extract_main_text(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
