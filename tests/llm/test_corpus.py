@@ -73,6 +73,17 @@ def test_copies_of_a_page_make_no_template(spark):
     assert {r.text for r in out if r.page_id < 20} == {"One story\ntold often"} and len(out) == 24
 
 
+@pytest.mark.parametrize("page", [
+    '<body class="single no-sidebar"><p>Story</p><div class="sidebar">x</div></body>',
+    '<body class="sidebar"><article class="post has-share share"><p>Story</p><div class="share-buttons">x</div></article>',
+    '<div class="with-sidebar"><p>Story</p><div id="comments-area">x</div></div>',
+    '<html><head><title>x</title><script>var a="<p>";</script><body><p>Story</p>',
+    '<head><meta charset="utf-8"><title>x</title><p>Story</p>',
+])
+def test_layout_names_and_open_heads_keep_the_text(page):
+    assert html_extract.slot_text(page, []) == "Story"
+
+
 def test_near_copies_of_an_article_make_no_template(spark):
     # Made-up pages: one article under many urls, with another script, comment, menu and word each time.
     words = [f"word{i}" for i in range(90)]

@@ -36,15 +36,21 @@ from toolcrib.session import run_dir, ship_package
 #: A template token is around this share of a host's articles, and around so many at least.
 SHARE, LEAST_ARTICLES = 0.8, 5
 
-#: Elements whose content is never shown as text.
-HIDDEN = "script|style|noscript|template|textarea|select|svg|iframe|title|head"
+#: Elements whose content is never shown as text. A head needs no entry: its other elements hold no
+#: text, and it ends at the first thing that can't stand in it, whether it is closed or not.
+HIDDEN = "script|style|noscript|template|textarea|select|svg|iframe|title"
 #: Elements around content that isn't the page's main text.
 ASIDE = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "button"}
-#: Words in a class, id or role that say the same.
+#: Classes, ids and roles that say the same. Whole names count, as "no-sidebar" or "has-share" only describe a
+#: layout; a name may join several of these words, or one with its place or shape.
+_WORDS = (r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|popup|modal|newsletter|"
+          r"subscribe|nav|navbar|navigation|menu|breadcrumbs?|sidebar|aside|widget|related|share|sharing|social|footer|header|"
+          r"masthead|comments?|replies|respond|disqus|login|search|pagination|complementary|contentinfo)")
 ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|popup|modal|newsletter|"
-    r"subscribe|nav\w*|menu|breadcrumbs?|sidebar|aside|widget|related|share|sharing|social|footer|header|masthead|"
-    r"comments?|replies|respond|disqus|login|search|pagination|complementary|contentinfo)(?:$|[\s_-])", re.I)
+    rf"(?<!\S)(?:(?:site|main|top|primary|secondary)[_-]+)?{_WORDS}(?:[_-]+(?:{_WORDS}|area|bar|block|box|buttons|container|"
+    r"form|inner|links|list|posts|section|slot|wrapper|\d+))*(?!\S)", re.I)
+#: Elements that hold the main text whatever they are called.
+NEVER_ASIDE = {"html", "body", "main", "article"}
 MAIN = {"article", "main"}
 #: Elements that start and end a block of text.
 BLOCKS = {"address", "article", "blockquote", "body", "center", "dd", "details", "div", "dl", "dt", "fieldset", "figcaption",
@@ -86,7 +92,8 @@ def read_page(page: str) -> Iterator[tuple[str, str, bool, bool]]:
                 del around[len(open_tags) - 1 - open_tags[::-1].index(tag):]
         elif not part["more"].endswith("/"):
             names = _names(part["more"])
-            aside = around[-1][2] or tag in ASIDE or bool(names and ASIDE_NAMES.search(names))
+            aside = around[-1][2] or tag in ASIDE or bool(
+                names and tag not in NEVER_ASIDE and ASIDE_NAMES.search(names))
             around.append((tag, f"{around[-1][1]}/{tag}.{names}" if len(around) < 50 else around[-1][1], aside))
             yield around[-1][1], "", block, aside
     if last < len(page):
