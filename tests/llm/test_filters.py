@@ -43,6 +43,18 @@ def test_boilerplate_lines(spark):
     assert len(out) == len(rows) and line_dedup.drop_boilerplate(docs.limit(0)).count() == 0
 
 
+def test_long_lines_on_few_pages(spark):
+    # Made-up pages: a passage on 3 % of a site's articles goes; an article told 20 times with small changes stays.
+    passage = "This passage of more than forty characters stands on pages about other things"
+    story = "\n".join(" ".join(f"word{i}" for i in range(n, n + 30)) for n in range(0, 120, 30))
+    rows = [(i, "site", f"story {i} of its own\n{passage if i < 12 else 'short'} \nend {i}") for i in range(400)]
+    rows += [(1000 + i, "site", f"{story}\nread {i} times") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    out = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(docs).collect()}
+    assert all(out[i] == f"story {i} of its own\nend {i}" for i in range(12))
+    assert all(out[1000 + i] == f"{story}\nread {i} times" for i in range(20))
+
+
 def test_benchmark_text(spark):
     item = " ".join(f"w{i}" for i in range(20))
     bench = spark.createDataFrame([(10, item), (9, "Short, item!"), (9, "Short, item!"), (None, "lost id"), (3, None), (4, "")],

@@ -4,9 +4,13 @@ For each site, the pages that contain a line are divided by all its pages; a lin
 ratio goes from every page of that site. A page that occurs several times counts once, else
 the copies of one article would make boilerplate of it.
 
-Lines are compared by the 64-bit hash of their text without white space around it. A site has
-at most (lines per page) / ratio lines above the ratio, so they fit in one array per site;
-Spark broadcasts the arrays where their measured size allows it and joins by site otherwise.
+Short lines may recur by chance, so they need a high ratio. A long line doesn't, so a few pages
+are enough; but near copies of an article share long lines too, so for these lines all near
+copies count as one page, and an article told several times is kept.
+
+Lines are compared by the 64-bit hash of their text without white space around it. The lines of
+a site form one array; Spark broadcasts the arrays where their measured size allows it and joins
+by site otherwise.
 
 Defined results: null texts stay null, blank lines stay, and a text of boilerplate alone
 becomes an empty one; no row is removed. Pages without a site are left as they are. Repeated
@@ -15,13 +19,19 @@ rows are cleaned alike. An empty table gives an empty result. Other columns pass
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from toolcrib.session import run_dir
+from toolcrib.llm.near_copies import near_copies, sketch
+from toolcrib.session import run_dir, ship_package
 
 #: A line is boilerplate on more than this share of a site's pages, and on so many pages at least.
 RATIO, LEAST_PAGES = 0.1, 5
+#: The same for lines of so many characters.
+LONG, LONG_RATIO, LONG_LEAST_PAGES = 40, 0.001, 3
 WHITE = " \t\n\x0b\f\r"
 
 
@@ -29,30 +39,62 @@ def _line_key(line: Column) -> Column:
     return F.xxhash64(F.btrim(line, F.lit(WHITE)))
 
 
+def _is_long(line: Column) -> Column:
+    return F.length(F.btrim(line, F.lit(WHITE))) >= LONG
+
+
+def _saved(table: DataFrame, job: str) -> DataFrame:
+    """``table`` written and read again, so that Spark plans its joins by the size it really has."""
+    path = run_dir(table.sparkSession, job)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def _around_articles(docs: DataFrame, lines: DataFrame, site: str, text: str) -> DataFrame:
+    """``site``, ``line`` and on how many ``pages`` it is, near copies being one, for the long ``lines`` of each site."""
+    ship_package(docs.sparkSession)
+    keys = F.transform(F.filter(F.split(F.col(text), "\n"), _is_long), _line_key)
+    holders = (docs.select(F.col(site).alias("site"), F.col(text)).join(lines, "site")
+               .select("site", F.xxhash64("site", text).alias("page"), F.array_intersect("lines", keys).alias("held"), text)
+               .where(F.size("held") > 0))
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sketches = pa.array([sketch(value.as_py()) for value in batch.column(3)], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], sketches], names=["site", "page", "held", "sketch"])
+
+    pages = _saved(holders.mapInArrow(work, "site string, page long, held array<long>, sketch binary")
+                   .groupBy("site", "page").agg(F.first("held").alias("held"), F.first("sketch").alias("sketch")), "line-pages")
+    return (pages.join(near_copies(pages, "site", "page"), "page", "left_anti").select("site", F.explode("held").alias("line"))
+            .groupBy("site", "line").agg(F.count(F.lit(1)).alias("pages")))
+
+
 def boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "text", ratio: float = RATIO,
                       least_pages: int = LEAST_PAGES) -> DataFrame:
     """``lines``, the hashes of the boilerplate lines of each ``site`` that has any."""
+    docs = docs.where(F.col(site).isNotNull() & F.col(text).isNotNull()).withColumn(site, F.col(site).cast("string"))
     filled = F.filter(F.split(F.col(text), "\n"), lambda line: F.btrim(line, F.lit(WHITE)) != "")
-    pages = (docs.where(F.col(site).isNotNull() & F.col(text).isNotNull())
-             .select(F.col(site).alias("site"), F.xxhash64(text).alias("page"),
-                     F.array_distinct(F.transform(filled, _line_key)).alias("lines"))
+    keyed = F.transform(filled, lambda line: F.struct(_line_key(line).alias("line"), _is_long(line).alias("long")))
+    pages = (docs.select(F.col(site).alias("site"), F.xxhash64(text).alias("page"), F.array_distinct(keyed).alias("lines"))
              .groupBy("site", "page").agg(F.first("lines").alias("lines")))
     totals = pages.groupBy("site").agg(F.count(F.lit(1)).alias("site_pages"))
-    holding = (pages.select("site", F.explode("lines").alias("line"))
-               .groupBy("site", "line").agg(F.count(F.lit(1)).alias("pages"))
-               .where(F.col("pages") >= least_pages))
-    return (holding.join(totals, "site").where(F.col("pages") > ratio * F.col("site_pages"))
+    holding = (pages.select("site", F.inline("lines")).groupBy("site", "line", "long").agg(F.count(F.lit(1)).alias("pages"))
+               .where(F.col("pages") >= F.when(F.col("long"), LONG_LEAST_PAGES).otherwise(least_pages)).join(totals, "site")
+               .where(F.col("pages") > F.when(F.col("long"), LONG_RATIO).otherwise(ratio) * F.col("site_pages")))
+    found = _saved(holding, "repeated-lines")
+    long_lines = _saved(found.where("long").groupBy("site").agg(F.collect_set("line").alias("lines")), "long-lines")
+    recounted = (_around_articles(docs, long_lines, site, text).where(F.col("pages") >= LONG_LEAST_PAGES)
+                 .join(found.select("site", "site_pages").distinct(), "site")
+                 .where(F.col("pages") > LONG_RATIO * F.col("site_pages")))
+    return (found.where("NOT long").select("site", "line").unionByName(recounted.select("site", "line"))
             .groupBy("site").agg(F.collect_set("line").alias("lines")))
 
 
 def drop_boilerplate(docs: DataFrame, site: str = "source", text: str = "text", ratio: float = RATIO,
                      least_pages: int = LEAST_PAGES) -> DataFrame:
     """``docs`` without their sites' boilerplate lines, and ``n_dropped_lines``."""
-    spark = docs.sparkSession
-    found = boilerplate_lines(docs, site, text, ratio, least_pages)
-    path = run_dir(spark, "boilerplate-lines")
-    found.write.parquet(path)  # so that Spark plans the join by the size it really has
-    found = spark.read.schema(found.schema).parquet(path).select(F.col("site").alias("_site"), F.col("lines").alias("_lines"))
+    found = _saved(boilerplate_lines(docs, site, text, ratio, least_pages), "boilerplate-lines").select(
+        F.col("site").alias("_site"), F.col("lines").alias("_lines"))
     lines = F.split(F.col(text), "\n")
     kept = F.filter(lines, lambda line: ~F.array_contains("_lines", _line_key(line)))
     cleaned = docs.drop("n_dropped_lines").join(found, F.col(site) == F.col("_site"), "left").withColumn("_kept", kept)
