@@ -153,3 +153,50 @@ def floored_final_count(df: DataFrame, key: str, order: list[Column | str], step
     chunks = chunks.withColumn("_off", F.coalesce(F.sum("_tot").over(before), F.lit(0)).cast("long"))
     agg = chunks.groupBy(key).agg(F.sum("_tot").alias("_total"), F.min(F.col("_off") + F.col("_cmin")).alias("_low"))
     return agg.select(key, (F.col("_total") - F.least(F.lit(0), F.col("_low"))).cast("long").alias(name))
+
+
+def _counter_chunks(df: DataFrame, key: str, order: list[Column | str], step: str) -> tuple[DataFrame, DataFrame]:
+    """Rows with their chunk's running sum ``_ls``, and per (chunk, key) what came before the chunk.
+
+    ``_lm`` is the lowest running sum at the -1 steps before the row in its chunk. Of all
+    earlier chunks of the key, ``_off`` is the sum and ``_pmin`` the lowest running sum at a -1.
+    """
+    tagged = chunked(df, order, [key])
+    rows = Window.partitionBy("_pid", key).orderBy("_pos")
+    summed = tagged.withColumn("_ls", F.sum(step).over(rows.rowsBetween(Window.unboundedPreceding, 0)).cast("long"))
+    scanned = summed.withColumn("_lm", F.min(F.when(F.col(step) < 0, F.col("_ls"))).over(
+        rows.rowsBetween(Window.unboundedPreceding, -1)))
+    up = F.col(step) > 0
+    chunks = scanned.groupBy("_pid", key).agg(
+        F.sum(step).cast("long").alias("_tot"), F.min(F.when(F.col(step) < 0, F.col("_ls"))).alias("_cmin"),
+        F.max(F.when(up, F.col("_ls"))).alias("_cmax"), F.max(F.when(up, F.col("_ls") - F.col("_lm"))).alias("_rise"))
+    before = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunks.withColumn("_off", F.coalesce(F.sum("_tot").over(before), F.lit(0)).cast("long"))
+    return scanned, chunks.withColumn("_pmin", F.min(F.col("_off") + F.col("_cmin")).over(before))
+
+
+def counter_effects(df: DataFrame, key: str, order: list[Column | str], step: str) -> DataFrame:
+    """Per key, what its steps do to a counter from any start: a replay in four numbers.
+
+    A +1 step adds one; a -1 step takes one away, but leaves no less than zero. From ``start``,
+    the counter ends at the greater of ``start + shift`` and ``least``. Its highest value right
+    after a +1 is the greater of ``start + peak_shift`` and ``peak_least``. A number that nothing
+    sets is NULL, which ``greatest`` ignores. Chunks are summed up where they lie, so an item with
+    a third of all rows is shared by many tasks.
+    """
+    _, chunks = _counter_chunks(df, key, order, step)
+    low = F.min(F.col("_off") + F.col("_cmin"))
+    return chunks.groupBy(key).agg(
+        F.sum("_tot").alias("shift"), (F.sum("_tot") - low).alias("least"),
+        F.max(F.col("_off") + F.col("_cmax")).alias("peak_shift"),
+        F.max(F.greatest("_rise", F.col("_off") + F.col("_cmax") - F.col("_pmin"))).alias("peak_least"))
+
+
+def counter_changes(df: DataFrame, key: str, order: list[Column | str], step: str) -> DataFrame:
+    """Add ``before`` and ``after``: each key's counter around each row, from zero and never below it."""
+    scanned, chunks = _counter_chunks(df, key, order, step)
+    start = F.col("_off") + F.greatest(F.lit(0), -F.col("_pmin"))
+    out = _join_on_chunk(scanned, chunks.select("_pid", key, start.alias("_start")), [key])
+    before = F.col("_ls") - F.col(step) + F.greatest("_start", -F.col("_lm"))
+    return out.select(*df.columns, before.cast("long").alias("before"),
+                      F.greatest(before + F.col(step), F.lit(0)).cast("long").alias("after"))
