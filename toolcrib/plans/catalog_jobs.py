@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from toolcrib.functions.text import WHITESPACE_SQL
-from toolcrib.operators import changes
+from toolcrib.operators import changes, merging
+from toolcrib.operators.filing import suggest_categories
 from toolcrib.schemas import ITEM_COLS, PHOTO_COLS, TOOLS
 from toolcrib.session import run_dir
 from toolcrib.sources.tables import Tables, table_path, write_catalog, write_snapshot
@@ -95,6 +96,33 @@ def load_catalog_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/quarantine")
 
 
+def run_merge(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
+    """Merge items entered more than once; write catalog, ledger, the map of ids and a report."""
+    t = Tables(spark, base_dir)
+    paths = {name: f"{out_dir}/{name}" for name in ("groups", "surviving_ids", "tools", "ledger", "report")}
+
+    def written(name: str, rows: DataFrame) -> DataFrame:
+        return spark.read.schema(rows.schema).parquet(write_snapshot(rows, paths[name]))
+
+    tools = t("tools", ITEM_COLS)
+    groups = written("groups", merging.merged_groups(tools))
+    removed = written("surviving_ids", merging.surviving_ids(tools, groups))
+    write_catalog(merging.merge_items(tools, groups, removed), t("tools"), out_dir)
+    ledger = written("ledger", merging.move_references(t("ledger", LEDGER_COLS), removed))
+    written("report", merging.merge_report(groups, ledger))
+    return paths
+
+
+def merge_duplicate_tools(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge items whose names differ only in case or outer whitespace; returns the survivors."""
+    return spark.read.parquet(run_merge(spark, base_dir, run_dir(spark, "merge-tools"))["report"])
+
+
+def suggest_item_categories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A category for every item, learned from the names of the others."""
+    return suggest_categories(Tables(spark, base_dir)("tools", ["id", "name", "category"]))
+
+
 # ------------------------------------------------------------------ oracle SQL
 
 _WINNERS_SQL = f"""
@@ -155,3 +183,15 @@ WHERE id NOT IN (SELECT tool_id FROM tool_deletes)"""
 
 LOAD_CATALOG_SNAPSHOT_SQL = """
 SELECT id, quantity, 'negative_quantity' AS reason FROM tools WHERE quantity < 0"""
+
+
+MERGE_DUPLICATE_TOOLS_SQL = f"""
+WITH f AS (SELECT *, lower(trim(name, {_STRIP})) AS k FROM tools WHERE length(trim(name, {_STRIP})) > 0),
+g AS (SELECT k, min(id) AS id, arg_min(name, id) AS name, max(id) AS last_id, sum(coalesce(current_out, 0)) AS units,
+             count(*) - 1 AS removed FROM f GROUP BY k HAVING count(*) > 1),
+l AS (SELECT g.id AS survivor, l.* FROM ledger l JOIN f ON f.id = l.tool_id JOIN g ON g.k = f.k),
+h AS (SELECT survivor, count(*) OVER (PARTITION BY survivor) AS n, CASE WHEN action = 'check_out' THEN user_name END AS holder
+      FROM l QUALIFY row_number() OVER (PARTITION BY survivor ORDER BY ts DESC NULLS FIRST, id DESC) = 1)
+SELECT g.id, g.name, t.category, t.quantity, CAST(g.units AS INTEGER) AS current_out, g.removed,
+       coalesce(h.n, 0) AS ledger_rows, h.holder
+FROM g JOIN tools t ON t.id = g.last_id LEFT JOIN h ON h.survivor = g.id"""

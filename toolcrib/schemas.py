@@ -103,3 +103,28 @@ SPECS = {
         foreign_keys=(ForeignKey("category_id", "categories", "id", "set_null"),)),
     "categories": TableSpec("categories", CATEGORIES, primary_key="id", unique=("name",)),
 }
+
+
+#: The second schema: UUID keys, and categories and users as tables of their own.
+EXTENDED_SPECS = {
+    "users": TableSpec(
+        "users", _schema(("id", S), ("full_name", S), ("email", S), ("role", S), ("created_at", TS)),
+        primary_key="id", unique=("email",), defaults={"role": "user", "created_at": NOW},
+        rules=(Rule("not_null_full_name", "full_name IS NOT NULL"), Rule("role_domain", "role IN ('admin', 'user')"))),
+    "categories": TableSpec(
+        "categories", CATEGORIES, primary_key="id", unique=("name",), rules=(Rule("not_null_name", "name IS NOT NULL"),)),
+    "tools": TableSpec(
+        "tools", _schema(("id", S), ("name", S), ("category_id", S), ("quantity", I), ("current_out", I),
+                         ("location", S), ("condition", S), ("notes", S), ("created_at", TS)),
+        primary_key="id", defaults={"quantity": 1, "current_out": 0, "created_at": NOW},
+        rules=(Rule("not_null_name", "name IS NOT NULL"), Rule("not_null_quantity", "quantity IS NOT NULL"),
+               Rule("not_null_current_out", "current_out IS NOT NULL")),
+        foreign_keys=(ForeignKey("category_id", "categories", "id", "set_null"),)),
+    "transactions": TableSpec(
+        "transactions", _schema(("id", S), ("tool_id", S), ("user_id", S), ("user_name", S), ("action", S),
+                                ("note", S), ("ts", TS)),
+        primary_key="id", defaults={"ts": NOW},
+        rules=(Rule("not_null_action", "action IS NOT NULL"),
+               Rule("action_domain", "action IN ('check_out', 'check_in')")),
+        foreign_keys=(ForeignKey("tool_id", "tools", "id", "cascade"), ForeignKey("user_id", "users", "id", "set_null"))),
+}
