@@ -2,11 +2,12 @@
 
 import datetime as dt
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
-from toolcrib.operators import lending
+from toolcrib.operators import fold_chunks, lending
 from toolcrib.operators.sequence import chunked
 from toolcrib.plans import lending_jobs as L
 from toolcrib.schemas import LEDGER, REQUESTS, TOOLS
@@ -100,3 +101,15 @@ def test_real_batch_split_into_chunks_matches_sql(many_chunks, sf01, guarded):
     job = L.apply_lending_batch if guarded else L.apply_requests_unguarded
     sql = L.APPLY_LENDING_BATCH_SQL if guarded else L.APPLY_REQUESTS_UNGUARDED_SQL
     check_against_sql(job(many_chunks, sf01), sf01, sql, label="split batch")
+
+
+@pytest.mark.parametrize("quantity", [0, 50])
+def test_work_grows_with_the_clicks(quantity):
+    # Made-up clicks, each by a user of its own. Copying every start state at each click would take hours.
+    clicks = 100_000
+    runs = fold_chunks.Runs(0, 60, quantity, guarded=True)
+    began = time.monotonic()
+    for i in range(clicks):
+        runs.click("check_in" if i % 3 else "check_out", f"user {i}", False)
+    assert sum(1 for _ in runs.ends()) >= clicks // 2
+    assert time.monotonic() - began < 30

@@ -10,6 +10,9 @@ are ranges that move together and only split at 0 and at the quantity, so an ite
 thousands of units costs no more than one with a few. The per-chunk result, a small table
 "start states -> end state", is composed chunk after chunk per item to find each chunk's
 true start, and then every chunk is folded in parallel from that start.
+
+A click only touches the runs whose state it can change, and start states that move together are
+passed on as a whole, so the work grows with the number of clicks, however many users they come from.
 """
 
 from __future__ import annotations
@@ -44,110 +47,157 @@ STARTS = T.StructType([
 SYM = "\u0000start-holder"
 
 
-def _split(state: tuple, starts: list, bound: int) -> tuple[list, list]:
-    """The start ranges of a run whose counter is below ``bound`` now, and the others."""
-    moves, value, _ = state
-    if not moves:
-        return (starts, []) if value < bound else ([], starts)
-    edge = bound - value
-    return ([(low, min(high, edge - 1), cls) for low, high, cls in starts if low < edge],
-            [(max(low, edge), high, cls) for low, high, cls in starts if high >= edge])
+#: Start states of a run: ranges ``(low, high)`` of the start counter, each with its holder classes. Classes
+#: are kept as one class or a pair of such trees, so that two runs merge without copying them.
+Starts = dict[tuple[int, int], str | tuple]
 
 
-def _step_runs(live: dict, diverted: set, action, user, admin, q: int, guarded: bool) -> dict:
-    """Advance every live run by one click.
+def _merged(a: Starts, b: Starts) -> Starts:
+    """Both together; the smaller one goes into the larger one."""
+    if len(a) < len(b):
+        a, b = b, a
+    for span, classes in b.items():
+        a[span] = (a[span], classes) if span in a else classes
+    return a
 
-    ``live`` maps a state ``(moves, value, holder)`` to its start ranges ``(low, high, class)``.
-    The counter is ``start + value`` where it moves with the start, else ``value``.
-    ``diverted`` holds the users that already have runs of their own as start holder. Runs
-    that still have the unknown holder never changed their counter, so all of them that
-    have units out diverted the same users.
-    """
-    new: dict = {}
 
-    def put(moves, value, holder, starts):
-        for low, high, cls in starts:
-            state = (True, value, holder) if moves and low < high else (False, low + value if moves else value, holder)
-            new.setdefault(state, []).append((low, high, cls))
+def _split(starts: Starts, edge: int) -> tuple[Starts, Starts]:
+    """Start counters below ``edge``, and those from there on."""
+    below = {(low, min(high, edge - 1)): classes for (low, high), classes in starts.items() if low < edge}
+    return below, {(max(low, edge), high): classes for (low, high), classes in starts.items() if high >= edge}
 
-    for state, starts in live.items():
-        moves, value, holder = state
-        if action == CHECK_OUT:
-            below, full = _split(state, starts, q)
-            put(moves, value + 1, user, below)
-            put(moves, value, holder, full)
-        elif action == CHECK_IN:
-            none_out, some_out = _split(state, starts, 1)
-            if not guarded:
-                put(False, 0, None, none_out)
-                put(moves, value - 1, None, some_out)
-                continue
-            put(moves, value, holder, none_out)
-            if admin is True or (user is not None and user == holder):
-                put(moves, value - 1, None, some_out)
-                continue
-            put(moves, value, holder, some_out)
-            if holder == SYM and user is not None and user not in diverted:
-                put(moves, value - 1, None, [(low, high, user) for low, high, _ in some_out])
+
+def _classes(tree: str | tuple) -> Iterator[str]:
+    waiting = [tree]
+    while waiting:
+        part = waiting.pop()
+        if isinstance(part, tuple):
+            waiting.extend(part)
         else:
-            put(moves, value, holder, starts)
-    if action == CHECK_IN and guarded and admin is not True and user is not None:
-        diverted.add(user)
-    return new
+            yield part
+
+
+class Runs:
+    """The states a chunk can be in after its clicks so far, each with the start states that lead there.
+
+    A state ``(moves, value)`` stands for a counter of ``start + value`` if it moves with the
+    start, else of ``value``. States are filed by holder, those with free units apart from those
+    without: a check-out changes the former only, and a check-in those of one holder.
+    """
+
+    def __init__(self, low: int, high: int, quantity: int, guarded: bool):
+        self.quantity, self.guarded = quantity, guarded
+        self.free: dict = {}
+        self.full: dict = {}
+        #: Users whose first check-in has been told apart from those of other start holders. Runs
+        #: that still have the unknown holder never changed their counter, so once is enough.
+        self.told_apart: set = set()
+        self._put(True, 0, SYM, {(low, high): ANY})
+
+    def _file(self, side: dict, state: tuple, holder, starts: Starts) -> None:
+        states = side.setdefault(holder, {})
+        states[state] = _merged(states[state], starts) if state in states else starts
+
+    def _put(self, moves: bool, value: int, holder, starts: Starts) -> None:
+        if not moves:
+            self._file(self.free if value < self.quantity else self.full, (False, value), holder, starts)
+            return
+        for side, part in zip((self.free, self.full), _split(starts, self.quantity - value)):
+            for span in [s for s in part if s[0] == s[1]]:
+                self._file(side, (False, span[0] + value), holder, {span: part.pop(span)})
+            if part:
+                self._file(side, (True, value), holder, part)
+
+    def _check_in(self, holders: list) -> None:
+        """Take a unit from every run with one of the holders; those with no unit out stay as they are."""
+        found = [(holder, state, starts) for side in (self.free, self.full) for holder in holders
+                 for state, starts in side.pop(holder, {}).items()]
+        for holder, (moves, value), starts in found:
+            none_out, some_out = _split(starts, 1 - value) if moves else (starts, {}) if value < 1 else ({}, starts)
+            if some_out:
+                self._put(moves, value - 1, None, some_out)
+            if none_out and self.guarded:
+                self._put(moves, value, holder, none_out)
+            elif none_out:
+                self._put(False, 0, None, none_out)
+
+    def click(self, action, user, admin) -> None:
+        if action == CHECK_OUT:
+            free, self.free = self.free, {}
+            for states in free.values():
+                for (moves, value), starts in states.items():
+                    self._put(moves, value + 1, user, starts)
+        elif action == CHECK_IN and (admin is True or not self.guarded):
+            self._check_in([*{**self.free, **self.full}])
+        elif action == CHECK_IN and user is not None:
+            # Start states whose unknown holder is this user leave the others here.
+            unknown = [] if user in self.told_apart else [
+                (*state, starts) for side in (self.free, self.full) for state, starts in side.get(SYM, {}).items()]
+            self.told_apart.add(user)
+            self._check_in([user])
+            for moves, value, starts in unknown:
+                some_out = _split(starts, 1 - value)[1] if moves else starts if value > 0 else {}
+                if some_out:
+                    self._put(moves, value - 1, None, dict.fromkeys(some_out, user))
+
+    def ends(self) -> Iterator[tuple]:
+        """(low, high, start class, moves, value, holder, holder is the start's) of every start range."""
+        for side in (self.free, self.full):
+            for holder, states in side.items():
+                for (moves, value), starts in states.items():
+                    for (low, high), tree in starts.items():
+                        for start_class in _classes(tree):
+                            yield low, high, start_class, moves, value, None if holder == SYM else holder, holder == SYM
 
 
 def chunk_summaries(guarded: bool):
     """mapInPandas function: rows of hot items sorted by (tool_id, ts, id) within a chunk
-    -> one summary row per (chunk, item, start key)."""
+    -> one summary row per (chunk, item, start range and class)."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cur = None
-        live, diverted, meta = {}, set(), None
-
-        def flush():
-            rows = []
-            tool, pid, q, out0, holder0 = meta
-            for (moves, value, holder), starts in live.items():
-                for low, high, cls in starts:
-                    rows.append((tool, pid, q, out0, holder0, low, high, cls, moves, value,
-                                 None if holder == SYM else holder, holder == SYM))
-            return pd.DataFrame(rows, columns=SUMMARY.fieldNames())
+        item, runs = None, None
+
+        def summary() -> pd.DataFrame:
+            return pd.DataFrame([(*item, *end) for end in runs.ends()], columns=SUMMARY.fieldNames())
 
         for pdf in batches:
             cols = [pdf[c].tolist() for c in ("tool_id", "_pid", "_q", "_out0", "_holder0", "action", "user_name",
                                               "is_admin", "_late")]
             for tool, pid, q, out0, holder0, action, user, admin, late in zip(*cols):
-                if (tool, pid) != cur:
-                    if cur is not None:
-                        yield flush()
-                    cur = (tool, pid)
-                    lo, hi = min(0, int(out0)), max(int(q), int(out0))
-                    live = {(True, 0, SYM): [(lo, hi, ANY)]}
-                    diverted = set()
-                    meta = (tool, pid, int(q), int(out0), holder0 if isinstance(holder0, str) else None)
+                if item is None or (tool, pid) != item[:2]:
+                    if item is not None:
+                        yield summary()
+                    item = (tool, pid, int(q), int(out0), holder0 if isinstance(holder0, str) else None)
+                    runs = Runs(min(0, int(out0)), max(int(q), int(out0)), int(q), guarded)
                 if late is not True:
-                    live = _step_runs(live, diverted, action, user, admin, int(q), guarded)
-        if cur is not None:
-            yield flush()
+                    runs.click(action, user, admin)
+        if item is not None:
+            yield summary()
 
     return run
 
 
-def compose_starts(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-    """applyInPandas per item: walk its chunks in order from the item's seed state."""
-    first = pdf.iloc[0]
-    out, holder = int(first["_out0"]), first["_holder0"] if isinstance(first["_holder0"], str) else None
-    table: dict = {}
-    for pid, low, high, cls, moves, end_out, end_holder, end_sym in zip(
-            *(pdf[c].tolist() for c in ("_pid", "start_low", "start_high", "start_cls", "end_moves", "end_out",
-                                        "end_holder", "end_sym"))):
-        table.setdefault((int(pid), cls), []).append((low, high, moves, end_out, end_holder, end_sym))
-    rows = []
-    for pid in sorted({int(p) for p in pdf["_pid"]}):
-        rows.append((int(first["tool_id"]), pid, out, holder))
-        ends = (table.get((pid, holder), []) if holder is not None else []) + table[(pid, ANY)]
-        moves, end_out, end_holder, end_sym = next(e[2:] for e in ends if e[0] <= out <= e[1])
-        out = int(end_out) + (out if moves else 0)
-        if not end_sym:
-            holder = end_holder if isinstance(end_holder, str) else None
-    return pd.DataFrame(rows, columns=STARTS.fieldNames())
+def compose_starts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """mapInPandas function: summaries sorted by (tool_id, _pid) -> the true start of every chunk.
+
+    Each item's chunks are walked in order from its seed state; one chunk's summary is held at a time.
+    """
+    item, chunk, out, holder, table = None, None, 0, None, {}
+
+    def after_chunk() -> tuple:
+        ends = table.get(holder, []) + table[ANY] if holder is not None else table[ANY]
+        moves, value, end_holder, same = next(e[2:] for e in ends if e[0] <= out <= e[1])
+        return int(value) + (out if moves else 0), holder if same else end_holder if isinstance(end_holder, str) else None
+
+    for pdf in batches:
+        starts = []
+        for tool, pid, _, out0, holder0, low, high, start_class, *end in zip(*(pdf[c].tolist() for c in SUMMARY.fieldNames())):
+            if (tool, pid) != (item, chunk):
+                if tool == item:
+                    out, holder = after_chunk()
+                else:
+                    out, holder = int(out0), holder0 if isinstance(holder0, str) else None
+                item, chunk, table = tool, pid, {}
+                starts.append((tool, pid, out, holder))
+            table.setdefault(start_class, []).append((low, high, *end))
+        yield pd.DataFrame(starts, columns=STARTS.fieldNames())

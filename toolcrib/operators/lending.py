@@ -181,7 +181,8 @@ def fold_known(known: DataFrame, guarded: bool) -> DataFrame:
                  .where(F.col("_n") > 1).select("tool_id"))
     summaries = (tagged.join(F.broadcast(hot), "tool_id", "left_semi")
                        .mapInPandas(fold_chunks.chunk_summaries(guarded), fold_chunks.SUMMARY))
-    starts = summaries.groupBy("tool_id").applyInPandas(fold_chunks.compose_starts, fold_chunks.STARTS)
+    starts = (summaries.repartition("tool_id").sortWithinPartitions("tool_id", "_pid")
+                       .mapInPandas(fold_chunks.compose_starts, fold_chunks.STARTS))
     rows = tagged.join(F.broadcast(starts), ["tool_id", "_pid"], "left")
     return rows.mapInPandas(_fold(guarded), OUTCOMES)
 
