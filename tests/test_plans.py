@@ -3,10 +3,13 @@ and leave photo bytes on disk unless they need them."""
 
 import contextlib
 import io
+import re
 
 import pytest
 
+from toolcrib.operators import changes
 from toolcrib.plans import reports as R
+from toolcrib.schemas import TOOLS
 
 READ_ONLY = [R.tools_in_category, R.available_quantity, R.tool_status_view, R.search_tools_by_name,
              R.tool_status_board, R.category_status_page, R.route_by_category, R.near_duplicate_tool_names,
@@ -37,3 +40,14 @@ def test_photo_coverage_reads_only_what_it_needs(spark, sf001):
     text = plan_text(R.photo_coverage_by_category(spark, sf001))
     schemas = [line for line in text.splitlines() if "ReadSchema" in line]
     assert schemas and all("quantity" not in line and "name" not in line for line in schemas)
+
+
+def test_photos_stay_where_they_are_read(spark, sf001):
+    tools = spark.read.schema(TOOLS).parquet(f"{sf001}/tools.parquet")
+    pairs = tools.where("id % 3 = 0").selectExpr("id AS tool_id", "X'01' AS image_full", "X'02' AS image_thumb",
+                                                 "current_timestamp() AS modificationTime", "concat('/', id) AS path")
+    for catalog in (changes.attach_photos(tools, pairs)[1], changes.clear_photos(tools, pairs.select("tool_id"))):
+        # Only the few ids travel; photos are in no exchange and no sort.
+        text = plan_text(catalog)
+        moved = [part for part in text.split("\n\n") if re.match(r"\(\d+\) (Exchange|Sort)\b", part.strip())]
+        assert "image_full" in text and not any("image_" in part for part in moved)

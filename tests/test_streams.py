@@ -111,6 +111,18 @@ def test_hourly_counts_include_late_rows(spark, sf01):
                      sql_rows(duckdb_for(sf01), S.HOURLY_ACTIVITY_STREAM_SQL), label="hourly")
 
 
+def test_a_row_two_years_late_is_counted(spark):
+    out = run_dir(spark, "test-late")
+    now = dt.datetime(2026, 6, 1, 12, tzinfo=dt.timezone.utc)
+    for number, late in enumerate([dt.timedelta(0), dt.timedelta(0), dt.timedelta(days=730)]):
+        spark.createDataFrame([(number, 1, "ana", "check_out", now - late)], LEDGER).coalesce(1).write.mode(
+            "append").parquet(f"{out}/in")
+        stream = ledger_streams.read_ledger_stream(spark, f"{out}/in")
+        ledger_streams.run_hourly_stream(stream, f"{out}/t", f"{out}/c").awaitTermination()
+    got = sinks.read_latest(spark, f"{out}/t", ["window_start"]).orderBy("window_start").collect()
+    assert [r.check_outs for r in got] == [1, 2]
+
+
 def test_lending_stream_with_state_compaction(spark, sf01, monkeypatch):
     monkeypatch.setattr(lending_stream, "COMPACT_EVERY", 2)
     reqs = pq.read_table(os.path.join(sf01, "requests.parquet"))

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from toolcrib.functions.text import strip_ws
 from toolcrib.operators.sequence import number_rows
 from toolcrib.schemas import ITEM_COLS, NOW, PHOTO_COLS, TableSpec
+from toolcrib.session import ensure_checkpoint_dir
 
 
 def max_id(*cols: tuple[DataFrame, str]) -> int:
@@ -158,34 +159,43 @@ def with_photos(items: DataFrame, photos: DataFrame) -> DataFrame:
     return items.select(*ITEM_COLS).join(stored, F.col("id") == F.col("_pid"), "left").select(*ITEM_COLS, *PHOTO_COLS)
 
 
+#: Rows that a join sends to all tasks at most. Beyond that, both sides are shuffled.
+MOST_SENT = 100_000
+
+
+def _sent_if_few(rows: DataFrame) -> DataFrame:
+    """``rows``, computed once, and marked for broadcast if they are few.
+
+    The other side of a join, photos included, then stays where it is read.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    rows = rows.checkpoint()
+    return F.broadcast(rows) if rows.limit(MOST_SENT + 1).count() <= MOST_SENT else rows
+
+
 def attach_photos(tools: DataFrame, renditions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Store rendition pairs on their items; returns (per-item report, new catalog).
 
-    ``renditions`` has (tool_id, image_full, image_thumb, modificationTime, path).
+    ``renditions`` has (tool_id, image_full, image_thumb, modificationTime, path), no path twice.
     A pair with an empty or missing side is a failed upload and changes nothing.
     Per item the latest upload (modificationTime, then path) wins; unknown ids are
-    ignored.
+    ignored. The winners are picked without their photos.
     """
     good = renditions.where((F.length("image_full") > 0) & (F.length("image_thumb") > 0))
-    w = Window.partitionBy("tool_id").orderBy(F.col("modificationTime").desc(), F.col("path").desc())
-    latest = good.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-    ids = tools.select(F.col("id").alias("_tid")).distinct()
-    chosen = latest.join(ids, latest.tool_id == ids._tid, "left_semi").select(
-        F.col("tool_id").alias("_ptid"), F.col("image_full").alias("_pf"), F.col("image_thumb").alias("_pt"),
-        F.col("path").alias("source_path"))
-    report = chosen.select(F.col("_ptid").alias("id"), "source_path",
-                           F.length("_pf").cast("long").alias("full_length"))
-    j = tools.join(chosen.drop("source_path"), tools.id == chosen._ptid, "left")
-    hit = F.col("_ptid").isNotNull()
-    new_tools = j.select(*[F.when(hit, F.col("_pf")).otherwise(F.col(c)).alias(c) if c == "image_full" else
-                           F.when(hit, F.col("_pt")).otherwise(F.col(c)).alias(c) if c == "image_thumb" else
-                           F.col(c) for c in tools.columns])
-    return report, new_tools
+    latest = good.groupBy("tool_id").agg(F.max(F.struct("modificationTime", "path"))["path"].alias("_path"))
+    others = [c for c in tools.columns if c not in PHOTO_COLS]
+    chosen = _sent_if_few(tools.select(*others).join(latest, F.col("id") == F.col("tool_id")).select(*others, "_path"))
+    updated = good.select("tool_id", "path", *PHOTO_COLS).join(
+        chosen, (F.col("tool_id") == F.col("id")) & (F.col("path") == F.col("_path")))
+    report = updated.select("id", F.col("path").alias("source_path"),
+                            F.length("image_full").cast("long").alias("full_length"))
+    same = tools.join(chosen.select(F.col("id").alias("_cid")), F.col("id") == F.col("_cid"), "left_anti")
+    return report, same.unionByName(updated.select(*tools.columns))
 
 
 def clear_photos(tools: DataFrame, ids: DataFrame) -> DataFrame:
     """The catalog with both photos set to NULL for the listed ``tool_id`` values."""
-    listed = ids.select(F.col("tool_id").alias("_ctid")).distinct()
+    listed = _sent_if_few(ids.select(F.col("tool_id").alias("_ctid")).distinct())
     j = tools.join(listed, tools.id == listed._ctid, "left")
     hit = F.col("_ctid").isNotNull()
     return j.select(*[F.when(hit, _lit_null(T.BinaryType())).otherwise(F.col(c)).alias(c)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from toolcrib.operators.activity import label_feed
 from toolcrib.operators.custody import CHECK_IN, CHECK_OUT, latest_first
@@ -41,15 +40,13 @@ def run_holder_stream(ledger_stream: DataFrame, table_path: str, checkpoint: str
     return q.start()
 
 
-#: Lateness the hourly counts accept: a row up to this far behind the newest is counted.
-#: State is one small row per open hour, so a year of lateness is ~8,760 rows of state;
-#: the ledger's late rows have been seen up to about nine months behind.
-HOURLY_WATERMARK = "365 days"
+def hourly_counts(ledger_stream: DataFrame) -> DataFrame:
+    """Check-outs, check-ins and other rows per UTC hour of event time.
 
-
-def hourly_counts(ledger_stream: DataFrame, watermark: str = HOURLY_WATERMARK) -> DataFrame:
-    """Check-outs, check-ins and other rows per UTC hour of event time."""
-    rows = ledger_stream.where(F.col("ts").isNotNull()).withWatermark("ts", watermark)
+    Without a watermark a row counts however late it comes. The state is one small row for each
+    hour that has rows, some 9,000 a year, so it needs no expiry.
+    """
+    rows = ledger_stream.where(F.col("ts").isNotNull())
     agg = rows.groupBy(F.window("ts", "1 hour")).agg(
         F.count_if(F.col("action") == CHECK_OUT).alias("check_outs"),
         F.count_if(F.col("action") == CHECK_IN).alias("check_ins"),
@@ -58,18 +55,13 @@ def hourly_counts(ledger_stream: DataFrame, watermark: str = HOURLY_WATERMARK) -
 
 
 def run_hourly_stream(ledger_stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True):
-    """Upsert hourly counts per micro-batch; windows stay open for the watermark's span."""
+    """Upsert hourly counts per micro-batch; every hour stays open."""
     q = (hourly_counts(ledger_stream).writeStream.outputMode("update")
          .foreachBatch(sinks.keyed_writer(table_path, ["window_start"])).option("checkpointLocation", checkpoint))
     q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime="1 minute")
     return q.start()
 
 
-def rows_dropped_as_late(query: StreamingQuery) -> int:
-    """Rows that came after the watermark had passed them, over the batches Spark still reports."""
-    return sum(op.numRowsDroppedByWatermark for progress in query.recentProgress for op in progress.stateOperators)
-
-
 def feed_refresher(table_path: str, limit: int = 100):
     """``foreachBatch`` function: new feed = newest ``limit`` of (previous feed + batch)."""
     def refresh(batch: DataFrame, batch_id: int) -> None:
