@@ -3,8 +3,7 @@
 ``legacy_lines(source, line_no, line)`` holds every line of every exported file;
 ``source`` is ``<export folder>/<file>``. A file is recognised by its name (and
 whether it sits in a ``data/`` folder); its layout is fixed per file, read by
-position because header spellings vary. Fields are split on commas outside
-double quotes and unquoted RFC-4180 style, all with JVM-side string functions, so
+position because header spellings vary. Spark's own CSV parser splits the lines, so
 a million export files parse in parallel with no Python in the loop.
 """
 
@@ -17,8 +16,10 @@ from pyspark.sql import Window
 from toolcrib.functions.text import strip_ws
 from toolcrib.operators.custody import CHECK_IN, CHECK_OUT
 
-#: Comma that is followed by an even number of quotes up to the end of the line.
-_FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+#: Fields that any layout reads; further ones are ignored.
+N_FIELDS = 8
+#: Doubled quotes stand for one, as spreadsheets write them. Only a missing field is NULL, an empty one is ''.
+_CSV = {"escape": '"', "nullValue": "\u0000"}
 
 #: Files of each layout: (file name, whether it sits in a data/ folder).
 ITEM_FILES = {("inventory.csv", False): "inventory", ("tools.csv", False): "tools_wide",
@@ -34,15 +35,11 @@ NOTE_FILES = {("extra_material.csv", False): "extra_material", ("bags_accessorie
 _TS_SHAPE = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?([+-]\d{2}:\d{2}|Z)?$"
 
 
-def _unquote(f: Column) -> Column:
-    inner = F.regexp_replace(F.substring(f, F.lit(2), F.length(f) - 2), '""', '"')
-    return F.when(f.rlike('^".*"$') & (F.length(f) >= 2), inner).otherwise(f)
-
-
 def split_fields(line: Column) -> Column:
-    """The CSV fields of one line (trailing CR dropped), with quotes removed."""
-    text = F.regexp_replace(line, "\r$", "")
-    return F.transform(F.split(text, _FIELD_SPLIT, -1), _unquote)
+    """The first CSV fields of one line as texts, without a trailing CR; NULL where the line is shorter."""
+    names = [f"f{i}" for i in range(N_FIELDS)]
+    row = F.from_csv(F.regexp_replace(line, "\r$", ""), ", ".join(f"{n} STRING" for n in names), _CSV)
+    return F.array(*[row[n] for n in names])
 
 
 def file_kind(source: Column, layouts: dict) -> Column:
