@@ -55,14 +55,14 @@ def test_groups_match_all_pairs(spark, monkeypatch, n, percent):
 
 
 def test_main_text_of_pages(spark):
-    # Made-up pages: what surrounds the article differs in its tags, its names, or is the same on each page.
+    # Made-up pages: what surrounds the main part differs in its tags or names. The part itself stays whole.
     page = ('<html><head><title>T</title></head><body><nav><a>Menu {0}</a></nav><div class="cookie-notice">ok?</div>'
             '<script>var a="</p>";</script><main><p>All rights kept</p><h1>News&nbsp;{0}</h1><p>First  <b>line</b>\n{0} &amp; more'
             '<p>Second<!-- no --> line {0}<form>Name</form><div id="comments"><p>me too</p></div></main><footer>end</footer>')
     rows = [(i, f"http://Site.org/{i}", page.format(i)) for i in range(12)] + [(50, None, None), (51, "x", ""), (52, "x", "a < b")]
     out = {r.page_id: r.text for r in html_extract.extract_main_text(
         spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert out[3] == "News 3\nFirst line 3 & more\nSecond line 3"
+    assert out[3] == "All rights kept\nNews 3\nFirst line 3 & more\nSecond line 3"
     assert (out[50], out[51], out[52]) == ("", "", "a < b")
 
 
@@ -79,8 +79,17 @@ def test_copies_of_a_page_make_no_template(spark):
     '<div class="with-sidebar"><p>Story</p><div id="comments-area">x</div></div>',
     '<html><head><title>x</title><script>var a="<p>";</script><body><p>Story</p>',
     '<head><meta charset="utf-8"><title>x</title><p>Story</p>',
+    '<body><form method=post><div class="menu">x</div><article><p>Story</p></article></form>',
+    '<nav><a>x</a><article><p>Story</p></article>',
+    '<div class="menu"><a>x</a><article><p>Story</p></article>',
+    "<article><p data-x=it's>Story</p></article><footer>it's x</footer>",
+    '<article><p class="advert">x<p>Story</p><h2 class="newsletter">x</h2><a class="share">x</a></article>',
+    '<article><p>Story</p><img class="ad"><section class="comments"><article>x</article></section></article>',
+    '<article><p>Story</p></article><article class="comment">x</article><aside><article>x</article></aside>',
+    "<p>x</p>" + "<div>" * 80 + "<article>Story</article>" + "</div>" * 80 + "<p>x</p>",
+    '<ul><li class="ad">x<li>Story</ul><table><tr><td class="menu">x</table>',
 ])
-def test_layout_names_and_open_heads_keep_the_text(page):
+def test_page_layouts_keep_the_text(page):
     assert html_extract.slot_text(page, []) == "Story"
 
 
@@ -94,7 +103,19 @@ def test_near_copies_of_an_article_make_no_template(spark):
     out = {r.page_id: r.text for r in html_extract.extract_main_text(
         spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert all(out[i] == f"{' '.join(words[:40])}\n{' '.join(words[40:])}\nPage {i}" for i in range(30))
-    assert out[103] == "Story 3 of old\n3"
+    assert out[103] == "Story 3 of old\nAll rights kept\n3"
+
+
+def test_template_finds_menus_without_telling_names(spark):
+    # Made-up pages of a host that marks nothing: menus make up most of each page, and one article has many urls.
+    menu = "".join(f"<li><a href=/{i}>Section number {i} of the site</a>" for i in range(60))
+    page = f"<div class=x1><ul>{menu}</ul></div><div class=x2><h2>Method</h2><p>{{0}}</p><p>Serves four</p></div><div class=x3>All rights kept</div>"
+    story = [f"Story {i}: " + " ".join(f"w{i}x{j}" for j in range(30)) for i in range(20)]
+    rows = [(i, f"http://a.org/{i}", page.format(story[max(i - 30, 0)])) for i in range(50)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    out = {r.page_id: r.text for r in html_extract.extract_main_text(pages).collect()}
+    assert out == {i: f"Method\n{story[max(i - 30, 0)]}\nServes four" for i in range(50)}
+    assert "Section number 7" in html_extract.slot_text(rows[0][2], [])
 
 
 def test_personal_data(spark):
