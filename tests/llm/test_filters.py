@@ -1,8 +1,11 @@
 """Quality rules, boilerplate lines, benchmark text and url decisions on small made-up tables."""
 
+import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from toolcrib.llm import decontamination, line_dedup, quality_rules, url_filter
 
 ODD_TEXTS = [None, "", " \n\t", "one", "a b c a b c a b c", "x y\nx y\n \nx y", "#a *b* |c| \u00a0 d", "w " * 5000,
@@ -55,6 +58,33 @@ def test_long_lines_on_few_pages(spark):
     assert all(out[1000 + i] == f"{story}\nread {i} times" for i in range(20))
 
 
+def test_copies_do_not_hide_boilerplate(spark):
+    # Made-up pages: a passage on 8 articles of a site goes, however often another article is told with small changes.
+    passage = "This passage of more than forty characters stands on pages about other things"
+    story = " ".join(f"word{i}" for i in range(60))
+    rows = [(i, "site", f"story {i} of its own\n{passage}") for i in range(8)]
+    rows += [(100 + i, "site", f"{story}\nThe very same old story told once more to all\nread {i} times") for i in range(9000)]
+    docs = spark.createDataFrame(rows, "doc_id long, site string, text string").withColumn("lines", F.lit(1))
+    out = {r.doc_id: r for r in line_dedup.drop_boilerplate(docs, "site").collect()}
+    assert all(out[i].text == f"story {i} of its own" for i in range(8))
+    assert all(out[100 + i].n_dropped_lines == 0 for i in range(9000)) and out[0].site == "site" and out[0]["lines"] == 1
+
+
+def test_boilerplate_equals_counting_in_python(spark):
+    rng = random.Random(6)
+    short = [f"line {i}" for i in range(40)]
+    rows = [(i, rng.choice(["a", "b", None]), "\n".join([f"own {i}"] + [x for n, x in enumerate(short) if rng.random() < 0.4 / (n + 1)]))
+            for i in range(500)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    out = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(docs).collect()}
+    for site in ("a", "b", None):
+        pages = [(i, t.split("\n")) for i, s, t in rows if s == site]
+        holders = Counter(x for _, lines in pages for x in set(lines))
+        dropped = {x for x, n in holders.items() if site and n >= 5 and n > 0.1 * len(pages)}
+        assert bool(dropped) == bool(site)
+        assert all(out[i] == "\n".join(x for x in lines if x not in dropped) for i, lines in pages)
+
+
 def test_benchmark_text(spark):
     item = " ".join(f"w{i}" for i in range(20))
     bench = spark.createDataFrame([(10, item), (9, "Short, item!"), (9, "Short, item!"), (None, "lost id"), (3, None), (4, "")],
@@ -83,3 +113,46 @@ def test_url_rules_and_aliases(spark):
     assert {judged[i].verdict for i in (4, 5, 6)} == {"allow"}
     assert (judged[7].host, judged[7].path, judged[8].host, judged[8].verdict) == ("", "", "", "allow")
     assert (judged[9].rule, judged[10].host, judged[10].path) == ("com/", "c.org", "")
+
+
+def test_verdicts_equal_a_walk_over_the_links(spark):
+    rng = random.Random(9)
+    urls = [f"http://{host}/{start}/{i}" for i in range(60) for host in ("a.com", "example.com", "b.org", "c.net")
+            for start in (rng.choice(["en", "es", "de"]),)]
+    links = [(rng.choice(urls), rng.choice(urls)) for _ in range(90)]
+    rules = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
+
+    def rule(url):
+        host, path = re.fullmatch(r"http://([^/]*)(/.*)", url).groups()
+        fits = [r for r in rules for site, _, start in [r.partition("/")]
+                if (host == site or host.endswith("." + site)) and path.startswith("/" + start)]
+        return rules[max(fits, key=len)] if fits else None
+
+    def aliases(url):
+        seen, waiting = set(), [url]
+        while waiting:
+            here = waiting.pop()
+            if here not in seen:
+                seen.add(here)
+                waiting += [b for a, b in links if a == here] + [a for a, b in links if b == here]
+        return seen
+
+    pages = spark.createDataFrame([(u, 1, 2) for u in urls], "url string, node int, found int")
+    out = {r.url: r for r in url_filter.judge_urls(pages, spark.createDataFrame(links, "a string, b string")).collect()}
+    for url in urls:
+        ruled = {rule(u) for u in aliases(url)}
+        assert out[url].verdict == (rule(url) or ("allow" if "allow" in ruled or "block" not in ruled else "block")), url
+        assert (out[url].node, out[url].found) == (1, 2)
+    assert url_filter.judge_urls(pages.limit(0), spark.createDataFrame([], "a string, b string")).count() == 0
+
+
+def test_blocks_pass_to_equal_articles_only(spark):
+    # Made-up pages; the second and the sixth url are blocked by a rule. The first page of the story has no url.
+    page = "<script>track({0})</script><article><h1>News</h1><!-- {0} --><p>{1}</p></article>"
+    rows = [(0, None, page.format(0, "one story")), (1, "http://f.net/es/1", page.format(1, "one story")),
+            (2, "http://b.org/2", page.format(2, "one story")), (3, "http://c.org/3", page.format(3, "another story")),
+            (4, "http://d.org/4", None), (5, "http://e.org/5", "<article> </article>"), (6, "http://f.net/es/6", None),
+            (7, "http://g.net/es/7", "<article></article>"), (8, "http://h.org/8", "<p>no article</p>")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    verdicts = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, url_filter.copy_links(pages)).collect()}
+    assert {i for i, verdict in verdicts.items() if verdict == "block"} == {1, 2, 6, 7} and len(verdicts) == 9

@@ -6,18 +6,22 @@ address, are one page under several names. They form a connected component, and
 a rule of its own takes the decision of its component: an explicit allow for any alias wins,
 else a block for any alias counts for all, else the url is allowed.
 
+Where a crawl kept no redirects or canonical links, pages whose articles have the same text stand
+in for them: each of them names the copy with the smallest id as its canonical address.
+
 Defined results: a url that is null or has no ``://`` has an empty host and path, fits no rule
-and is allowed unless an alias says otherwise. Links with a null end are ignored. Repeated urls
-are judged alike. An empty table gives no rows. Other columns pass unchanged, unless they have
-the name of an added one.
+and is allowed unless an alias says otherwise. Links with a null end are ignored; so are pages
+without a url, an article or text in it when copies are linked. Repeated urls are judged alike. An
+empty table gives no rows. Other columns pass unchanged, unless they have the name of an added one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from toolcrib.llm.components import connected_components
+from toolcrib.session import run_dir
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Verdict, host and start of the path.
@@ -59,12 +63,36 @@ def judge_urls(pages: DataFrame, links: DataFrame, rules: list[tuple[str, str, s
                .groupBy("component").agg(F.max(F.col("ruled") == "allow").alias("allowed"),
                                          F.max(F.col("ruled") == "block").alias("blocked"))
                .where("blocked AND NOT allowed"))
-    blocked = classes.join(decided, "component").select(F.col("node").alias("_blocked"))
+    blocked = classes.join(decided, "component").select("node", F.lit("block").alias("inherited"))
+    # The page is kept in one column of its own, out of the way of the working columns.
     kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
-    judged = pages.select(*[F.col(f"`{c}`") for c in kept], url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
-    judged = judged.withColumn("_rule", fitting_rule(F.col("host"), F.col("path"), rules))
-    # Urls with a rule have no use for their aliases' decision, but with a null key they would all meet in one task.
-    inherited = F.when(F.col("_blocked").isNotNull(), "block").otherwise("allow")
-    return judged.withColumn("_node", F.xxhash64(url)).join(blocked, F.col("_node") == F.col("_blocked"), "left").select(
-        *[F.col(f"`{c}`") for c in kept], "host", "path", F.col("_rule.rule").alias("rule"),
-        F.coalesce("_rule.verdict", inherited).alias("verdict"))
+    judged = pages.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("page"), F.xxhash64(url).alias("node"),
+                          url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
+    judged = judged.withColumn("found", fitting_rule(F.col("host"), F.col("path"), rules))
+    return judged.join(blocked, "node", "left").select(
+        *[F.col("page")[c].alias(c) for c in kept], "host", "path", F.col("found.rule").alias("rule"),
+        F.coalesce("found.verdict", "inherited", F.lit("allow")).alias("verdict"))
+
+
+def article_text(page: Column) -> Column:
+    """All text of the page's article, without tags, comments and scripts; empty if it has none."""
+    article = F.regexp_extract(page, r"(?is)<article(?:\s[^>]*)?>(.*?)(?:</article|\z)", 1)
+    shown = F.regexp_replace(article, r"(?is)<!--.*?-->|<(script|style)\b.*?</\1\s*>|<[^>]*>", " ")
+    return F.btrim(F.regexp_replace(shown, r"\s+", " "))
+
+
+def copy_links(pages: DataFrame) -> DataFrame:
+    """(url, canonical) of pages whose article stands under several urls, from ``page_id``, ``url`` and ``html``."""
+    articles = (pages.where("url IS NOT NULL").select("page_id", "url", article_text(F.col("html")).alias("text"))
+                .where("text != ''").select("page_id", "url", F.xxhash64("text").alias("article")))
+    path = run_dir(pages.sparkSession, "page-articles")
+    articles.write.parquet(path)  # the links are read several times, the pages only once
+    articles = pages.sparkSession.read.schema(articles.schema).parquet(path)
+    first = articles.groupBy("article").agg(F.min(F.struct("page_id", "url"))["url"].alias("canonical"), F.count("url").alias("n"))
+    return articles.join(first.where("n > 1"), "article").where("url != canonical").select("url", "canonical")
+
+
+def page_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every page's url with its rule and verdict; copies of a page are its aliases."""
+    pages = spark.read.parquet(f"{base_dir}/pages.parquet")
+    return judge_urls(pages.select("page_id", "url"), copy_links(pages)).select("page_id", "host", "path", "rule", "verdict")
