@@ -6,10 +6,12 @@ import random
 import pytest
 
 import corpus_pipeline
-from toolcrib.llm import components, html_extract, ngram_join, pii, sharding
+from toolcrib.llm import components, html_extract, near_copies, ngram_join, pii, sharding
 
 
-def test_shards_are_even_and_whole(spark):
+@pytest.mark.parametrize("most_starts", [sharding.MOST_STARTS, 3])
+def test_shards_are_even_and_whole(spark, monkeypatch, most_starts):
+    monkeypatch.setattr(sharding, "MOST_STARTS", most_starts)
     docs = spark.createDataFrame([(i % 7, f"text {i % 5}" if i % 11 else None, 1) for i in range(1003)], "doc_id long, text string, slot int")
     rows = sharding.shuffle_into_shards(docs, 10, bucket_bytes=2000).collect()
     shards = {s: sorted(r.slot for r in rows if r.shard == s) for s in range(10)}
@@ -19,6 +21,28 @@ def test_shards_are_even_and_whole(spark):
     assert sharding.shuffle_into_shards(docs.limit(0), 10).count() == 0
 
 
+def test_written_shards(spark, tmp_path):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(500)], "doc_id long, text string")
+    sharded = sharding.shuffle_into_shards(docs, 4).persist()
+    sharding.write_shards(sharded, f"{tmp_path}/shards")
+    want = {}
+    for row in sharded.orderBy("slot").collect():
+        want.setdefault(row.shard, []).append(row.doc_id)
+    for shard in range(4):
+        assert [r.doc_id for r in spark.read.parquet(f"{tmp_path}/shards/shard={shard}").orderBy("slot").collect()] == want[shard]
+    sharded.unpersist()
+
+
+def test_near_copies(spark):
+    # Made-up texts: three groups of which one word in thirty differs, short equal ones, and a copy on another site.
+    texts = [" ".join(f"w{g}x{i if i != k else 'other'}" for i in range(30 * 4)) for g in range(3) for k in range(5)]
+    rows = [(i, "a", t) for i, t in enumerate(texts)] + [(20, "a", "one two"), (21, "a", "one  two"), (22, "a", ""), (23, "b", texts[0])]
+    table = spark.createDataFrame([(i, s, near_copies.sketch(t)) for i, s, t in rows], "text_id long, site string, sketch binary")
+    copies = {r.text_id for r in near_copies.near_copies(table, "site").collect()}
+    assert copies == {i for i in range(15) if i % 5} | {21}
+    assert near_copies.near_copies(table.limit(0), "site").count() == 0
+
+
 def test_components(spark):
     chain = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 100), (7, 7), (None, 3)]
     found = {r.node: r.component for r in components.connected_components(spark.createDataFrame(chain, "a long, b long")).collect()}

@@ -5,8 +5,8 @@ seeded hash of each record's place in the input. The second shuffles each bucket
 ``shuffle`` of an array is a Fisher-Yates shuffle) and writes it. The buckets one after
 another are the new order; shards are equal runs of it, so their row counts differ by one at
 most. The place rather than a key is hashed, so that repeated keys and repeated rows spread
-as evenly as any others. There are at most ``MOST_BUCKETS`` buckets, which bounds the table of
-their sizes that every task gets; beyond that, buckets grow.
+as evenly as any others. Buckets keep their size however large the input is. Every task gets a
+table of where they start; beyond ``MOST_STARTS`` buckets, several that follow each other share a row.
 
 Defined results: null values are shuffled like others. Shards without records are absent, as
 in an empty table. A record gets into the same bucket again for the same seed and the same input
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from toolcrib.session import run_dir
 
 BUCKET_BYTES = 16 << 20
-MOST_BUCKETS = 1_000_000
+MOST_STARTS = 1_000_000
 
 
 def record_size(text: str = "text"):
@@ -36,26 +36,32 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, text: str =
     spark = docs.sparkSession
     docs = docs.drop("shard", "slot")
     total = docs.agg(F.sum(record_size(text))).first()[0] or 0
-    buckets = min(max(total // bucket_bytes + 1, int(spark.conf.get("spark.sql.shuffle.partitions"))), MOST_BUCKETS)
+    buckets = max(total // bucket_bytes + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     place = F.xxhash64(F.lit(seed), F.monotonically_increasing_id())
+    in_run = -(-buckets // MOST_STARTS)
     scattered = (docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("record"),
                              F.pmod(place, F.lit(buckets)).alias("bucket"))
-                 .repartition("bucket"))
-    shuffled = (scattered.groupBy("bucket").agg(F.collect_list("record").alias("records"))
-                .select("bucket", F.shuffle("records", F.lit(seed)).alias("records"))
-                .select("bucket", F.posexplode("records").alias("at", "record")))
+                 .withColumn("run", F.expr(f"bucket div {in_run}")).repartition("run"))
+    shuffled = (scattered.groupBy("run", "bucket").agg(F.collect_list("record").alias("records"))
+                .select("run", "bucket", F.shuffle("records", F.lit(seed)).alias("records")))
+    ahead = F.lit(0)
+    if in_run > 1:
+        earlier = Window.partitionBy("run").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+        ahead = F.coalesce(F.sum(F.size("records")).over(earlier), F.lit(0))
+    shuffled = (shuffled.select("run", ahead.cast("long").alias("ahead"), "records")
+                .select("run", "ahead", F.posexplode("records").alias("at", "record"))
+                .select("run", (F.col("ahead") + F.col("at")).alias("at"), "record"))
     path = run_dir(spark, "shuffled-buckets")
     shuffled.write.parquet(path)
     written = spark.read.schema(shuffled.schema).parquet(path)
-    # One row for each bucket, so this table stays small beside what it describes.
-    sizes = written.groupBy("bucket").agg(F.count(F.lit(1)).alias("rows"))
-    before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    starts = sizes.select("bucket", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start"),
+    sizes = written.groupBy("run").agg(F.count(F.lit(1)).alias("rows"))
+    before = Window.orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.orderBy("run").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    starts = sizes.select("run", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start"),
                           F.sum("rows").over(whole).alias("total"))
     low, larger = F.expr(f"total div {shards}"), F.expr(f"total % {shards}")
     position = F.col("start") + F.col("at")
-    placed = written.join(F.broadcast(starts), "bucket").select(
+    placed = written.join(F.broadcast(starts), "run").select(
         "record.*", position.alias("_position"), low.alias("_low"), larger.alias("_larger"))
     # The first shards hold one record more where the total can't be divided evenly.
     in_larger = F.col("_position") < F.col("_larger") * (F.col("_low") + 1)
