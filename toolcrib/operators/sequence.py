@@ -200,3 +200,18 @@ def counter_changes(df: DataFrame, key: str, order: list[Column | str], step: st
     before = F.col("_ls") - F.col(step) + F.greatest("_start", -F.col("_lm"))
     return out.select(*df.columns, before.cast("long").alias("before"),
                       F.greatest(before + F.col(step), F.lit(0)).cast("long").alias("after"))
+
+
+def running_sums(df: DataFrame, keys: list[str], order: list[Column | str], sums: dict[str, str]) -> DataFrame:
+    """Add, for each ``name: column`` of ``sums``, the column's sum up to and with each row of its ``keys``, in ``order``.
+
+    Chunks are added up where they lie; only their totals meet, so a large key is shared by many tasks.
+    """
+    tagged = chunked(df, order, keys)
+    rows = Window.partitionBy("_pid", *keys).orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
+    totals = tagged.groupBy("_pid", *keys).agg(*[F.sum(c).alias(f"_t_{name}") for name, c in sums.items()])
+    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_pid", *keys, *[F.coalesce(F.sum(f"_t_{n}").over(before), F.lit(0)).alias(f"_o_{n}") for n in sums])
+    local = tagged.select("*", *[F.sum(c).over(rows).alias(f"_l_{name}") for name, c in sums.items()])
+    return _join_on_chunk(local, offsets, keys).select(
+        *df.columns, *[(F.col(f"_l_{name}") + F.col(f"_o_{name}")).cast("long").alias(name) for name in sums])

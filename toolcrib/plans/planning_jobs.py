@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from toolcrib.operators import planning
+from toolcrib.operators import forecast, planning, supplies
 from toolcrib.plans.lending_jobs import LEDGER_COLS
-from toolcrib.sources.tables import Tables
+from toolcrib.session import run_dir
+from toolcrib.sources.tables import Tables, write_snapshot
+
+#: The last quarter, to prove the forecast on, and the next one.
+QUARTERS = [dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc), dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)]
 
 
 def tool_purchase_plan(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -28,6 +35,30 @@ def items_borrowed_together(spark: SparkSession, base_dir: str) -> DataFrame:
     return planning.borrowed_together(t("tools", ["id", "name"]), t("ledger", LEDGER_COLS))
 
 
+def restock_supplies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deliveries and purchases that bring every low stock back to its threshold."""
+    return supplies.restock_plan(Tables(spark, base_dir)("supplies"))
+
+
+def extract_supply_use(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Supplies and units that the free-text logs mention."""
+    t = Tables(spark, base_dir)
+    return supplies.supply_mentions(t("notes"), t("supplies", ["name"]))
+
+
+def forecast_category_demand(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly check-outs of each category, forecast for the last quarter and the next; writes the error of the former."""
+    t = Tables(spark, base_dir)
+    out = run_dir(spark, "forecast")
+    for number, cutoff in enumerate(QUARTERS):
+        demand = forecast.weekly_demand(t("tools", ["id", "category"]), t("ledger", LEDGER_COLS), cutoff)
+        write_snapshot(forecast.forecast_demand(demand, cutoff, known=number == 0), f"{out}/forecasts", mode="append")
+    rows = spark.read.parquet(f"{out}/forecasts")
+    errors = [F.sum(F.abs(F.col(c) - F.col("actual"))).alias(f"{c}_error") for c in ("forecast", "mean")]
+    write_snapshot(rows.where("actual IS NOT NULL").groupBy("cutoff").agg(*errors), f"{out}/errors")
+    return rows.drop("mean")
+
+
 # The counter after each row, with unlimited stock: step n of an item applies its n-th click.
 TOOL_PURCHASE_PLAN_SQL = """
 WITH RECURSIVE
