@@ -3,6 +3,7 @@
 import hashlib
 import random
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -78,6 +79,18 @@ def test_groups_match_all_pairs(spark, monkeypatch, n, percent):
     assert {r.doc_id for r in ngram_join.keep_one_of_each_group(docs, n, percent).collect()} == set(group)
 
 
+@pytest.mark.parametrize("percent", [80, 90, 95])
+def test_similar_texts_have_a_run_in_common(percent):
+    rng = np.random.default_rng(percent)
+    for union in [*range(1, 400), 3000]:
+        for _ in range(20):
+            grams = np.unique(rng.integers(0, 2**63, union, dtype=np.uint64))
+            apart = rng.choice(union, union * (100 - percent) // 100, replace=False)
+            one, other = (np.delete(grams, apart[side::2]) for side in (0, 1))
+            if len(apart):
+                assert np.intersect1d(ngram_join.run_keys(one, percent), ngram_join.run_keys(other, percent)).size, union
+
+
 def test_main_text_of_pages(spark):
     # Made-up pages: what surrounds the main part differs in its tags or names. The part itself stays whole.
     page = ('<html><head><title>T</title></head><body><nav><a>Menu {0}</a></nav><div class="cookie-notice">ok?</div>'

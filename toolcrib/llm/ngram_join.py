@@ -7,10 +7,11 @@ so the same sum bounds a text's overlap with all texts below a node. Pairs that
 compared n-gram by n-gram.
 
 One tree over a corpus would hardly prune, as unrelated texts of one length have similar
-counts. So texts are first divided into neighbourhoods that no link leaves: texts that have two
-n-grams in common which follow each other in the order of their hashes, among the first ones
-of either text, are neighbours. Two texts of the wanted similarity fail to be so with a chance
-below ``MISS``, however long they are, since the order is random. A neighbourhood that is too
+counts. So texts are first divided into neighbourhoods that no link leaves: texts that have a run
+of n-grams in common, which follow each other in the order of their hashes and are among the first
+ones of either text, are neighbours. Two texts of the wanted similarity fail to be so with a chance
+below ``MISS``, however long they are, since the order is random. Texts that share no more than a
+passage hardly ever are: the chance falls with each n-gram of the run. A neighbourhood that is too
 large for a task is cut into blocks, and each pair of blocks is a task of its own. Texts that
 are connected already are not compared again, and a task returns a tree of links, never all pairs.
 
@@ -23,8 +24,8 @@ gets the group of its text. Repeated rows are in one group. An empty table gives
 
 from __future__ import annotations
 
+import functools
 import hashlib
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -70,21 +71,41 @@ def ngram_set(text: bytes | None, n: int, hashes: WordHashes) -> np.ndarray:
     return np.unique(mixed)
 
 
-def neighbour_keys(percent: int) -> int:
-    """How many pairs of successive n-grams a text needs as keys.
+def run_length(percent: int) -> int:
+    """N-grams of a run. Texts that differ in more than a fifth may well have no longer one than two."""
+    return 3 if percent >= 80 else 2
 
-    In the common order of two texts each n-gram is shared with the chance of the similarity;
-    ``decay`` is the factor by which another place lowers the chance of no two shared in a row.
+
+@functools.cache
+def places_looked_at(percent: int) -> int:
+    """How many first n-grams of a text are searched for runs.
+
+    In the common order of two texts each n-gram is shared with the chance of the similarity.
+    ``open_runs`` holds the chances that no run is complete yet, by the length of the present one.
     """
     shared = percent / 100
-    decay = ((1 - shared) + math.sqrt((1 - shared) ** 2 + 4 * shared * (1 - shared))) / 2
-    return math.ceil(math.log(MISS) / math.log(decay)) if decay else 1
+    open_runs, places = [1.0] + [0.0] * (run_length(percent) - 1), 0
+    while sum(open_runs) >= MISS:
+        open_runs = [sum(open_runs) * (1 - shared), *[chance * shared for chance in open_runs[:-1]]]
+        places += 1
+    return places
+
+
+def run_keys(grams: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of the runs of a text. One of few n-grams also has its pairs, as a difference can part those of another."""
+    first = grams[:places_looked_at(percent)]
+    keys = []
+    for length in {run_length(percent), 2} if len(grams) <= 5 else {run_length(percent)}:
+        runs = np.full(max(len(first) - length + 1, 0), length, np.uint64)
+        for place in range(length):
+            runs = (runs ^ first[place:place + len(runs)]) * np.uint64(0xD6E8FEB86659FD93)
+        keys.append(runs)
+    return np.concatenate(keys).view(np.int64)
 
 
 def sketch(docs: DataFrame, n: int, percent: int, key: str, text: str) -> DataFrame:
     """``doc``, ``place`` (a hash of the text), ``n_ngrams``, ``point`` (an id of the set) and ``keys``."""
     ship_package(docs.sparkSession)
-    most = neighbour_keys(percent)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -95,9 +116,7 @@ def sketch(docs: DataFrame, n: int, percent: int, key: str, text: str) -> DataFr
                 sizes.append(len(grams))
                 points.append(int.from_bytes(hashlib.blake2b(grams.tobytes(), digest_size=8).digest(), "big", signed=True)
                               if len(grams) else None)
-                first = grams[:most + 1]
-                pairs = (first[:-1] * np.uint64(0xD6E8FEB86659FD93)) ^ first[1:]
-                keys.append(pairs.view(np.int64))
+                keys.append(run_keys(grams, percent))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(sizes, pa.int64()),
                                               pa.array(points, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
                                              names=["doc", "place", "n_ngrams", "point", "keys"])
