@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 
 import numpy as np
 import pytest
@@ -165,15 +166,73 @@ def test_personal_data(spark):
     assert out[2].spans == out[3].spans == []
 
 
+# Made-up names, numbers, addresses and keys, none of them in the training lines.
+UNSEEN = """
+call us on [phone:(0171) 555-0177] soon
+his phone is [phone:0221 555 0133], thanks
+paid by card [card:4000 9999 8888 7776] today
+the number [card:5000400030002001] was refused
+we saw Mr [name:Owen Marsh] there
+Dear [name:Nina], good day
+my name is [name:Tom Hale] and I cook
+ask Prof. [name:Ruth Bell], she knows
+he lives at [address:33 Rose Lane] now
+ship it to [address:105 Castle Road], please
+SSN [id:001-02-0003] leaked
+passport [id:K7654321] was stolen
+password: [secret:qwerty99x] leaked
+api_key = "[secret:77665544332211009988aabbccddeeff00112233]" works
+as RFC 2000 2001 2002 say
+isbn 978-1-23-456789-7 sold well
+about 1,234,567,890 people live there
+in 1984 and 2001 it rained. Nobody came
+version 4.1. of the Tool License
+room 12 is free. Others are not
+the score was 3 to 2 after 90 minutes
+on 2025-01-31 at 09:15 it opened
+"""
+
+
+def test_model_on_unseen_lines():
+    model, right, found, wanted = pii.ShapeModel(), 0, 0, 0
+    for line in UNSEEN.strip().splitlines():
+        marked = re.search(rf"\[({'|'.join(pii.KINDS)}):([^\]]*)\]", line)
+        text = line if marked is None else line.replace(marked[0], marked[2])
+        want = set() if marked is None else {(pii.KINDS.index(marked[1]), marked.start(), marked.start() + len(marked[2]))}
+        got = set(pii.find_spans([text], model)[0][1])
+        right, found, wanted = right + len(got & want), found + len(got), wanted + len(want)
+    assert right >= 0.85 * wanted and right >= 0.85 * found, (right, found, wanted)
+
+
+def plain_patterns(text):
+    """Kind, start and end of well-formed addresses and numbers, by one expression each."""
+    def luhn(number):
+        digits = [int(d) for d in number if d.isdigit()][::-1]
+        return sum(d if i % 2 == 0 else d * 2 - 9 * (d > 4) for i, d in enumerate(digits)) % 10 == 0
+
+    def count(number):
+        return sum(d in "0123456789" for d in number)
+
+    rules = {"email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+             "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) < 256 for p in m.split("."))),
+             "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 16 <= count(m) <= 19 and luhn(m)),
+             "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 8 <= count(m) <= 15)}
+    return [f"{kind}:{m.start()}:{m.end()}" for kind, (rule, holds) in rules.items() for m in re.finditer(rule, text) if holds(m[0])]
+
+
 def test_personal_data_digests(spark, odd):
     texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{odd}/documents.parquet").collect() if r.doc_id is not None}
     rows = [r for r in pii.document_personal_data(spark, odd).collect() if r.doc_id is not None]
     assert len(rows) >= len(texts) and sum(r.n_email + r.n_ip + r.n_card + r.n_phone for r in rows) > 0
     for row in rows:
-        base = sorted(pii.pattern_spans(texts[row.doc_id]))
-        listed = [f"{pii.KINDS[k]}:{a}:{b}" for k, a, b in base]
-        assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
-        assert set(listed) <= set(row.spans.split(",")) and row.n_ip == sum(k == 1 for k, _, _ in base)
+        base = plain_patterns(texts[row.doc_id])
+        assert row.base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest()
+        assert set(base) <= set(row.spans.split(",")) | {""}
+        assert [row.n_email, row.n_ip, row.n_card, row.n_phone] == [
+            sum(s.startswith(kind) for s in base) for kind in ("email", "ip", "card", "phone")]
+    empty = spark.createDataFrame([], "doc_id long, text string")
+    assert pii.find_personal_data(empty).count() == 0
+
 
 
 def test_shape_model_on_held_out_lines():
