@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from toolcrib.llm import decontamination, line_dedup, quality_rules, url_filter
@@ -101,6 +102,34 @@ def test_benchmark_text(spark):
     assert decontamination.find_benchmark_text(docs, bench.limit(0)).where("contaminated").count() == 0
 
 
+@pytest.mark.parametrize("block_words", [decontamination.BLOCK_WORDS, 300])
+def test_benchmark_text_equals_comparing_every_window(spark, block_words):
+    rng = random.Random(3)
+    words = ["a", "b", "C", "d7", "\u00e9"]
+    items = [(rng.choice([None, *range(50)]), " ".join(rng.choices(words, k=rng.choice([1, 2, 5, 12, 13, 14, 40])))) for _ in range(60)]
+    texts = [" ".join(rng.choices([*words, "x", "y"], k=rng.randint(0, 80))) for _ in range(80)]
+    texts += [f"x {rng.choice(items)[1].lower()}, {rng.choice(texts)} {rng.choice(items)[1]}" for _ in range(80)]
+
+    def split(text):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    out = {r.doc_id: r for r in decontamination.find_benchmark_text(docs, bench, block_words=block_words).collect()}
+    for number, text in enumerate(texts):
+        here, hit, found = split(text), set(), set()
+        for item_id, item in items:
+            item = split(item)
+            size = min(13, len(item))
+            windows = {tuple(item[i:i + size]) for i in range(len(item) - size + 1)}
+            for i in range(len(here) - size + 1):
+                if tuple(here[i:i + size]) in windows:
+                    hit.update(range(i, i + size))
+                    found.add(item_id)
+        assert (out[number].n_words, out[number].n_hit) == (len(here), len(hit))
+        assert out[number]["items"] == sorted(map(str, found - {None}))
+
+
 def test_url_rules_and_aliases(spark):
     urls = ["http://WWW.Example.com/en/a", "https://m.example.com/en/b?x", "http://a.net/es/c", "http://a.net/de/c",
             "http://b.org/1", "http://b.org/2", "http://b.org/3", None, "no url", "http://notexample.com/en/", "x://c.org#f"]
