@@ -102,3 +102,25 @@ def test_merge_reading_only_the_increments_days(spark, tmp_path):
     got = {r.id: r.user_name for r in spark.read.parquet(table).collect()}
     assert len(got) == 12 and got[3] == "bo" and got[11] == "cy" and got[12] == "cy" and got[4] == "ana"
     assert not changes.merge_by_key(spark, table, inc, "id", "day", str(tmp_path / "s2"), keys_may_move=False)
+
+
+def test_a_merge_that_stopped_half_way_is_finished(spark, tmp_path, monkeypatch):
+    table, staging = str(tmp_path / "t"), str(tmp_path / "s")
+    rows = spark.createDataFrame([(i, i % 3, "old") for i in range(9)], "id long, day int, note string")
+    changes.write_partitioned(rows, table, "day", "id")
+    replace = changes._replace_partitions
+
+    def stop(spark, table_path, stage, partition_col):
+        # As if the machine stopped after a partition was taken away and before the new one stood in its place.
+        rows.limit(0).write.mode("overwrite").partitionBy("day").parquet(f"{table_path}")
+        rows.where("day = 2").write.mode("append").partitionBy("day").parquet(table_path)
+        raise RuntimeError("stopped")
+
+    increment = spark.createDataFrame([(i, i % 3, "new") for i in (0, 1, 9)], rows.schema)
+    monkeypatch.setattr(changes, "_replace_partitions", stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        changes.merge_by_key(spark, table, increment, "id", "day", staging)
+    monkeypatch.setattr(changes, "_replace_partitions", replace)
+    assert changes.merge_by_key(spark, table, increment, "id", "day", staging) is False
+    got = {r.id: r.note for r in spark.read.parquet(table).collect()}
+    assert got == {i: "new" if i in (0, 1, 9) else "old" for i in range(10)}

@@ -8,6 +8,7 @@ order; "last write wins" and "first write wins" are per-key picks on it.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -333,7 +334,12 @@ def merge_by_key(spark: SparkSession, table_path: str, increment: DataFrame, key
     whole table (key column only). When a key never changes partition (an
     append-only ledger keeps each row's time), pass False: only the increment's
     partitions are read, and Spark prunes the others at run time.
+
+    A merge that stopped while it replaced partitions is finished from its staged copy by the
+    next one with the same ``staging_path``, so no partition is lost.
     """
+    for name in _unfinished_stages(spark, staging_path):
+        _replace_partitions(spark, table_path, f"{staging_path}/{name}", partition_col)
     current = spark.read.parquet(table_path)
     inc = increment.dropDuplicates([key]).select(*current.columns)
     if not keys_may_move:
@@ -355,13 +361,32 @@ def merge_by_key(spark: SparkSession, table_path: str, increment: DataFrame, key
     kept = (current.join(touched, current[partition_col].eqNullSafe(touched[partition_col]), "left_semi")
                    .join(touched_keys, key, "left_anti"))
     rows = kept.unionByName(changed)
-    write_partitioned(rows, staging_path, partition_col, key, mode="overwrite")
-    staged = spark.read.parquet(staging_path).select(*current.columns)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy(partition_col).parquet(table_path))
+    stage = f"{staging_path}/{uuid.uuid4().hex}"
+    write_partitioned(rows, stage, partition_col, key)
+    _replace_partitions(spark, table_path, stage, partition_col)
     return True
 
 
+def _unfinished_stages(spark: SparkSession, staging_path: str) -> list[str]:
+    """Names of staged copies that were written whole but not marked as moved into their table."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(staging_path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return []
+    found = {status.getPath().getName() for status in files.listStatus(folder)}
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    return [name for name in sorted(found) if not name.endswith("-moved") and f"{name}-moved" not in found
+            and files.exists(path(f"{staging_path}/{name}/_SUCCESS"))]
+
+
+def _replace_partitions(spark: SparkSession, table_path: str, stage: str, partition_col: str) -> None:
+    """Put the staged partitions in place of those of the table, then mark the stage as moved."""
+    schema = spark.read.parquet(table_path).schema
+    (spark.read.schema(schema).parquet(stage).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+          .partitionBy(partition_col).parquet(table_path))
+    spark.range(1).write.parquet(f"{stage}-moved")
+
+
 def write_partitioned(df: DataFrame, path: str, partition_col: str, key: str, mode: str = "errorifexists") -> None:
     """Write ``df`` partitioned by ``partition_col`` with few, well-filled files per partition."""
     (df.repartitionByRange(F.col(partition_col).asc_nulls_first(), F.col(key))
