@@ -51,6 +51,18 @@ def test_components(spark):
     assert found == {i: 0 for i in range(41)} | {100: 100, 101: 100}
 
 
+def test_components_with_hubs(spark):
+    rng = random.Random(12)
+    edges = [(500, i) for i in range(501, 900)] + [(rng.randint(0, 1500), rng.randint(0, 1500)) for _ in range(500)]
+    group = {n: n for edge in edges for n in edge if edge[0] != edge[1]}
+    for a, b in edges:
+        if a != b and group[a] != group[b]:
+            low, high = sorted((group[a], group[b]))
+            group = {n: low if g == high else g for n, g in group.items()}
+    found = components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
+    assert {r.node: r.component for r in found} == group and len(found) == len(group)
+
+
 @pytest.mark.parametrize("n,percent", [(3, 90), (5, 80)])
 def test_groups_match_all_pairs(spark, monkeypatch, n, percent):
     rng = random.Random(n)

@@ -2,9 +2,13 @@
 
 Edges are rewired in turns: first every node hands its larger neighbours to its smallest one,
 then every node hands itself and its smaller neighbours to the smallest. Chains halve in each
-turn, so few turns are needed, and the graph ends as stars around the smallest nodes. Minima
-are combined before the shuffle, so a node with very many edges is no special case. Each turn
+turn, so few turns are needed, and the graph ends as stars around the smallest nodes. Each turn
 is written to the shared checkpoint folder, where a lost executor can't take it along.
+
+A node may have very many larger neighbours, up to a third of the graph. They are handed over only
+while the node has a smaller neighbour itself, and such nodes get few soon. Their table is combined
+before it is shuffled and meets the edges by its size: Spark sends a small one to all tasks, and
+splits the largest groups otherwise.
 """
 
 from __future__ import annotations
@@ -15,10 +19,9 @@ from pyspark.sql import functions as F
 from toolcrib.session import run_dir
 
 
-def _handed_over(edges: DataFrame) -> DataFrame:
-    """Each ``low`` of a ``node`` gets the node's smallest neighbour, if that is smaller."""
-    least = edges.groupBy("node").agg(F.min("other").alias("least"))
-    return edges.join(least, "node")
+def _least(edges: DataFrame) -> DataFrame:
+    """Each node's smallest neighbour."""
+    return edges.groupBy("node").agg(F.min("other").alias("least"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -41,10 +44,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return stars.select("node", F.col("other").alias("component")).unionByName(
                 stars.select(F.col("other").alias("node"), F.col("other").alias("component")).distinct())
         seen = mark
-        both = stars.unionByName(stars.select(F.col("other").alias("node"), F.col("node").alias("other")))
-        large = (_handed_over(both).where("other > node")
-                 .select(F.col("other").alias("node"), F.least("node", "least").alias("other")).distinct())
-        small = _handed_over(large)
+        moves = stars.select("other").distinct().join(_least(stars).withColumnRenamed("node", "other"), "other")
+        large = (stars.join(moves, "other", "left").select("node", F.coalesce("least", "other").alias("other")).distinct())
+        small = large.join(_least(large), "node")
         stars = (small.select("node", F.col("least").alias("other"))
                  .unionByName(small.where("other != least").select(F.col("other").alias("node"), F.col("least").alias("other")))
                  .distinct())
