@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from toolcrib.functions.text import strip_ws
 from toolcrib.operators.custody import named_holder
+from toolcrib.session import saved
 
 #: Runs of letters and digits, and what lies between them.
 _PIECES = r"[\p{L}\p{N}]+|[^\p{L}\p{N}]+"
@@ -52,6 +53,7 @@ def without_names(notes: DataFrame, names: DataFrame) -> DataFrame:
     wanted = names.select(F.lower(value).alias("name"), F.length(value).alias("size")).where("size > 0").distinct()
     first = F.regexp_extract("name", r"[\p{L}\p{N}]+", 0)
     wanted = wanted.withColumn("first", first).where("first != ''").withColumn("ahead", F.expr("locate(first, name) - 1"))
+    wanted = saved(wanted, "names-wanted")
     words = (notes.where("entry IS NOT NULL").select("id", "entry", F.explode(_pieces(F.col("entry"))).alias("word"))
              .where(F.col("word.piece").rlike(_WORD)))
     near = words.select("id", "entry", "word.start", F.lower("word.piece").alias("first")).join(wanted, "first")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from toolcrib.functions.text import WHITESPACE, fold_name
 from toolcrib.operators.sequence import running_sums
+from toolcrib.session import saved
 
 #: Characters that may stand around a word of a log entry: the punctuation of ASCII.
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -64,8 +65,8 @@ def supply_mentions(notes: DataFrame, supplies: DataFrame) -> DataFrame:
     Phrases of an entry meet the supplies' names in a join. There are as many phrases at a word as
     supply names have different lengths.
     """
-    names = (supplies.select(words_of(F.col("name")).alias("words")).where(F.size("words") > 0)
-             .select(F.array_join("words", " ").alias("supply"), F.size("words").alias("n")).distinct())
+    names = supplies.select(words_of(F.col("name")).alias("words")).where(F.size("words") > 0)
+    names = saved(names.select(F.array_join("words", " ").alias("supply"), F.size("words").alias("n")).distinct(), "supply-names")
     lengths = sorted(r.n for r in names.select("n").distinct().collect())
     entries = notes.select(F.col("id").alias("note_id"), words_of(F.col("entry")).alias("words")).where(F.size("words") > 0)
     starts = entries.select("note_id", F.posexplode("words").alias("at", "first"), "words")

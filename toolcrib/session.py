@@ -13,7 +13,7 @@ import shutil
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -75,6 +75,13 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{ensure_checkpoint_dir(spark)}/toolcrib-runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def saved(table: DataFrame, job: str) -> DataFrame:
+    """``table`` written to a run folder and read again, so that Spark plans its joins by the size it really has."""
+    path = run_dir(table.sparkSession, job)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 
