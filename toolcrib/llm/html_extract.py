@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from toolcrib.llm.near_copies import near_copies, sketch
-from toolcrib.session import run_dir, ship_package
+from toolcrib.session import saved, ship_package
 
 #: A template token is around this share of a host's articles, and around so many at least.
 SHARE, LEAST_ARTICLES = 0.8, 5
@@ -163,13 +163,6 @@ def main_text(parts: list[Part], template: set[int] | frozenset[int] = frozenset
     return "\n".join(line for line in lines if line)
 
 
-def _saved(table: DataFrame, job: str) -> DataFrame:
-    """``table`` written and read again, so that Spark plans its joins by the size it really has."""
-    path = run_dir(table.sparkSession, job)
-    table.write.parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
-
-
 def _shared_text(pages: DataFrame, host: str, page: str) -> DataFrame:
     """For each host, the tokens of text on nearly all of its pages that mark no article.
 
@@ -209,7 +202,7 @@ def read_articles(pages: DataFrame, host: str = "host", page: str = "html") -> D
                 [batch.column(0), batch.column(1), pa.array(articles, pa.int64()), pa.array(sketches, pa.binary()),
                  pa.array(tokens, pa.map_(pa.int64(), pa.int64()))], names=["host", "page", "article", "sketch", "tokens"])
 
-    shared = _saved(_shared_text(pages, host, page), "shared-text").withColumnRenamed("host", "_of_host")
+    shared = saved(_shared_text(pages, host, page), "shared-text").withColumnRenamed("host", "_of_host")
     found = pages.join(shared, F.col(host) == F.col("_of_host"), "left").select(
         F.col(host), F.xxhash64(page), F.col(page), "shared").mapInArrow(
         work, "host string, page long, article long, sketch binary, tokens map<long,long>")
@@ -219,7 +212,7 @@ def read_articles(pages: DataFrame, host: str = "host", page: str = "html") -> D
 
 def deduce_templates(pages: DataFrame, host: str = "host", page: str = "html") -> DataFrame:
     """For each host its ``classes``: arrays of tokens that share one occurrence vector around nearly all articles."""
-    articles = _saved(read_articles(pages, host, page), "page-articles")
+    articles = saved(read_articles(pages, host, page), "page-articles")
     articles = articles.join(near_copies(articles, "host", "article"), "article", "left_anti")
     totals = articles.groupBy("host").agg(F.count(F.lit(1)).alias("host_articles"))
     vectors = (articles.select("host", "article", F.explode("tokens").alias("token", "times")).groupBy("host", "token")
@@ -246,7 +239,7 @@ def extract_main_text(pages: DataFrame, url: str = "url", page: str = "html") ->
     """``pages`` with the ``text`` of their main slots in place of the page itself."""
     pages = pages.drop("text", "_host", "_classes").withColumn(
         "_host", F.coalesce(F.lower(F.regexp_extract(url, "://([^/?#]*)", 1)), F.lit("")))
-    templates = _saved(deduce_templates(pages, "_host", page), "page-templates").select(
+    templates = saved(deduce_templates(pages, "_host", page), "page-templates").select(
         F.col("host").alias("_host"), F.col("classes").alias("_classes"))
     kept = [c for c in pages.columns if c not in (page, "_host")]
     together = pages.join(templates, "_host", "left").select(*[F.col(f"`{c}`") for c in kept], page, "_classes")

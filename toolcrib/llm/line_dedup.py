@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from toolcrib.llm.near_copies import near_copies, sketch
-from toolcrib.session import run_dir, ship_package
+from toolcrib.session import saved, ship_package
 
 #: A line is boilerplate on more than this share of a site's pages, and on so many pages at least.
 RATIO, LEAST_PAGES = 0.1, 5
@@ -45,13 +45,6 @@ def _is_long(line: Column) -> Column:
     return F.length(F.btrim(line, F.lit(WHITE))) >= LONG
 
 
-def _saved(table: DataFrame, job: str) -> DataFrame:
-    """``table`` written and read again, so that Spark plans its joins by the size it really has."""
-    path = run_dir(table.sparkSession, job)
-    table.write.parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
-
-
 def _near_copies_with(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """The ``page`` of every near copy of another page of its site, among pages that hold some of the site's ``lines``."""
     ship_package(docs.sparkSession)
@@ -63,7 +56,7 @@ def _near_copies_with(docs: DataFrame, lines: DataFrame) -> DataFrame:
             sketches = pa.array([sketch(value.as_py()) for value in batch.column(2)], pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], sketches], names=["site", "page", "sketch"])
 
-    pages = _saved(holders.mapInArrow(work, "site string, page long, sketch binary")
+    pages = saved(holders.mapInArrow(work, "site string, page long, sketch binary")
                    .groupBy("site", "page").agg(F.first("sketch").alias("sketch")), "line-pages")
     return near_copies(pages, "site", "page")
 
@@ -85,9 +78,9 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "text",
         F.col(text).alias("text"))
     filled = F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(WHITE)) != "")
     keyed = F.transform(filled, lambda line: F.struct(_line_key(line).alias("line"), _is_long(line).alias("long")))
-    pages = _saved(docs.select("site", "page", F.array_distinct(keyed).alias("lines"))
+    pages = saved(docs.select("site", "page", F.array_distinct(keyed).alias("lines"))
                    .groupBy("site", "page").agg(F.first("lines").alias("lines")), "page-lines")
-    long_lines = _saved(_repeated_lines(pages, ratio, least_pages).where("long")
+    long_lines = saved(_repeated_lines(pages, ratio, least_pages).where("long")
                         .groupBy("site").agg(F.collect_set("line").alias("lines")), "long-lines")
     told_once = pages.join(_near_copies_with(docs, long_lines), "page", "left_anti")
     return _repeated_lines(told_once, ratio, least_pages).groupBy("site").agg(F.collect_set("line").alias("lines"))
@@ -96,7 +89,7 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "text",
 def drop_boilerplate(docs: DataFrame, site: str = "source", text: str = "text", ratio: float = RATIO,
                      least_pages: int = LEAST_PAGES) -> DataFrame:
     """``docs`` without their sites' boilerplate lines, and ``n_dropped_lines``."""
-    found = _saved(boilerplate_lines(docs, site, text, ratio, least_pages), "boilerplate-lines")
+    found = saved(boilerplate_lines(docs, site, text, ratio, least_pages), "boilerplate-lines")
     # The document is kept in one column of its own, out of the way of the working columns.
     rows = docs.drop("n_dropped_lines")
     joined = rows.select(F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("doc"), F.col(site).cast("string").alias("site"),
