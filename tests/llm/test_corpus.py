@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from toolcrib.llm import components, html_extract, near_copies, ngram_join, pii, sharding
+from toolcrib.llm import (byte_bpe, components, decontamination, html_extract, line_dedup, near_copies, ngram_join, pii,
+                          quality_rules, sentence_pieces, sharding, token_counts, url_filter, vector_codes)
 
 
 @pytest.mark.parametrize("most_starts", [sharding.MOST_STARTS, 3])
@@ -269,3 +270,13 @@ def test_pipeline_on_odd_rows(spark, odd):
     assert kept.dtypes == cleaned.dtypes == docs.dtypes
     out = corpus_pipeline.run(spark, odd)
     assert 0 < out.count() <= kept.count() and out.where("n_tokens = 0 OR n_tokens != size(token_ids)").count() == 0
+
+
+def test_empty_tables_give_empty_results(spark, odd, tmp_path):
+    for name in ("documents", "benchmark", "pages", "conversations", "embeddings"):
+        spark.read.parquet(f"{odd}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in (corpus_pipeline.run, url_filter.page_verdicts, line_dedup.document_line_dedup, byte_bpe.encode_round_trip,
+                token_counts.document_token_counts, sharding.document_shards, decontamination.document_contamination,
+                quality_rules.document_quality, html_extract.page_texts, ngram_join.document_groups, pii.document_personal_data,
+                sentence_pieces.encode_round_trip, vector_codes.embedding_codes):
+        assert job(spark, str(tmp_path)).count() == 0, job

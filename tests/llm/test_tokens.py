@@ -47,3 +47,17 @@ def test_length_curve(spark):
     kept = {r.context_limit: (r.docs_longer, r.tokens_kept) for r in token_counts.kept_at(histogram, [2, 6000]).collect()}
     assert kept == {2: (4, 8), 6000: (1, 11006)}
     assert token_counts.limit_curve(token_counts.length_histogram(lengths.limit(0))).count() == 0
+
+
+def test_length_curve_equals_counting(spark):
+    rng = random.Random(4)
+    lengths = [rng.choice([rng.randint(0, 40), rng.randint(0, 30_000)]) for _ in range(700)]
+    curve = token_counts.limit_curve(token_counts.length_histogram(spark.createDataFrame([(n,) for n in lengths], "n_tokens long")))
+    rows = curve.collect()
+    assert {r.n_tokens for r in rows} == set(lengths) and len(rows) == len(set(lengths))
+    for r in rows:
+        longer = [n for n in lengths if n > r.n_tokens]
+        assert (r.n_docs, r.docs_total, r.tokens_total) == (lengths.count(r.n_tokens), len(lengths), sum(lengths))
+        assert (r.docs_longer, r.tokens_longer) == (len(longer), sum(longer))
+        assert r.tokens_kept == sum(min(n, r.n_tokens) for n in lengths)
+        assert r.docs_share == pytest.approx(1 - len(longer) / len(lengths))
