@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from toolcrib.functions.text import strip_ws
@@ -33,12 +33,12 @@ def with_person(rows: DataFrame, known: DataFrame) -> DataFrame:
     return joined.withColumn("person", F.coalesce("person", "user_name")).drop("_name", "user_name")
 
 
-def _pieces(entry: Column) -> Column:
-    """The pieces of a text with their starts (from 1)."""
-    start = F.expr("struct(1 AS next, CAST(array() AS array<struct<start:int,piece:string>>) AS found)")
-    return F.aggregate(F.regexp_extract_all(entry, F.lit(_PIECES), 0), start, lambda done, piece: F.struct(
-        (done["next"] + F.length(piece)).alias("next"),
-        F.concat(done["found"], F.array(F.struct(done["next"].alias("start"), piece.alias("piece")))).alias("found")))["found"]
+def _words(notes: DataFrame) -> DataFrame:
+    """(id, word, start) of every run of letters and digits in the entries; starts count from 1."""
+    pieces = notes.select("id", F.posexplode(F.regexp_extract_all("entry", F.lit(_PIECES), 0)).alias("at", "piece"))
+    before = Window.partitionBy("id").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.coalesce(F.sum(F.length("piece")).over(before), F.lit(0)) + 1
+    return pieces.select("id", F.lower("piece").alias("word"), start.cast("int").alias("start")).where(F.col("word").rlike(_WORD))
 
 
 def without_names(notes: DataFrame, names: DataFrame) -> DataFrame:
@@ -54,13 +54,11 @@ def without_names(notes: DataFrame, names: DataFrame) -> DataFrame:
     first = F.regexp_extract("name", r"[\p{L}\p{N}]+", 0)
     wanted = wanted.withColumn("first", first).where("first != ''").withColumn("ahead", F.expr("locate(first, name) - 1"))
     wanted = saved(wanted, "names-wanted")
-    words = (notes.where("entry IS NOT NULL").select("id", "entry", F.explode(_pieces(F.col("entry"))).alias("word"))
-             .where(F.col("word.piece").rlike(_WORD)))
-    near = words.select("id", "entry", "word.start", F.lower("word.piece").alias("first")).join(wanted, "first")
-    begin = F.col("start") - F.col("ahead")
-    found = near.withColumn("begin", begin).where(
-        (F.col("begin") > 0) & (F.lower(F.expr("substring(entry, begin, size)")) == F.col("name"))
-        & ~F.coalesce(F.expr("substring(entry, begin + size, 1)").rlike(_WORD), F.lit(False))
+    near = _words(notes).join(wanted, F.col("word") == F.col("first")).select(
+        "id", "name", "size", (F.col("start") - F.col("ahead")).alias("begin")).where("begin > 0").join(notes.select("id", "entry"), "id")
+    found = near.where(
+        (F.lower(F.expr("substring(entry, begin, size)")) == F.col("name"))
+        & ~F.expr("substring(entry, begin + size, 1)").rlike(_WORD)
         & ((F.col("begin") == 1) | ~F.expr("substring(entry, begin - 1, 1)").rlike(_WORD)))
     spans = found.groupBy("id", "begin").agg(F.max("size").alias("size")).groupBy("id").agg(
         F.array_sort(F.collect_list(F.struct("begin", "size"))).alias("_spans"))
