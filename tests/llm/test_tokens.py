@@ -2,7 +2,9 @@
 
 import os
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -37,6 +39,25 @@ def test_ids_offsets_and_round_trip(spark, tokenizer, reference):
         assert row.token_starts == (reference.decode_with_offsets(want)[1] if want else [])
 
 
+def test_a_large_batch_takes_little_memory(tokenizer):
+    codec = byte_bpe.ByteBpe(tokenizer.to_str())
+    batch = pa.record_batch({"text": ["Tools lent and returned. " * 100] * 10_000})
+    tracemalloc.start()
+    for part in byte_bpe._slices(batch, 0):
+        codec.character_starts(part.column(0), *codec.encode(part.column(0)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 150 << 20
+
+
+def test_forgotten_words_are_encoded_again(tokenizer, reference, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "KEPT_CUTS", 5)
+    codec = byte_bpe.ByteBpe(tokenizer.to_str())
+    for text in ("one two three", "two three four five", "one six two seven", "one two three"):
+        assert codec.encode(pa.array([text]))[0].tolist() == reference.encode_ordinary(text)
+        assert len(codec.known) <= 8
+
+
 def test_length_curve(spark):
     lengths = spark.createDataFrame([(0,), (3,), (3,), (5000,), (9000,)], "n_tokens long")
     histogram = token_counts.length_histogram(lengths)

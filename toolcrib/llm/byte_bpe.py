@@ -35,7 +35,9 @@ from toolcrib.session import ship_package
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Distinct cuts whose ids a Python worker keeps between batches.
-KEPT_CUTS = 1_000_000
+KEPT_CUTS = 400_000
+#: Bytes of text that are encoded at once. The work arrays take many times as much, in each Python worker.
+SLICE_BYTES = 4 << 20
 _WORD = np.array([chr(b).isalnum() and b < 128 for b in range(256)])
 _SPACE = np.array([b == 0x20 or 0x09 <= b <= 0x0D or 0x1C <= b <= 0x1F for b in range(256)])
 _MARK = np.array([0x20 < b < 0x7F for b in range(256)]) & ~_WORD
@@ -114,7 +116,7 @@ class ByteBpe:
     def _ids_of(self, cuts: list[bytes]) -> list[bytes]:
         new = [c for c in cuts if c not in self.known]
         if len(self.known) + len(new) > KEPT_CUTS:
-            self.known, new = {}, cuts
+            self.known = {c: self.known[c] for c in cuts if c in self.known}
         for start in range(0, len(new), 10_000):
             part = new[start:start + 10_000]
             encoded = self.tokenizer.encode_batch_fast([c.decode("utf-8", "replace") for c in part],
@@ -150,7 +152,7 @@ class ByteBpe:
         """
         data = np.frombuffer(b"".join(t.encode() for t in texts.to_pylist() if t), np.uint8)
         sizes = self.token_sizes[tokens]
-        character = np.cumsum((data & 0xC0) != 0x80) - 1
+        character = np.cumsum((data & 0xC0) != 0x80, dtype=np.int32) - 1
         starts = character[np.cumsum(sizes) - sizes]
         counts = np.diff(bounds)
         firsts = starts[np.minimum(bounds[:-1], max(len(starts) - 1, 0))] if len(starts) else np.zeros(len(counts), int)
@@ -176,7 +178,7 @@ def codec(tokenizer_json: str) -> ByteBpe:
     return ByteBpe(tokenizer_json)
 
 
-def _slices(batch: pa.RecordBatch, column: int, most_bytes: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+def _slices(batch: pa.RecordBatch, column: int, most_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batch in parts of about ``most_bytes`` of text, one row at least."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
     part = np.cumsum(sizes) // most_bytes
