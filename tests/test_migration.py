@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import check_against_sql
+from tests.test_plans import plan_text
 from toolcrib.operators.integrity import key_violations, orphans, row_violations
-from toolcrib.operators.migration import new_key
+from toolcrib.operators.migration import new_key, transaction_lines
 from toolcrib.plans import migration_jobs
 from toolcrib.schemas import EXTENDED_SPECS
 
@@ -41,3 +42,15 @@ def test_keys_are_uuids(spark):
     keys = [r[0] for r in spark.range(300).select(new_key("tools", F.col("id"))).collect()]
     assert len(set(keys)) == 300
     assert all(str(uuid.UUID(k)) == k and uuid.UUID(k).version == 3 and uuid.UUID(k).variant == uuid.RFC_4122 for k in keys)
+
+
+def test_long_keys_stay_out_of_exchanges(spark, sf001, tmp_path):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    done = migration_jobs.run_migration(spark, sf001, str(tmp_path))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(transaction_lines(done["transactions"], done["tools"], done["categories"], done["users"]))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    moved = [node for node in plan.split("\n\n") if "Exchange" in node.split("\n")[0]]
+    assert moved and not any("tool_id" in node or "user_id" in node for node in moved)

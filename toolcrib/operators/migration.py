@@ -43,27 +43,38 @@ def migrated_users(users: DataFrame, now: dt.datetime | None = None) -> DataFram
 
 
 def judged_transactions(ledger: DataFrame, items: DataFrame) -> DataFrame:
-    """Ledger rows with ``_tool``, the new key of their item, and the ``reason`` why they can't move, else NULL."""
-    keys = items.select(F.col("old_id").alias("_item"), F.col("id").alias("_tool"))
+    """Ledger rows with the ``reason`` why they can't move, else NULL."""
+    keys = items.select(F.col("old_id").alias("_item"))
     reason = (F.when(~valid_action(), "invalid_action")
-              .when(F.col("tool_id").isNotNull() & F.col("_tool").isNull(), "unknown_item"))
-    return ledger.join(keys, F.col("tool_id") == F.col("_item"), "left").select(*ledger.columns, "_tool", reason.alias("reason"))
+              .when(F.col("tool_id").isNotNull() & F.col("_item").isNull(), "unknown_item"))
+    return ledger.join(keys, F.col("tool_id") == F.col("_item"), "left").select(*ledger.columns, reason.alias("reason"))
 
 
 def migrated_transactions(judged: DataFrame, users: DataFrame) -> DataFrame:
-    """The ledger rows that can move, with references to their item and to the user of that exact name."""
-    names = users.groupBy(F.col("full_name").alias("_name")).agg(F.min_by("id", "old_id").alias("user_id"))
+    """The ledger rows that can move, with references to their item and to the user of that exact name.
+
+    Old keys are carried through the join; the long new ones are computed after it.
+    """
+    names = users.groupBy(F.col("full_name").alias("_name")).agg(F.min("old_id").alias("_user"))
     rows = judged.where("reason IS NULL").join(names, F.col("user_name") == F.col("_name"), "left").select(
-        F.col("id").alias("old_id"), new_key("transactions", F.col("id")).alias("id"), F.col("_tool").alias("tool_id"),
-        "user_id", "user_name", "action", "ts")
+        F.col("id").alias("old_id"), new_key("transactions", F.col("id")).alias("id"),
+        new_key("tools", F.col("tool_id")).alias("tool_id"), new_key("users", F.col("_user")).alias("user_id"),
+        "user_name", "action", "ts")
     return apply_defaults(rows, EXTENDED_SPECS["transactions"])
 
 
+def _key_bytes(key: str) -> Column:
+    """The 16 bytes that a UUID's text stands for: less than half to move in a join."""
+    return F.unhex(F.translate(key, "-", ""))
+
+
 def transaction_lines(transactions: DataFrame, items: DataFrame, categories: DataFrame, users: DataFrame) -> DataFrame:
     """The migrated ledger as readable lines, with every name read through its reference."""
     named = items.join(categories.select(F.col("id").alias("category_id"), F.col("name").alias("category_name")),
-                       "category_id", "left").select(F.col("id").alias("tool_id"), F.col("name").alias("tool_name"),
+                       "category_id", "left").select(_key_bytes("id").alias("_tool"), F.col("name").alias("tool_name"),
                                                      "category_name")
-    people = users.select(F.col("id").alias("user_id"), "full_name")
-    return transactions.join(named, "tool_id", "left").join(people, "user_id", "left").select(
+    people = users.select(_key_bytes("id").alias("_user"), "full_name")
+    lines = transactions.select("old_id", _key_bytes("tool_id").alias("_tool"), _key_bytes("user_id").alias("_user"),
+                                "user_name", "action", "ts")
+    return lines.join(people, "_user", "left").join(named, "_tool", "left").select(
         F.col("old_id").alias("ledger_id"), "tool_name", "category_name", "full_name", "user_name", "action", "ts")

@@ -11,7 +11,7 @@ from toolcrib.operators import migration
 from toolcrib.operators.changes import seed_table
 from toolcrib.plans.lending_jobs import LEDGER_COLS
 from toolcrib.schemas import ITEM_COLS
-from toolcrib.session import run_dir
+from toolcrib.session import run_dir, saved
 from toolcrib.sources.tables import Tables, write_snapshot
 
 
@@ -25,18 +25,20 @@ def run_migration(spark: SparkSession, base_dir: str, out_dir: str, now: dt.date
     done: dict[str, DataFrame] = {}
 
     def write(name: str, rows: DataFrame) -> None:
-        done[name] = spark.read.schema(rows.schema).parquet(write_snapshot(rows, f"{out_dir}/{name}"))
+        # UUIDs as text hardly repeat; only a compression that also packs single characters makes them smaller.
+        path = write_snapshot(rows, f"{out_dir}/{name}", compression="zstd")
+        done[name] = spark.read.schema(rows.schema).parquet(path)
 
     tools, users, categories = t("tools", ITEM_COLS), t("users"), t("categories")
     missing = tools.select(F.col("category").alias("name"))
     write("categories", categories.unionByName(seed_table(categories, missing, "name").select("id", "name")))
     write("tools", migration.migrated_items(tools, done["categories"], now))
     write("users", migration.migrated_users(users, now))
-    judged = migration.judged_transactions(t("ledger", LEDGER_COLS), done["tools"])
+    judged = saved(migration.judged_transactions(t("ledger", LEDGER_COLS), done["tools"]), "judged-ledger")
     write("transactions", migration.migrated_transactions(judged, done["users"]))
     for name, rows in (("tools", tools), ("users", users)):
         write(f"rejected_{name}", rows.where("name IS NULL").withColumn("reason", F.lit("missing_name")))
-    write("rejected_transactions", judged.where("reason IS NOT NULL").drop("_tool"))
+    write("rejected_transactions", judged.where("reason IS NOT NULL").select(*LEDGER_COLS, "reason"))
     return done
 
 
