@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from toolcrib.operators import sequence
 from toolcrib.operators.sequence import (chunked, floored_final_count, floored_running_count, neighbour_rows,
                                          number_rows)
 
@@ -123,3 +124,16 @@ def test_neighbours_across_many_chunks(spark, direction):
         pairs = zip(ordered, [(None, None)] + ordered[:-1])
     want = {a[0]: ((b[0], True) if b[1] == a[1] else (None, False)) for a, b in pairs}
     assert got == want
+
+
+def test_chunks_grow_in_number_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(sequence, "CHUNK_ROWS", 50)
+    monkeypatch.setattr(sequence, "FEW_CHUNKS", 4)
+    rows = spark.range(1000).selectExpr("id", "if(id % 3 = 0, NULL, 1L) AS key", "if(id % 4 < 2, 1, -1) AS d")
+    chunks = sequence.chunked(rows, ["id"], ["key"]).groupBy("_pid").count().collect()
+    assert len(chunks) > 12 and max(r["count"] for r in chunks) < 200
+    counters = {}
+    for r in sorted(sequence.counter_changes(rows, "key", ["id"], "d").collect(), key=lambda r: r.id):
+        assert r.before == counters.get(r.key, 0)
+        counters[r.key] = max(r.before + r.d, 0)
+        assert r.after == counters[r.key]
