@@ -124,3 +124,19 @@ def test_a_merge_that_stopped_half_way_is_finished(spark, tmp_path, monkeypatch)
     assert changes.merge_by_key(spark, table, increment, "id", "day", staging) is False
     got = {r.id: r.note for r in spark.read.parquet(table).collect()}
     assert got == {i: "new" if i in (0, 1, 9) else "old" for i in range(10)}
+
+
+def test_a_merge_computes_its_increment_once(spark, tmp_path):
+    table = str(tmp_path / "t")
+    rows = spark.createDataFrame([(i, i % 3, "old") for i in range(9)], "id long, day int, note string")
+    changes.write_partitioned(rows, table, "day", "id")
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(note):
+        computed.add(1)
+        return note
+
+    increment = rows.where("id < 4").select("id", "day", F.udf(count)(F.lit("new")).alias("note"))
+    assert changes.merge_by_key(spark, table, increment, "id", "day", str(tmp_path / "s"))
+    assert computed.value == 4
+    assert {r.id: r.note for r in spark.read.parquet(table).collect()} == {i: "new" if i < 4 else "old" for i in range(9)}

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from toolcrib.functions.text import strip_ws
 from toolcrib.operators.sequence import number_rows
 from toolcrib.schemas import ITEM_COLS, NOW, PHOTO_COLS, TableSpec
-from toolcrib.session import ensure_checkpoint_dir
+from toolcrib.session import ensure_checkpoint_dir, saved
 
 
 def max_id(*cols: tuple[DataFrame, str]) -> int:
@@ -341,7 +341,7 @@ def merge_by_key(spark: SparkSession, table_path: str, increment: DataFrame, key
     for name in _unfinished_stages(spark, staging_path):
         _replace_partitions(spark, table_path, f"{staging_path}/{name}", partition_col)
     current = spark.read.parquet(table_path)
-    inc = increment.dropDuplicates([key]).select(*current.columns)
+    inc = saved(increment.dropDuplicates([key]).select(*current.columns), "merge-increment")
     if not keys_may_move:
         # The increment's partition values (its days) are few: read them as scalars
         # so the table scan is pruned to those partitions when the plan is made.
@@ -350,16 +350,15 @@ def merge_by_key(spark: SparkSession, table_path: str, increment: DataFrame, key
         if any(v is None for v in values):
             keep = keep | F.col(partition_col).isNull()
         current = current.where(keep)
-    hit = current.join(inc.select(key), key, "left_semi")
-    same = reduce(lambda a, b: a & b, [inc[c].eqNullSafe(hit[c]) for c in current.columns])
-    changed = inc.join(hit, same, "left_anti")
+    same = reduce(lambda a, b: a & b, [inc[c].eqNullSafe(current[c]) for c in current.columns], inc[key] == current[key])
+    changed = saved(inc.join(current, same, "left_anti"), "merge-changes")
     if changed.isEmpty():
         return False
-    touched_keys = changed.select(key)
-    moved_from = current.join(touched_keys, key, "left_semi").select(partition_col)
-    touched = changed.select(partition_col).union(moved_from).distinct()
+    # Mostly few stored rows are replaced: once their keys are known, the others needn't be shuffled to be kept.
+    replaced = saved(current.select(key, partition_col).join(changed.select(key), key, "left_semi"), "merge-replaced")
+    touched = changed.select(partition_col).union(replaced.select(partition_col)).distinct()
     kept = (current.join(touched, current[partition_col].eqNullSafe(touched[partition_col]), "left_semi")
-                   .join(touched_keys, key, "left_anti"))
+                   .join(replaced.select(key), key, "left_anti"))
     rows = kept.unionByName(changed)
     stage = f"{staging_path}/{uuid.uuid4().hex}"
     write_partitioned(rows, stage, partition_col, key)
